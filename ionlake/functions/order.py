@@ -68,19 +68,22 @@ def global_row_number(
     order_cols: Sequence[str | Column],
     out_col: str,
     partition_cols: Sequence[str] = (),
+    total_col: str | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = 1, 2, ... in ``order_cols`` order within ``partition_cols``.
 
     ``bucket`` must be non-decreasing along the order (a coarse range key). Rows are numbered
-    inside each bucket in parallel and shifted by the row count of all earlier buckets.
+    inside each bucket in parallel and shifted by the row count of all earlier buckets. With
+    ``total_col`` the row count of the whole partition is added as well.
     """
     parts = list(partition_cols)
     b = "_rn_bucket"
     df = df.withColumn(b, bucket)
     counts = df.groupBy(*parts, b).agg(F.count(F.lit(1)).alias("_rn_n"))
     earlier = Window.partitionBy(*parts).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    totals = [F.sum("_rn_n").over(Window.partitionBy(*parts)).alias(total_col)] if total_col else []
     offsets = counts.select(
-        *parts, b, F.coalesce(F.sum("_rn_n").over(earlier), F.lit(0)).alias("_rn_off")
+        *parts, b, F.coalesce(F.sum("_rn_n").over(earlier), F.lit(0)).alias("_rn_off"), *totals
     )
     within = Window.partitionBy(*parts, b).orderBy(*order_cols)
     return (
@@ -97,20 +100,23 @@ def weighted_offsets(
     weight_col: str,
     out_col: str,
     partition_cols: Sequence[str] = (),
+    total_col: str | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the total ``weight_col`` of all rows strictly before each row in
     ``order_cols`` order (within ``partition_cols``). Rows should be distinct in the order.
 
     With rows = distinct values and weight = their multiplicity this gives exact ranks with
-    ties, which is how average ranks and order statistics are computed at scale.
+    ties, which is how average ranks and order statistics are computed at scale. With
+    ``total_col`` the total weight of the whole partition is added as well.
     """
     parts = list(partition_cols)
     b = "_wo_bucket"
     df = df.withColumn(b, bucket)
     sums = df.groupBy(*parts, b).agg(F.sum(weight_col).alias("_wo_w"))
     earlier = Window.partitionBy(*parts).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    totals = [F.sum("_wo_w").over(Window.partitionBy(*parts)).alias(total_col)] if total_col else []
     offsets = sums.select(
-        *parts, b, F.coalesce(F.sum("_wo_w").over(earlier), F.lit(0)).alias("_wo_off")
+        *parts, b, F.coalesce(F.sum("_wo_w").over(earlier), F.lit(0)).alias("_wo_off"), *totals
     )
     within = (
         Window.partitionBy(*parts, b).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
@@ -131,3 +137,49 @@ def value_bucket(value: Column, lo: float, hi: float, n_buckets: int) -> Column:
         return F.lit(0)
     scaled = F.floor((value - F.lit(lo)) / F.lit(hi - lo) * F.lit(n_buckets))
     return F.least(F.greatest(scaled, F.lit(0)), F.lit(n_buckets - 1)).cast("long")
+
+
+def previous_row(
+    df: DataFrame,
+    order_col: str,
+    value_cols: Sequence[str],
+    out_col: str,
+    partition_cols: Sequence[str] = (),
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+) -> DataFrame:
+    """Add ``out_col``: a struct of ``value_cols`` from the previous row in ``order_col`` order
+    (within ``partition_cols``), NULL for the first row.
+
+    Inside a range bucket this is a plain ``lag``; the first row of a bucket takes the last row of
+    the nearest earlier non-empty bucket from a one-row-per-bucket summary.
+    """
+    parts = list(partition_cols)
+    b = "_pr_bucket"
+    vals = F.struct(*[F.col(c) for c in value_cols])
+    df = df.withColumn(b, position_bucket(order_col, bucket_bits))
+    within = Window.partitionBy(*parts, b).orderBy(order_col)
+    summary = df.groupBy(*parts, b).agg(F.max_by(vals, F.col(order_col)).alias("_pr_last"))
+    earlier = Window.partitionBy(*parts).orderBy(b)
+    summary = summary.select(*parts, b, F.lag("_pr_last").over(earlier).alias("_pr_carry"))
+    return (
+        df.withColumn("_pr_first", F.row_number().over(within) == 1)
+        .withColumn("_pr_local", F.lag(vals).over(within))
+        .join(summary, [*parts, b], "left")
+        .withColumn(out_col, F.when(F.col("_pr_first"), F.col("_pr_carry")).otherwise(F.col("_pr_local")))
+        .drop(b, "_pr_first", "_pr_local", "_pr_carry")
+    )
+
+
+def magnitude_bucket(value: Column, per_doubling: int = 1024) -> Column:
+    """Order-preserving range bucket of a double that needs no statistics of the data.
+
+    Positive values map to ``2**40 + floor(log2(v) * per_doubling)``, negative values to the
+    mirror image below zero and zero to 0, so buckets never decrease as the value grows and each
+    spans a ratio of at most ``2 ** (1 / per_doubling)``.
+    """
+    mag = F.floor(F.log2(F.abs(value)) * F.lit(per_doubling)).cast("long") + F.lit(1 << 40)
+    return (
+        F.when(value > 0, mag)
+        .when(value < 0, -mag)
+        .when(value == 0, F.lit(0).cast("long"))
+    )
