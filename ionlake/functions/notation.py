@@ -44,6 +44,15 @@ MARK_STRUCT = "struct<site:int,residue:string,mark:string,mod:string>"
 SITE_STRUCT = "struct<site:int,mod:string>"
 
 
+def record(**fields: Column) -> Column:
+    """A struct with the given field names, built with explicit names so that the names hold
+    inside higher-order functions and next to generators."""
+    args = []
+    for name, value in fields.items():
+        args += [F.lit(name), value]
+    return F.named_struct(*args)
+
+
 def core(modified_peptide: Column) -> Column:
     """The modified peptide without its outer underscores."""
     return F.regexp_replace(modified_peptide, r"^_|_$", "")
@@ -81,12 +90,7 @@ def marks(modified_peptide: Column) -> Column:
         before = F.array_join(F.slice(chunks, 1, k + 1), "")
         site = F.length(before)
         residue = F.substring(before, -1, 1)
-        return F.struct(
-            site.cast("int").alias("site"),
-            residue.alias("residue"),
-            m.alias("mark"),
-            _model_name(m, residue, site).alias("mod"),
-        )
+        return record(site=site.cast("int"), residue=residue, mark=m, mod=_model_name(m, residue, site))
 
     return F.transform(found, one)
 
@@ -113,9 +117,9 @@ def parse_site_list(text: Column) -> Column:
     entries = F.filter(F.split(F.coalesce(text, F.lit("")), ";"), lambda e: F.length(F.trim(e)) > 0)
     return F.transform(
         entries,
-        lambda e: F.struct(
-            F.regexp_extract(e, r"^\s*(-?\d+)\s*,", 1).try_cast("int").alias("site"),
-            F.regexp_extract(e, r"^\s*-?\d+\s*,(.*)$", 1).alias("mod"),
+        lambda e: record(
+            site=F.regexp_extract(e, r"^\s*(-?\d+)\s*,", 1).try_cast("int"),
+            mod=F.regexp_extract(e, r"^\s*-?\d+\s*,(.*)$", 1),
         ),
     )
 
@@ -157,7 +161,7 @@ def to_current(modified_peptide: Column) -> Column:
     sp = stripped(modified_peptide)
     return F.when(
         has_only_supported(m),
-        apply_sites(sp, F.transform(m, lambda x: F.struct(x["site"].alias("site"), x["mod"].alias("mod")))),
+        apply_sites(sp, F.transform(m, lambda x: record(site=x["site"], mod=x["mod"]))),
     ).otherwise(modified_peptide)
 
 

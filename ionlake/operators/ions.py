@@ -38,7 +38,7 @@ def library_shifts(marks: Column) -> Column:
     shift["Carbamidomethyl[C]"] = 0.0
     mm = _map(shift)
     return F.transform(
-        marks, lambda m: F.struct(m["site"].alias("site"), F.try_element_at(mm, m["mod"]).alias("mass"))
+        marks, lambda m: notation.record(site=m["site"], mass=F.try_element_at(mm, m["mod"]).cast("double"))
     ).cast(f"array<{SHIFT_STRUCT}>")
 
 
@@ -85,10 +85,10 @@ def _loss_sites(marks: Column) -> Column:
     lossy = F.filter(marks, lambda m: F.try_element_at(prio, m["mod"]).isNotNull())
     return F.transform(
         lossy,
-        lambda m: F.struct(
-            F.try_element_at(prio, m["mod"]).alias("prio"),
-            F.try_element_at(loss, m["mod"]).alias("loss"),
-            m["site"].alias("site"),
+        lambda m: notation.record(
+            prio=F.try_element_at(prio, m["mod"]),
+            loss=F.try_element_at(loss, m["mod"]),
+            site=m["site"],
         ),
     )
 

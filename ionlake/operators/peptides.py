@@ -98,7 +98,7 @@ def _subsets(positions: Column, k: int) -> Column:
 
 
 def _site_structs(positions: Column, mod: str) -> Column:
-    return F.transform(positions, lambda i: F.struct(i.cast("int").alias("site"), F.lit(mod).alias("mod")))
+    return F.transform(positions, lambda i: notation.record(site=i.cast("int"), mod=F.lit(mod)))
 
 
 def expand_modifications(peptides: DataFrame, mods: Mapping[str, int] | None = None,

@@ -365,9 +365,9 @@ def read_mod_catalog(lines: DataFrame) -> DataFrame:
     composition = F.map_from_entries(
         F.transform(
             entries,
-            lambda e: F.struct(
-                F.regexp_extract(e, COMPOSITION, 1).alias("k"),
-                F.regexp_extract(e, COMPOSITION, 2).cast("int").alias("v"),
+            lambda e: notation.record(
+                k=F.regexp_extract(e, COMPOSITION, 1),
+                v=F.regexp_extract(e, COMPOSITION, 2).cast("int"),
             ),
         )
     )
