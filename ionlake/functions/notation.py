@@ -140,79 +140,57 @@ def apply_sites(peptide: Column, sites: Column) -> Column:
     """Canonical modified peptide from a stripped peptide and parsed site list.
 
     Each site's marks follow the residue at that site (the leading underscore for site 0) in
-    site-list order.
+    site-list order. The marks are inserted by one fold over the sites sorted from the last
+    position to the first, so earlier insertions never shift later ones.
     """
     n = F.length(peptide)
+    valid = F.filter(sites, lambda s: s["site"].between(0, n + 1))
+    indexed = F.transform(valid, lambda s, k: record(site=s["site"], k=k, text=mod_display(s["mod"])))
+    ordered = F.array_sort(
+        indexed,
+        lambda a, b: F.when(a["site"] > b["site"], -1).when(a["site"] < b["site"], 1)
+        .when(a["k"] > b["k"], -1).when(a["k"] < b["k"], 1).otherwise(0),
+    )
+    wrapped = F.concat(F.lit("_"), peptide, F.lit("_"))
+    return F.aggregate(ordered, wrapped, lambda acc, s: F.overlay(acc, s["text"], s["site"] + 2, F.lit(0)))
+
+
+# Supported marks in the current and legacy notations, as regular expressions on the residue
+# and its bracket.
+_CAM = r"C\[Carbamidomethyl(?: \(C\))?\]"
+_OX = r"M\[Oxidation(?: \(M\))?\]"
+_PHOSPHO = r"([STY])\[Phospho \(STY\)\]"
+_ACETYL = r"^\[Acetyl \(Protein N-term\)\]"
 
-    def at(i: Column) -> Column:
-        here = F.filter(sites, lambda s: s["site"] == i)
-        return F.concat(
-            F.when(i == 0, F.lit("")).otherwise(F.substring(peptide, i, 1)),
-            F.array_join(F.transform(here, lambda s: mod_display(s["mod"])), ""),
-        )
 
-    body = F.array_join(F.transform(F.sequence(F.lit(0), n), at), "")
-    return F.concat(F.lit("_"), body, F.lit("_"))
+def _has_mark(c: Column) -> Column:
+    return c.contains("[")
 
 
 def to_current(modified_peptide: Column) -> Column:
-    """Current notation; legacy marks of the supported modifications are rewritten."""
-    m = marks(modified_peptide)
-    sp = stripped(modified_peptide)
-    return F.when(
-        has_only_supported(m),
-        apply_sites(sp, F.transform(m, lambda x: record(site=x["site"], mod=x["mod"]))),
-    ).otherwise(modified_peptide)
+    """Current notation; legacy marks of the supported modifications are rewritten. NULL when a
+    mark outside carbamidomethyl C, oxidised M, phospho S/T/Y and N-terminal acetyl occurs."""
+    c = core(modified_peptide)
+    rest = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(c, _CAM, "C"), _OX, "M"), _PHOSPHO, "$1"), _ACETYL, "")
+    cur = F.regexp_replace(F.regexp_replace(c, r"C\[Carbamidomethyl\]", "C[Carbamidomethyl (C)]"), r"M\[Oxidation\]", "M[Oxidation (M)]")
+    return F.when(~_has_mark(rest), F.concat(F.lit("_"), cur, F.lit("_")))
 
 
 def to_legacy(modified_peptide: Column) -> Column:
     """Legacy notation, or NULL when a mark other than carbamidomethyl C or oxidised M occurs."""
-    m = marks(modified_peptide)
-    ok = F.forall(m, lambda x: x["mod"].isin("Carbamidomethyl[C]", "Oxidation[M]"))
-    sp = stripped(modified_peptide)
-    n = F.length(sp)
-
-    def at(i: Column) -> Column:
-        here = F.filter(m, lambda x: x["site"] == i)
-        return F.concat(
-            F.substring(sp, i, 1),
-            F.array_join(
-                F.transform(
-                    here,
-                    lambda x: F.when(x["mod"] == "Carbamidomethyl[C]", F.lit("[Carbamidomethyl]")).otherwise(
-                        F.lit("[Oxidation]")
-                    ),
-                ),
-                "",
-            ),
-        )
-
-    body = F.array_join(F.transform(F.sequence(F.lit(1), n), at), "")
-    return F.when(ok, F.concat(F.lit("_"), body, F.lit("_")))
+    c = core(modified_peptide)
+    rest = F.regexp_replace(F.regexp_replace(c, _CAM, "C"), _OX, "M")
+    leg = F.regexp_replace(F.regexp_replace(c, r"C\[Carbamidomethyl \(C\)\]", "C[Carbamidomethyl]"), r"M\[Oxidation \(M\)\]", "M[Oxidation]")
+    return F.when(~_has_mark(rest), F.concat(F.lit("_"), leg, F.lit("_")))
 
 
 def to_digit(modified_peptide: Column) -> Column:
     """Digit notation, or NULL when a mark outside carbamidomethyl C, oxidised M and phospho
     S/T/Y occurs (N-terminal acetyl included)."""
-    m = marks(modified_peptide)
-    ok = F.forall(
-        m, lambda x: x["mod"].isin("Carbamidomethyl[C]", "Oxidation[M]", "Phospho[S]", "Phospho[T]", "Phospho[Y]")
-    )
-    sp = stripped(modified_peptide)
-    n = F.length(sp)
-
-    def at(i: Column) -> Column:
-        here = F.filter(m, lambda x: (x["site"] == i) & (x["mod"] != "Carbamidomethyl[C]"))
-        code = (
-            F.when(F.element_at(here, 1)["mod"] == "Oxidation[M]", F.lit("1"))
-            .when(F.element_at(here, 1)["mod"] == "Phospho[S]", F.lit("2"))
-            .when(F.element_at(here, 1)["mod"] == "Phospho[T]", F.lit("3"))
-            .when(F.element_at(here, 1)["mod"] == "Phospho[Y]", F.lit("4"))
-        )
-        return F.when(F.size(here) > 0, code).otherwise(F.substring(sp, i, 1))
-
-    body = F.array_join(F.transform(F.sequence(F.lit(1), n), at), "")
-    return F.when(ok, F.when(n > 0, body).otherwise(F.lit("")))
+    c = core(modified_peptide)
+    d = F.regexp_replace(F.regexp_replace(c, _CAM, "C"), _OX, "1")
+    d = F.regexp_replace(F.regexp_replace(F.regexp_replace(d, r"S\[Phospho \(STY\)\]", "2"), r"T\[Phospho \(STY\)\]", "3"), r"Y\[Phospho \(STY\)\]", "4")
+    return F.when(~_has_mark(d), d)
 
 
 def from_digit(seq: Column) -> Column:

@@ -24,6 +24,13 @@ SHIFT_STRUCT = "struct<site:int,mass:double>"
 MODLOSS = (("Phospho[S]", 1, 97.976896), ("Phospho[T]", 2, 97.976896), ("Oxidation[M]", 3, 63.998285))
 
 
+def cleavage_sites(length: Column) -> Column:
+    """Sites 1..L-1 of a peptide of ``length`` residues (empty below two residues). Guarding
+    the array, rather than filtering rows on the length, keeps the optimizer from pushing a
+    mass-derived predicate below the per-peptide aggregation."""
+    return F.when(length >= 2, F.sequence(F.lit(1), length - 1)).otherwise(F.array().cast("array<int>"))
+
+
 def _map(d: dict) -> Column:
     items = []
     for k, v in d.items():
@@ -44,17 +51,26 @@ def library_shifts(marks: Column) -> Column:
 
 def residue_masses(peptide: Column, shifts: Column) -> Column:
     """Per residue 1..L: its mass (with carbamidomethyl on C) plus the shifts at that site.
-    C-terminal shifts (site L+1) join the last residue. Unknown residues give NULL."""
+    C-terminal shifts (site L+1) join the last residue. Unknown residues give NULL.
+
+    The residue array is built from the sequence alone; the shifts are then added by one fold
+    over the (few) shifts, so no per-residue expression re-reads the shift list.
+    """
     rm = M.residue_mass_map()
     n = F.length(peptide)
-
-    def at(i: Column) -> Column:
-        r = F.substring(peptide, i, 1)
-        base = F.try_element_at(rm, r) + F.when(r == "C", F.lit(M.CARBAMIDOMETHYL)).otherwise(F.lit(0.0))
-        here = F.filter(shifts, lambda s: (s["site"] == i) | ((i == n) & (s["site"] == n + 1)))
-        return F.aggregate(here, base, lambda acc, s: acc + s["mass"])
-
-    return F.transform(F.sequence(F.lit(1), n), at)
+    base = F.transform(
+        F.sequence(F.lit(1), n),
+        lambda i: F.try_element_at(rm, F.substring(peptide, i, 1))
+        + F.when(F.substring(peptide, i, 1) == "C", F.lit(M.CARBAMIDOMETHYL)).otherwise(F.lit(0.0)),
+    )
+    residue_shifts = F.filter(shifts, lambda s: s["site"] >= 1)
+    return F.aggregate(
+        residue_shifts,
+        base,
+        lambda acc, s: F.transform(
+            acc, lambda m, k: m + F.when((k + 1 == s["site"]) | ((k + 1 == F.size(acc)) & (s["site"] == F.size(acc) + 1)), s["mass"]).otherwise(F.lit(0.0))
+        ),
+    )
 
 
 def nterm_shift(shifts: Column) -> Column:
@@ -63,18 +79,24 @@ def nterm_shift(shifts: Column) -> Column:
 
 
 def b_ladder(res: Column, nterm: Column) -> Column:
-    """Neutral b masses for 1..L residues: N-terminal shifts, then residues left to right."""
-    return F.transform(F.sequence(F.lit(1), F.size(res)), lambda i: F.aggregate(F.slice(res, 1, i), nterm, lambda a, x: a + x))
+    """Neutral b masses for 1..L residues: N-terminal shifts, then residues left to right, as
+    running sums in one fold."""
+    init = notation.record(sum=nterm, out=F.array().cast("array<double>"))
+    folded = F.aggregate(
+        res, init, lambda acc, x: notation.record(sum=acc["sum"] + x, out=F.array_append(acc["out"], acc["sum"] + x))
+    )
+    return folded["out"]
 
 
 def with_masses(df: DataFrame, peptide: Column, shifts: Column) -> DataFrame:
-    """Add ``_L`` (length), ``_b`` (b-ion ladder, neutral) and ``_M`` (neutral peptide mass)."""
+    """Add ``_L`` (length), ``_nt`` (N-terminal shifts), ``_b`` (b-ion ladder, neutral) and
+    ``_M`` (neutral peptide mass)."""
+    staged = df.withColumn("_shifts", shifts).withColumn("_nt", nterm_shift(F.col("_shifts")))
     return (
-        df.withColumn("_res", residue_masses(peptide, shifts))
-        .withColumn("_b", b_ladder(F.col("_res"), nterm_shift(shifts)))
-        .withColumn("_L", F.size("_res"))
+        staged.withColumn("_b", b_ladder(residue_masses(peptide, F.col("_shifts")), F.col("_nt")))
+        .withColumn("_L", F.size("_b"))
         .withColumn("_M", F.element_at("_b", -1) + F.lit(M.H2O))
-        .drop("_res")
+        .drop("_shifts")
     )
 
 
@@ -93,43 +115,51 @@ def _loss_sites(marks: Column) -> Column:
     )
 
 
-def _site_ions(with_loss: bool) -> Column:
-    """Per site: b, c (N-terminal side) and y, z (C-terminal side) with their masses."""
-    b = F.element_at("_b", F.col("site"))
-    y = F.col("_M") - b
-    n_side = F.col("site")
-    c_side = F.col("_L") - F.col("site")
-    bl = yl = F.lit(None).cast("double")
-    if with_loss:
-        bl = F.array_min(F.filter("_lossy", lambda s: s["site"] <= F.col("site")))["loss"]
-        yl = F.array_min(F.filter("_lossy", lambda s: s["site"] > F.col("site")))["loss"]
-
-    def ion(t: str, number: Column, mass: Column, loss: Column) -> Column:
-        return F.struct(F.lit(t).alias("FragmentType"), number.cast("int").alias("FragmentNumber"),
-                        mass.alias("mass"), loss.alias("loss_mass"))
-
-    return F.array(
-        ion("b", n_side, b, bl),
-        ion("y", c_side, y, yl),
-        ion("c", n_side, b + F.lit(M.NH3), bl),
-        ion("z", c_side, y - F.lit(M.NH3) + F.lit(M.H), yl),
-    )
-
-
 def _ladder(precursors: DataFrame, with_loss: bool, types: tuple[str, ...]) -> DataFrame:
+    """One row per precursor, site, ion type and fragment charge with the neutral ``mass`` (and,
+    with ``with_loss``, the ``loss_mass`` of the ion's highest-priority lossy modification).
+
+    Masses are computed once per precursor; each site row holds its b and y masses, and a
+    single generator over the fixed (type, charge) combinations expands it."""
     marks = notation.marks(F.col("ModifiedPeptide"))
     df = precursors.select(*PRECURSOR).distinct().withColumn("_marks", marks)
     df = with_masses(df, notation.stripped(F.col("ModifiedPeptide")), library_shifts(F.col("_marks")))
+    extra = []
     if with_loss:
         df = df.withColumn("_lossy", _loss_sites(F.col("_marks")))
-    sites = df.select("*", F.explode(F.sequence(F.lit(1), F.col("_L") - 1)).alias("site")).where(F.col("_L") >= 2)
-    ions = sites.select(*PRECURSOR, "site", F.inline(_site_ions(with_loss)))
-    ions = ions.where(F.col("FragmentType").isin(list(types)))
+        extra = ["_lossy"]
+    sites = df.select(*PRECURSOR, "_L", "_M", "_b", *extra, F.explode(cleavage_sites(F.col("_L"))).alias("site"))
+    site_cols = [
+        *PRECURSOR, "site", "_L",
+        F.element_at("_b", F.col("site")).alias("_bm"),
+        (F.col("_M") - F.element_at("_b", F.col("site"))).alias("_ym"),
+    ]
     if with_loss:
-        ions = ions.where(F.col("loss_mass").isNotNull())
-    return ions.select(
-        "*", F.explode(F.sequence(F.lit(1), F.least(F.lit(2), F.col("PrecursorCharge")))).alias("FragmentCharge")
+        site_cols += [
+            F.array_min(F.filter("_lossy", lambda s: s["site"] <= F.col("site")))["loss"].alias("_bl"),
+            F.array_min(F.filter("_lossy", lambda s: s["site"] > F.col("site")))["loss"].alias("_yl"),
+        ]
+    per_site = sites.select(*site_cols)
+    combos = F.array(*[
+        F.struct(F.lit(t).alias("FragmentType"), F.lit(z).alias("FragmentCharge")) for t in types for z in (1, 2)
+    ])
+    ions = per_site.select("*", F.inline(combos)).where(F.col("FragmentCharge") <= F.col("PrecursorCharge"))
+    t = F.col("FragmentType")
+    n_side = t.isin("b", "c")
+    mass = (
+        F.when(t == "b", F.col("_bm"))
+        .when(t == "c", F.col("_bm") + F.lit(M.NH3))
+        .when(t == "y", F.col("_ym"))
+        .otherwise(F.col("_ym") - F.lit(M.NH3) + F.lit(M.H))
     )
+    out = ions.select(
+        *PRECURSOR, "site", "FragmentType",
+        F.when(n_side, F.col("site")).otherwise(F.col("_L") - F.col("site")).cast("int").alias("FragmentNumber"),
+        F.col("FragmentCharge").cast("int").alias("FragmentCharge"),
+        mass.alias("mass"),
+        *([F.when(n_side, F.col("_bl")).otherwise(F.col("_yl")).alias("loss_mass")] if with_loss else []),
+    )
+    return out.where(F.col("loss_mass").isNotNull()) if with_loss else out
 
 
 def fragment_ladder(precursors: DataFrame, types: tuple[str, ...] = ("b", "y", "c", "z")) -> DataFrame:
@@ -152,32 +182,42 @@ def neutral_loss_ladder(precursors: DataFrame, types: tuple[str, ...] = ("b", "y
     )
 
 
+def peptide_masses(df: DataFrame) -> DataFrame:
+    """Per distinct modified peptide: ``_b`` (neutral b ladder), ``_L`` and ``_M``."""
+    mp = df.select("ModifiedPeptide").distinct()
+    return with_masses(
+        mp, notation.stripped(F.col("ModifiedPeptide")), library_shifts(notation.marks(F.col("ModifiedPeptide")))
+    )
+
+
 def annotate_mz(lib: DataFrame) -> DataFrame:
     """Recompute ``PrecursorMz`` and ``FragmentMz`` of every library row from its sequence,
-    modifications (every C carbamidomethylated once) and loss type; a narrow, per-row plan with
-    no shuffle. Unknown losses or modifications give NULL."""
-    marks = notation.marks(F.col("ModifiedPeptide"))
-    shifts = library_shifts(marks)
-    res = residue_masses(notation.stripped(F.col("ModifiedPeptide")), shifts)
-    df = lib.withColumn("_res", res).withColumn("_nt", nterm_shift(shifts))
+    modifications (every C carbamidomethylated once) and loss type. Masses are computed once
+    per distinct modified peptide and joined back; each row then only looks up its ion.
+    Unknown losses or modifications give NULL."""
+    masses = peptide_masses(lib)
+    df = lib.join(masses, "ModifiedPeptide", "left")
     n = F.col("FragmentNumber")
-    L = F.size("_res")
-    total = F.aggregate("_res", F.col("_nt"), lambda a, x: a + x)
-    pep = total + F.lit(M.H2O)
-    b = F.aggregate(F.slice("_res", 1, n), F.col("_nt"), lambda a, x: a + x)
-    b_of_rest = F.aggregate(F.slice("_res", 1, L - n), F.col("_nt"), lambda a, x: a + x)
+    L = F.col("_L")
     valid = (n >= 1) & (n <= L)
+    b = F.try_element_at(F.col("_b"), n)
+    pep = F.col("_M")
+    # y ion of n residues: the peptide less the b ion of the other L - n residues (b of 0
+    # residues is the N-terminal shift alone).
+    b_rest = F.when(n == L, F.col("_nt")).otherwise(F.try_element_at(F.col("_b"), L - n))
+    y = pep - b_rest
     ion = (
         F.when(valid & (F.col("FragmentType") == "b"), b)
         .when(valid & (F.col("FragmentType") == "c"), b + F.lit(M.NH3))
-        .when(valid & (F.col("FragmentType") == "y"), pep - b_of_rest)
-        .when(valid & (F.col("FragmentType") == "z"), pep - b_of_rest - F.lit(M.NH3) + F.lit(M.H))
+        .when(valid & (F.col("FragmentType") == "y"), y)
+        .when(valid & (F.col("FragmentType") == "z"), y - F.lit(M.NH3) + F.lit(M.H))
     )
     loss = M.loss_mass(F.col("FragmentLossType"))
     out = df.withColumn("PrecursorMz", M.mz(pep, F.col("PrecursorCharge"))).withColumn(
         "FragmentMz", M.mz(ion - loss, F.col("FragmentCharge"))
     )
-    return out.drop("_res", "_nt")
+    extra = [c for c in ("PrecursorMz", "FragmentMz") if c not in lib.columns]
+    return out.select(*lib.columns, *extra)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -217,7 +257,7 @@ def psm_ions(psms: DataFrame, catalog: DataFrame, with_precursor: bool = True) -
     ``psms`` needs ``spec, peptide, modinfo, charge``."""
     shifted = with_masses(catalog_shifts(psms, catalog), F.col("peptide"), F.col("shifts"))
     base = psms.select("spec", "peptide", "modinfo", "charge").distinct().join(shifted, ["peptide", "modinfo"], "inner")
-    sites = base.select("*", F.explode(F.sequence(F.lit(1), F.col("_L") - 1)).alias("site")).where(F.col("_L") >= 2)
+    sites = base.select("*", F.explode(cleavage_sites(F.col("_L"))).alias("site"))
     b = F.element_at("_b", F.col("site"))
     frag = sites.select(
         "spec",

@@ -172,8 +172,7 @@ def harmonize_notation(lib: DataFrame) -> DataFrame:
     the target notation cannot express gives NULL."""
     mp = lib.select("ModifiedPeptide").distinct()
     m = F.col("ModifiedPeptide")
-    current = F.when(notation.has_only_supported(notation.marks(m)), notation.to_current(m))
-    return mp.select("ModifiedPeptide", current.alias("current"), notation.to_legacy(m).alias("legacy"),
+    return mp.select("ModifiedPeptide", notation.to_current(m).alias("current"), notation.to_legacy(m).alias("legacy"),
                      notation.to_digit(m).alias("digit"))
 
 

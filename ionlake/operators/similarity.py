@@ -26,6 +26,12 @@ def _clamp(c: Column) -> Column:
     return F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0))
 
 
+def pearson(x: Column | str, y: Column | str) -> Column:
+    """Population Pearson r as an aggregate; NULL (never an error) when either side is
+    constant or there are fewer than two rows."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def angle_score(cosine: Column) -> Column:
     """Normalised spectral angle 1 - 2 acos(cosine) / pi, the cosine clamped to [-1, 1]."""
     return F.lit(1.0) - F.lit(2.0) * F.acos(_clamp(cosine)) / F.lit(math.pi)
@@ -53,11 +59,11 @@ def spectrum_pearson(pairs: DataFrame) -> DataFrame:
     two pairs or a constant side are left out."""
     agg = pairs.groupBy(*PRECURSOR).agg(
         F.count(F.lit(1)).cast("int").alias("n_shared"),
-        F.corr("measured", "predicted").alias("pcc"),
+        pearson("measured", "predicted").alias("pcc"),
         (F.min("measured") < F.max("measured")).alias("_vm"),
         (F.min("predicted") < F.max("predicted")).alias("_vp"),
     )
-    return agg.where((F.col("n_shared") >= 2) & F.col("_vm") & F.col("_vp") & ~F.isnan("pcc")).select(
+    return agg.where((F.col("n_shared") >= 2) & F.col("_vm") & F.col("_vp") & F.col("pcc").isNotNull()).select(
         *PRECURSOR, "n_shared", "pcc"
     )
 
@@ -346,8 +352,8 @@ def rt_metrics(df: DataFrame, observed: str = "observed", predicted: str = "pred
     agg = ranked.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum((F.col("o") - F.col("p")) * (F.col("o") - F.col("p"))).alias("_ss"),
-        F.corr("o", "p").alias("pearson"),
-        F.corr("_ro", "_rp").alias("spearman"),
+        pearson("o", "p").alias("pearson"),
+        pearson("_ro", "_rp").alias("spearman"),
         F.var_pop("o").alias("_vo"),
         F.var_pop("p").alias("_vp"),
         F.avg("o").alias("_mo"),
@@ -359,8 +365,8 @@ def rt_metrics(df: DataFrame, observed: str = "observed", predicted: str = "pred
     return agg.select(
         "n",
         F.sqrt(F.col("_ss") / n).alias("rmse"),
-        F.when(~F.isnan("pearson"), F.col("pearson")).alias("pearson"),
-        F.when(~F.isnan("spearman"), F.col("spearman")).alias("spearman"),
+        "pearson",
+        "spearman",
         F.when(ss_tot > 0, F.lit(1.0) - F.col("_ss") / ss_tot).alias("r2"),
         F.when(ss_pred > 0, F.lit(1.0) - F.col("_ss") / ss_pred).alias("r2_pred"),
     )

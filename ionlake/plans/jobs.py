@@ -278,8 +278,8 @@ def score_psms(psms: DataFrame, peaks: DataFrame, catalog: DataFrame, acquisitio
     )
     agg = scaled.groupBy("spec").agg(
         F.count_if(F.col("matched_mz").isNotNull()).cast("int").alias("matched_ions"),
-        F.corr("intensity", "_p").alias("_r"),
+        S.pearson("intensity", "_p").alias("_r"),
         (F.min("intensity") < F.max("intensity")).alias("_vm"),
         (F.min("_p") < F.max("_p")).alias("_vp"),
     )
-    return agg.select("spec", "matched_ions", F.when(F.col("_vm") & F.col("_vp") & ~F.isnan("_r"), F.col("_r")).alias("pcc"))
+    return agg.select("spec", "matched_ions", F.when(F.col("_vm") & F.col("_vp"), F.col("_r")).alias("pcc"))

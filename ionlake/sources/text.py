@@ -183,13 +183,16 @@ def read_predicted_spectra(lines: DataFrame, include_mz: bool = False) -> DataFr
     parts = F.split("title", r"\|")
     peptide = parts.getItem(0)
     modinfo = F.coalesce(parts.getItem(1), F.lit(""))
-    sites = notation.parse_site_list(modinfo)
-    peaks = _peak_rows(blocks).join(winners, ["file_name", "block"], "inner")
-    cols = [
-        notation.apply_sites(peptide, sites).alias("ModifiedPeptide"),
+    precursors = winners.select(
+        "file_name", "block",
+        notation.apply_sites(peptide, notation.parse_site_list(modinfo)).alias("ModifiedPeptide"),
         peptide.alias("StrippedPeptide"),
         modinfo.alias("modinfo"),
         parts.getItem(2).try_cast("int").alias("PrecursorCharge"),
+    )
+    peaks = _peak_rows(blocks).join(precursors, ["file_name", "block"], "inner")
+    cols = [
+        "ModifiedPeptide", "StrippedPeptide", "modinfo", "PrecursorCharge",
         *parse_ion_name(F.col("ion_name")),
         F.col("intensity").alias("RelativeIntensity"),
     ]
