@@ -219,14 +219,13 @@ def target_coverage(targets: DataFrame, lib: DataFrame, predicted: DataFrame, pr
 
 
 def evaluate_intensity_model(psms: DataFrame, catalog: DataFrame, acquisitions: DataFrame | None,
-                             model: MD.AdditiveModel) -> DataFrame:
+                             model: MD.IntensityModel) -> DataFrame:
     """Per labeled-spectrum file and modification class (plus 'all'): PSM count and the medians
     of the dense scores between targets and clipped predictions over each PSM's grid."""
     eligible = FT.filter_model_eligible(psms)
     targets = FT.intensity_targets(eligible)
-    feats = FT.featurize_sites(eligible, catalog, acquisitions)
-    rows = MD.training_rows(feats, targets)
-    scores = MD.psm_grid_scores(model.predict(rows).select("spec", "site", "slot", "target", "prediction"))
+    sites = MD.site_vectors(FT.featurize_sites(eligible, catalog, acquisitions)).join(targets, ["spec", "site"], "inner")
+    scores = MD.psm_grid_scores(model.predict(sites))
     info = FT.distinct_psms(eligible.select("spec", "file_name", "modinfo")).select(
         "spec", "file_name", FT.mod_class(F.col("modinfo")).alias("mod_class")
     )
@@ -243,7 +242,7 @@ def evaluate_intensity_model(psms: DataFrame, catalog: DataFrame, acquisitions:
 
 
 def score_psms(psms: DataFrame, peaks: DataFrame, catalog: DataFrame, acquisitions: DataFrame | None,
-               model: MD.AdditiveModel, min_mz: float = 10.0, max_mz: float = 2100.0) -> DataFrame:
+               model: MD.IntensityModel, min_mz: float = 10.0, max_mz: float = 2100.0) -> DataFrame:
     """Per measured PSM with a spectrum: matched ion count and the Pearson r between matched
     peak intensities and predictions (scaled by the highest matched intensity; predictions
     below 1e-4 or of ions outside ``min_mz``..``max_mz`` count as 0)."""
@@ -258,16 +257,12 @@ def score_psms(psms: DataFrame, peaks: DataFrame, catalog: DataFrame, acquisitio
     )
     theo = ions.psm_ions(with_spec, catalog, with_precursor=False)
     matched = ions.match_peaks(theo, normalized)
-    feats = FT.featurize_sites(with_spec, catalog, acquisitions)
-    rows = MD.slot_rows(feats, slots=(0, 1, 2, 3))
-    pred = model.predict(rows).join(with_spec.select("spec", F.length("peptide").alias("_L")), "spec")
-    is_b = F.col("slot") < 2
-    pred = pred.select(
-        "spec",
-        F.when(is_b, F.lit("b")).otherwise(F.lit("y")).alias("ion_type"),
-        F.when(is_b, F.col("site")).otherwise(F.col("_L") - F.col("site")).cast("int").alias("number"),
-        ((F.col("slot") % 2) + 1).cast("int").alias("charge"),
-        F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0)).alias("pred"),
+    feats = MD.site_vectors(FT.featurize_sites(with_spec, catalog, acquisitions))
+    pred = model.predict(feats, slots=[k for k, _, _ in MD.BY_SLOTS])
+    lens = with_spec.select("spec", F.length("peptide").alias("_len"), F.col("charge").alias("_charge"))
+    pred = MD.by_ion_rows(pred.join(lens, "spec"), ["spec"], F.col("_len"), F.col("_charge")).select(
+        "spec", F.col("FragmentType").alias("ion_type"), F.col("FragmentNumber").alias("number"),
+        F.col("FragmentCharge").alias("charge"), F.col("intensity").alias("pred"),
     )
     joined = matched.join(pred, ["spec", "ion_type", "number", "charge"], "inner")
     top = joined.groupBy("spec").agg(F.max(F.when(F.col("matched_mz").isNotNull(), F.col("intensity"))).alias("_top"))

@@ -87,11 +87,11 @@ def _report(spark: SparkSession, root: str) -> DataFrame:
 _saved_models: dict[tuple[str, str, str], str] = {}
 
 
-def _model(spark: SparkSession, root: str, kind: str, fit) -> MD.AdditiveModel:
+def _model(spark: SparkSession, root: str, kind: str, fit, loader=MD.AdditiveModel.load):
     key = (spark.sparkContext.applicationId, root, kind)
     path = _saved_models.get(key)
     if path is not None:
-        return MD.AdditiveModel.load(spark, path)
+        return loader(spark, path)
     model = fit()
     path = new_work_path(spark, f"models/{kind}")
     model.save(spark, path)
@@ -113,12 +113,12 @@ def _intensity_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
     return feats, FT.intensity_targets(eligible)
 
 
-def _intensity_model(spark: SparkSession, root: str) -> MD.AdditiveModel:
+def _intensity_model(spark: SparkSession, root: str) -> MD.IntensityModel:
     def fit():
         feats, targets = _intensity_inputs(spark, root)
         return MD.train_intensity_model(feats, targets, SEED)[0]
 
-    return _model(spark, root, "intensity", fit)
+    return _model(spark, root, "intensity", fit, MD.IntensityModel.load)
 
 
 # ---------------------------------------------------------------------------------------------
