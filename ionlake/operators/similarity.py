@@ -27,9 +27,13 @@ def _clamp(c: Column) -> Column:
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
-    """Population Pearson r as an aggregate; NULL (never an error) when either side is
-    constant or there are fewer than two rows."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    """Population Pearson r over the rows where both values are present, as an aggregate;
+    NULL (never an error) when either side is constant or there are fewer than two rows."""
+    x = F.col(x) if isinstance(x, str) else x
+    y = F.col(y) if isinstance(y, str) else y
+    both = x.isNotNull() & y.isNotNull()
+    xs, ys = F.when(both, x), F.when(both, y)
+    return F.try_divide(F.covar_pop(xs, ys), F.stddev_pop(xs) * F.stddev_pop(ys))
 
 
 def angle_score(cosine: Column) -> Column:

@@ -25,7 +25,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, scale):
     root = os.path.join(data_root, scale)
     df = getattr(Q, name)(spark, root)
