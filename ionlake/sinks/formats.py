@@ -97,6 +97,12 @@ def export_precursor_requests(lib: DataFrame) -> DataFrame:
     )
 
 
+def write_precursor_requests(requests: DataFrame, path: str) -> None:
+    """Headed TSV ``peptide, modification, charge``; an empty modification list is an empty
+    field."""
+    write_tsv(requests.select("peptide", "modification", "charge"), path)
+
+
 def _cell_column(t: Column, loss: Column) -> Column:
     suffix = F.when(loss == "noloss", F.lit("")).when(loss == "NH3", F.lit("_NH3")).when(loss == "H2O", F.lit("_H2O")) \
         .otherwise(F.lit("_ModLoss"))

@@ -212,11 +212,9 @@ def raw_name(file_name: Column) -> Column:
     ).otherwise(F.regexp_extract(file_name, r"^(.*)\.[^.]*$", 1))
 
 
-def read_peak_lists(lines: DataFrame) -> DataFrame:
-    """All peaks of measured MGF line tables: ``raw_name, scan, mz, intensity``.
-
-    The scan is the fourth ``.`` field from the end of the block title. Repeated peaks stay.
-    """
+def read_mgf_peaks(lines: DataFrame) -> DataFrame:
+    """Peaks of MGF line tables. The scan is the fourth ``.`` field from the end of the block
+    title. Repeated peaks stay."""
     blocks = block_lines(lines)
     titles = _block_titles(blocks)
     return (
@@ -231,6 +229,34 @@ def read_peak_lists(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_ms2_peaks(lines: DataFrame) -> DataFrame:
+    """Peaks of MS2 text line tables: an ``S`` line (tab-separated ``S, scan, scan, m/z``) opens
+    a spectrum; lines starting with a digit are its peaks (``mz intensity``)."""
+    is_s = F.col("line").startswith("S")
+    marked = carry_forward(lines.withColumn("_s", F.when(is_s, F.col("line_no"))), "line_no", "_s", "_rec",
+                           partition_cols=["file_name"])
+    scans = marked.where(is_s).select(
+        "file_name", F.col("line_no").alias("_rec"),
+        F.split(_trim_all(F.col("line")), r"\s+").getItem(1).try_cast("int").alias("scan"),
+    )
+    fields = F.split(_trim_all(F.col("line")), r"\s+")
+    peaks = marked.where(F.col("line").rlike(r"^\s*[0-9]") & F.col("_rec").isNotNull()).select(
+        "file_name", "_rec",
+        fields.getItem(0).try_cast("double").alias("mz"),
+        fields.getItem(1).try_cast("double").alias("intensity"),
+    )
+    return peaks.join(scans, ["file_name", "_rec"], "left").select(
+        raw_name(F.col("file_name")).alias("raw_name"), "scan", "mz", "intensity"
+    )
+
+
+def read_peak_lists(lines: DataFrame) -> DataFrame:
+    """All peaks of measured peak-list line tables as ``raw_name, scan, mz, intensity``: files
+    ending in ``.ms2`` are read as MS2 text, all others as MGF."""
+    ms2 = F.lower(F.col("file_name")).endswith(".ms2")
+    return read_mgf_peaks(lines.where(~ms2)).unionByName(read_ms2_peaks(lines.where(ms2)))
+
+
 # ---------------------------------------------------------------------------------------------
 # RT tables
 
@@ -317,6 +343,25 @@ def read_labeled_spectra(df: DataFrame) -> DataFrame:
     )
 
 
+def read_plabel_files(spark: SparkSession, path: str, glob: str = "*.plabel") -> DataFrame:
+    """Labeled-spectrum files (headed TSV with ``spec, peptide, modinfo`` and the eight ion
+    columns, hyphenated as ``b-NH3`` or with underscores, an optional ``charge``) of a folder,
+    in the ``labeled_spectra`` table layout. A missing modification list becomes empty."""
+    raw = spark.read.option("pathGlobFilter", glob).csv(path, sep="\t", header=True)
+    names = {c.replace("-", "_"): c for c in raw.columns}
+    ion_cols = [F.coalesce(F.col(f"`{names[c]}`"), F.lit("")).alias(c) if c in names else F.lit("").alias(c)
+                for c, _, _ in ION_COLUMNS]
+    charge = F.col("charge").try_cast("int") if "charge" in names else F.lit(None).cast("int")
+    return raw.select(
+        "spec",
+        F.col("_metadata.file_name").alias("file_name"),
+        "peptide",
+        F.coalesce(F.col("modinfo"), F.lit("")).alias("modinfo"),
+        charge.alias("charge"),
+        *ion_cols,
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Precursor requests
 

@@ -95,3 +95,36 @@ def test_filter_library_job_reports_cutoff(spark, sf0001, scratch):
     written = spark.read.csv(os.path.join(scratch, "filtered"), sep="\t", header=True)
     assert written.count() == Q.filter_library(spark, sf0001).count()
     assert written.where(F.length("StrippedPeptide") > cut).count() == 0
+
+
+def test_ms2_and_mgf_peak_files(spark, scratch):
+    # Made-up peak lists of one run in both text formats.
+    _write(os.path.join(scratch, "runA_HCDFT.ms2"),
+           "H\tCreationDate\tnow\nS\t000101\t000101\t500.25\nZ\t2\t999.5\n100.5 20.0\n200.25 30.5\n"
+           "S\t000102\t000102\t600.5\nI\tRTime\t1.0\n150.0 1.0\n")
+    _write(os.path.join(scratch, "runB.mgf"),
+           "BEGIN IONS\nTITLE=runB.7.7.2.0.dta\nCHARGE=2+\n300.1 5.5\nEND IONS\n\n400.2 9.9\n")
+    peaks = T.read_peak_lists(T.text_lines(spark, scratch))
+    got = sorted((r.raw_name, r.scan, r.mz, r.intensity) for r in peaks.collect())
+    assert got == [("runA", 101, 100.5, 20.0), ("runA", 101, 200.25, 30.5), ("runA", 102, 150.0, 1.0),
+                   ("runB", 7, 300.1, 5.5)]
+
+
+def test_plabel_files_round_trip(spark, sf0001, scratch):
+    lib = Q._library(spark, sf0001)
+    exported = K.export_labeled_spectra(lib)
+    out = os.path.join(scratch, "plabel")
+    K.write_labeled_spectra(exported, out)
+    back = T.read_plabel_files(spark, out, glob="*.csv")
+    cols = ["spec", "peptide", "modinfo", "charge", "b", "b_NH3", "b_H2O", "b_ModLoss", "y", "y_NH3", "y_H2O", "y_ModLoss"]
+    assert back.select(*cols).exceptAll(exported.select(*cols)).count() == 0
+    assert T.read_labeled_spectra(back).count() == T.read_labeled_spectra(exported.withColumn("file_name", F.lit("x"))).count()
+
+
+def test_precursor_request_file(spark, sf0001, scratch):
+    req = K.export_precursor_requests(Q._library(spark, sf0001))
+    out = os.path.join(scratch, "req")
+    K.write_precursor_requests(req, out)
+    back = T.read_precursor_requests(spark, out)
+    assert back.exceptAll(req.select("peptide", "modification", "charge")).count() == 0
+    assert back.where("modification is null").count() == 0
