@@ -249,22 +249,23 @@ def score_psms(psms: DataFrame, peaks: DataFrame, catalog: DataFrame, acquisitio
     base = FT.distinct_psms(
         psms.select("spec", "peptide", "modinfo", F.coalesce(F.col("charge"), notation.spec_charge(F.col("spec"))).alias("charge"))
     )
-    eligible = FT.filter_model_eligible(base)
     normalized = ions.normalized_peaks(peaks)
     spectra = normalized.select("raw_name", "scan").distinct()
-    with_spec = eligible.join(
+    with_spec = base.join(
         spectra, (ions.psm_run(F.col("spec")) == F.col("raw_name")) & (notation.spec_scan(F.col("spec")) == F.col("scan")), "left_semi"
     )
     theo = ions.psm_ions(with_spec, catalog, with_precursor=False)
     matched = ions.match_peaks(theo, normalized)
-    feats = MD.site_vectors(FT.featurize_sites(with_spec, catalog, acquisitions))
+    # Only PSMs the model can featurise get predictions; the others score NULL.
+    eligible = FT.filter_model_eligible(with_spec)
+    feats = MD.site_vectors(FT.featurize_sites(eligible, catalog, acquisitions))
     pred = model.predict(feats, slots=[k for k, _, _ in MD.BY_SLOTS])
-    lens = with_spec.select("spec", F.length("peptide").alias("_len"), F.col("charge").alias("_charge"))
+    lens = eligible.select("spec", F.length("peptide").alias("_len"), F.col("charge").alias("_charge"))
     pred = MD.by_ion_rows(pred.join(lens, "spec"), ["spec"], F.col("_len"), F.col("_charge")).select(
         "spec", F.col("FragmentType").alias("ion_type"), F.col("FragmentNumber").alias("number"),
         F.col("FragmentCharge").alias("charge"), F.col("intensity").alias("pred"),
     )
-    joined = matched.join(pred, ["spec", "ion_type", "number", "charge"], "inner")
+    joined = matched.join(pred, ["spec", "ion_type", "number", "charge"], "left")
     top = joined.groupBy("spec").agg(F.max(F.when(F.col("matched_mz").isNotNull(), F.col("intensity"))).alias("_top"))
     scaled = joined.join(top, "spec").withColumn("_p", F.coalesce(F.col("pred") * F.col("_top"), F.lit(0.0)))
     scaled = scaled.withColumn(
