@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per range bucket, as a power of two: 2**20 positions per bucket keeps every window task
-# bounded (about a million rows) while the summary stays at one row per million input rows.
-DEFAULT_BUCKET_BITS = 20
+# Rows per range bucket, as a power of two: 2**16 positions per bucket keeps every window task
+# small (65,536 rows) and spreads a single large file over many tasks, while the summary stays
+# at one row per 65,536 input rows (fifteen million rows for 10**12 lines, still one sort).
+DEFAULT_BUCKET_BITS = 16
 
 
 def position_bucket(order_col: str, bucket_bits: int = DEFAULT_BUCKET_BITS) -> Column:

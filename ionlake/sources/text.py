@@ -126,6 +126,9 @@ def block_lines(lines: DataFrame, begin: str = "BEGIN IONS", end: str = "END ION
     block's ``begin`` line. Lines outside blocks are dropped."""
     t = _trim_all(F.col("line"))
     marker = F.when(t == begin, F.col("line_no")).when(t == end, -F.col("line_no") - 1)
+    # Lines without a file belong to no block; filtering them here also keeps the plans of the
+    # title and peak branches identical, so the block pass is computed once and reused.
+    lines = lines.where(F.col("file_name").isNotNull() & F.col("line").isNotNull())
     df = carry_forward(lines.withColumn("_mark", marker), "line_no", "_mark", "_state", partition_cols=["file_name"])
     return (
         df.where((F.col("_state") >= 0) & (F.col("_state") != F.col("line_no")))
