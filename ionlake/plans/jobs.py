@@ -279,3 +279,45 @@ def score_psms(psms: DataFrame, peaks: DataFrame, catalog: DataFrame, acquisitio
         (F.min("_p") < F.max("_p")).alias("_vp"),
     )
     return agg.select("spec", "matched_ions", F.when(F.col("_vm") & F.col("_vp"), F.col("_r")).alias("pcc"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Library quality checks
+
+
+def mz_consistency(lib: DataFrame, tolerance_ppm: float = 10.0) -> DataFrame:
+    """How far recorded m/z values are from recomputed ones, per fragment type and loss type:
+    rows checked, rows whose fragment m/z could not be recomputed, the largest absolute
+    deviation of precursor and fragment m/z in ppm, and rows beyond ``tolerance_ppm``."""
+    fresh = ions.annotate_mz(lib.select("row_no", *PRECURSOR, "StrippedPeptide", "FragmentLossType", "FragmentNumber",
+                                        "FragmentType", "FragmentCharge"))
+    recorded = lib.select("row_no", F.col("PrecursorMz").alias("_pmz"), F.col("FragmentMz").alias("_fmz"))
+    j = fresh.join(recorded, "row_no")
+    p_ppm = F.abs(F.col("_pmz") - F.col("PrecursorMz")) / F.col("PrecursorMz") * F.lit(1e6)
+    f_ppm = F.abs(F.col("_fmz") - F.col("FragmentMz")) / F.col("FragmentMz") * F.lit(1e6)
+    return j.groupBy("FragmentType", "FragmentLossType").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("FragmentMz").isNull()).alias("not_computable"),
+        F.max(p_ppm).alias("max_precursor_ppm"),
+        F.max(f_ppm).alias("max_fragment_ppm"),
+        F.count_if((p_ppm > tolerance_ppm) | (f_ppm > tolerance_ppm)).alias("rows_beyond_tolerance"),
+    )
+
+
+def run_summary(lib: DataFrame) -> DataFrame:
+    """Per reference run (NULL for rows without one): library rows, distinct precursors and
+    stripped peptides, and the median MS1 response over the run's precursors."""
+    prec = lib.groupBy("ReferenceRun", *PRECURSOR).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("StrippedPeptide").alias("_pep"),
+        F.min(F.struct("row_no", "ReferenceRunMS1Response"))["ReferenceRunMS1Response"].alias("_ms1"),
+    )
+    peps = lib.groupBy(F.col("ReferenceRun").alias("_run")).agg(F.count_distinct("StrippedPeptide").alias("stripped_peptides"))
+    per_run = prec.groupBy("ReferenceRun").agg(
+        F.sum("_rows").alias("rows"),
+        F.count(F.lit(1)).alias("precursors"),
+        F.median("_ms1").alias("median_ms1_response"),
+    )
+    return per_run.join(peps, F.col("ReferenceRun").eqNullSafe(F.col("_run")), "left").select(
+        "ReferenceRun", "rows", "precursors", "stripped_peptides", "median_ms1_response"
+    )

@@ -614,3 +614,18 @@ def ingest_library_stream(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_path(spark, "ingest")
     result = ING.ingest_library_stream(spark, table_path(root, "spectral_library*"), f"{out}/tables", f"{out}/checkpoint")
     return ING.read_ingested(spark, result.valid_path).select(*LIBRARY_COLUMNS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Library quality checks
+
+
+def mz_consistency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Deviation of the library's recorded precursor and fragment m/z from recomputed values, per
+    fragment and loss type, with the rows beyond 10 ppm."""
+    return J.mz_consistency(_library(spark, root), 10.0)
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per reference run: library rows, precursors, stripped peptides and median MS1 response."""
+    return J.run_summary(_library(spark, root))
