@@ -1,8 +1,6 @@
-"""Monoisotopic masses and the ion arithmetic built on them, as Spark column expressions.
-
-Masses are summed left to right, one addend at a time (residue, then its modifications), so
-results are reproducible bit for bit between runs and engines.
-"""
+"""Monoisotopic masses of residues, elements, modifications and neutral losses, and the small
+column helpers that turn them into m/z. Ladders and annotations built from them live in
+:mod:`ionlake.operators.ions`."""
 
 from __future__ import annotations
 
@@ -38,9 +36,6 @@ MOD_MASS = {
 # Neutral losses of fragment ions by library loss name (NULL for other names).
 LOSS_MASS = {"noloss": 0.0, "NH3": NH3, "H2O": H2O, "H3PO4": 97.976896}
 
-# Losses of modified residues inside an ion, in priority order: phospho S, phospho T, oxidised M.
-MODLOSS_PRIORITY = (("Phospho[S]", 97.976896), ("Phospho[T]", 97.976896), ("Oxidation[M]", 63.998285))
-
 CARBAMIDOMETHYL = MOD_MASS["Carbamidomethyl[C]"]
 
 
@@ -55,86 +50,12 @@ def residue_mass_map() -> Column:
     return _map_literal(RESIDUE_MASS)
 
 
-def mod_mass_map() -> Column:
-    return _map_literal(MOD_MASS)
-
-
 def loss_mass(loss_type: Column) -> Column:
-    return F.element_at(_map_literal(LOSS_MASS), loss_type)
-
-
-def residue_addends(peptide: Column, sites: Column, mod_masses: Column | None = None) -> Column:
-    """Per residue 1..L, the array of its mass addends: the residue, carbamidomethyl on every C
-    (once, marked or not), then the shifts of the other modifications at that site.
-
-    ``sites`` is ``array<struct<site:int, mod:string>>``; ``mod_masses`` maps a modification name
-    to its shift (defaults to the supported modifications). Unknown residues or modifications
-    give NULL addends, so every mass that depends on them is NULL.
-    """
-    mm = mod_mass_map() if mod_masses is None else mod_masses
-    rm = residue_mass_map()
-
-    def at(i: Column) -> Column:
-        r = F.substring(peptide, i, 1)
-        others = F.filter(sites, lambda s: (s["site"] == i) & (s["mod"] != "Carbamidomethyl[C]"))
-        return F.concat(
-            F.array(F.element_at(rm, r)),
-            F.when(r == "C", F.array(F.lit(CARBAMIDOMETHYL))).otherwise(F.array().cast("array<double>")),
-            F.transform(others, lambda s: F.element_at(mm, s["mod"])),
-        )
-
-    return F.transform(F.sequence(F.lit(1), F.length(peptide)), at)
-
-
-def nterm_addends(sites: Column, mod_masses: Column | None = None) -> Column:
-    """Shifts of the modifications at site 0."""
-    mm = mod_mass_map() if mod_masses is None else mod_masses
-    return F.transform(F.filter(sites, lambda s: s["site"] == 0), lambda s: F.element_at(mm, s["mod"]))
-
-
-def fold_sum(values: Column) -> Column:
-    """Left-to-right sum of an array of doubles (NULL if any element is NULL)."""
-    return F.aggregate(values, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
-
-
-def peptide_mass(addends: Column, nterm: Column) -> Column:
-    """Neutral peptide mass: N-terminal shifts, residues with their shifts, then water."""
-    return fold_sum(F.concat(nterm, F.flatten(addends))) + F.lit(H2O)
-
-
-def b_mass(addends: Column, nterm: Column, number: Column) -> Column:
-    """Neutral b ion of ``number`` residues: N-terminal shifts plus the first residues."""
-    return fold_sum(F.concat(nterm, F.flatten(F.slice(addends, 1, number))))
-
-
-def y_mass(addends: Column, number: Column) -> Column:
-    """Neutral y ion of ``number`` residues: the last residues (left to right) plus water."""
-    n = F.size(addends)
-    return fold_sum(F.flatten(F.slice(addends, n - number + 1, number))) + F.lit(H2O)
-
-
-def ion_mass(ion_type: Column, addends: Column, nterm: Column, number: Column) -> Column:
-    """Neutral mass of a b, c, y or z ion with ``number`` residues."""
-    b = b_mass(addends, nterm, number)
-    y = y_mass(addends, number)
-    valid = (number >= 1) & (number <= F.size(addends))
-    return F.when(valid, 
-        F.when(ion_type == "b", b)
-        .when(ion_type == "c", b + F.lit(NH3))
-        .when(ion_type == "y", y)
-        .when(ion_type == "z", y - F.lit(NH3) + F.lit(H))
-    )
+    """Mass of a library loss type; NULL for a name without a known mass."""
+    return F.try_element_at(_map_literal(LOSS_MASS), loss_type)
 
 
 def mz(mass: Column, charge: Column) -> Column:
     return mass / charge + F.lit(PROTON)
 
 
-def prefix_sums(values: Column) -> Column:
-    """Running left-to-right sums of an array of doubles."""
-    init = F.array().cast("array<double>")
-    return F.aggregate(
-        values,
-        init,
-        lambda acc, x: F.array_append(acc, F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + x),
-    )

@@ -22,25 +22,7 @@ from pyspark.sql import functions as F
 
 MARK_PATTERN = r"\[[^\]]*\]"
 
-# Model-side names of the modifications the library notation knows how to spell, with the
-# bracket text of the current notation.
-CURRENT_TEXT = {
-    "Carbamidomethyl[C]": "[Carbamidomethyl (C)]",
-    "Oxidation[M]": "[Oxidation (M)]",
-    "Phospho[S]": "[Phospho (STY)]",
-    "Phospho[T]": "[Phospho (STY)]",
-    "Phospho[Y]": "[Phospho (STY)]",
-    "Acetyl[ProteinN-term]": "[Acetyl (Protein N-term)]",
-}
 
-# Digit notation: digit for each (residue, modification).
-DIGIT_CODES = {"Oxidation[M]": "1", "Phospho[S]": "2", "Phospho[T]": "3", "Phospho[Y]": "4"}
-
-SUPPORTED_MODS = tuple(CURRENT_TEXT)
-
-STANDARD_RESIDUES = "ACDEFGHIKLMNPQRSTVWY"
-
-MARK_STRUCT = "struct<site:int,residue:string,mark:string,mod:string>"
 SITE_STRUCT = "struct<site:int,mod:string>"
 
 
@@ -222,11 +204,6 @@ def spec_scan(spec: Column) -> Column:
     return F.when(F.size(parts) >= 4, F.element_at(parts, -4)).try_cast("int")
 
 
-def spec_run(spec: Column) -> Column:
-    """Run name from a spectrum name: everything before the last five dot-separated fields."""
-    return F.regexp_extract(spec, r"^(.*)\.[^.]*\.[^.]*\.[^.]*\.[^.]*\.[^.]*$", 1)
-
-
 def missed_cleavages(peptide: Column) -> Column:
     """Number of K and R, less one when the peptide ends in K or R and is longer than one."""
     kr = F.length(peptide) - F.length(F.regexp_replace(peptide, "[KR]", ""))

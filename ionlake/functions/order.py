@@ -132,14 +132,6 @@ def weighted_offsets(
     )
 
 
-def value_bucket(value: Column, lo: float, hi: float, n_buckets: int) -> Column:
-    """Equal-width, order-preserving bucket of a double between known bounds."""
-    if hi <= lo:
-        return F.lit(0)
-    scaled = F.floor((value - F.lit(lo)) / F.lit(hi - lo) * F.lit(n_buckets))
-    return F.least(F.greatest(scaled, F.lit(0)), F.lit(n_buckets - 1)).cast("long")
-
-
 def previous_row(
     df: DataFrame,
     order_col: str,

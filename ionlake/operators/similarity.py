@@ -108,24 +108,6 @@ def avg_ranks(a: Column) -> Column:
     )
 
 
-def array_pearson(x: Column, y: Column) -> Column:
-    """Population Pearson r of two equal-length arrays; NULL when either side is constant."""
-    n = F.size(x).cast("double")
-    mx = _arr_sum(x) / n
-    my = _arr_sum(y) / n
-    dx = F.transform(x, lambda v: v - mx)
-    dy = F.transform(y, lambda v: v - my)
-    sxx = _dot(dx, dx)
-    syy = _dot(dy, dy)
-    return F.when((sxx > 0) & (syy > 0), _dot(dx, dy) / F.sqrt(sxx * syy))
-
-
-def array_cosine(x: Column, y: Column) -> Column:
-    sxx = _dot(x, x)
-    syy = _dot(y, y)
-    return F.when((sxx > 0) & (syy > 0), _dot(x, y) / F.sqrt(sxx * syy))
-
-
 def _sign(c: Column) -> Column:
     return F.signum(c)
 

@@ -16,301 +16,6 @@ from pyspark.sql import functions as F
 from ionlake.functions import notation
 from ionlake.functions.order import carry_forward
 
-LINE_COLUMNS = ("file_name", "line_no", "line")
-
-
-def text_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Read text files into a line table ``(file_name, line_no, line)``.
-
-    ``line_no`` grows with the position in the file (files ordered by path). Each input split is
-    numbered in parallel and shifted by the line counts of earlier splits.
-    """
-    reader = spark.read.option("pathGlobFilter", glob) if glob else spark.read
-    raw = reader.text(path).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("file_block_start"),
-    )
-    raw = raw.withColumn("_mid", F.monotonically_increasing_id())
-    splits = raw.groupBy("file_path", "file_block_start").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
-    )
-    earlier = Window.orderBy("file_path", "file_block_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select(
-        "file_path", "file_block_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")
-    )
-    return raw.join(splits, ["file_path", "file_block_start"]).select(
-        "file_name",
-        (F.col("_off") + F.col("_mid") - F.col("_first")).cast("bigint").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
-    )
-
-
-def _trim_all(c: Column) -> Column:
-    """Strip leading and trailing white space, carriage returns included."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
-# ---------------------------------------------------------------------------------------------
-# Target accessions
-
-
-def read_targets(lines: DataFrame, header: bool = True) -> DataFrame:
-    """Distinct target accessions from a one-column line table ``(line_no, line)``.
-
-    With ``header`` the line with the lowest ``line_no`` is a header and is dropped. Lines are
-    trimmed (carriage returns included); empty lines are dropped.
-    """
-    df = lines
-    if header:
-        first = lines.agg(F.min("line_no").alias("_hdr"))
-        df = lines.join(F.broadcast(first), F.col("line_no") != F.col("_hdr"), "inner")
-    return (
-        df.select(_trim_all(F.col("line")).alias("accession"))
-        .where(F.length("accession") > 0)
-        .distinct()
-    )
-
-
-def targets_from_values(spark: SparkSession, accessions: list[str]) -> DataFrame:
-    """Targets given as a Python list (trimmed, blank values dropped, distinct)."""
-    df = spark.createDataFrame([(a,) for a in accessions], "line string")
-    return df.select(_trim_all(F.col("line")).alias("accession")).where(F.length("accession") > 0).distinct()
-
-
-# ---------------------------------------------------------------------------------------------
-# FASTA
-
-
-def read_fasta(lines: DataFrame) -> DataFrame:
-    """One row per protein ``(accession, title, sequence)`` from FASTA line tables.
-
-    A record starts at a line beginning with ``>``. The accession is the second ``|`` field of
-    the header when it has one, else its first word. Sequence lines are joined with all white
-    space removed; records without sequence are dropped; for a repeated accession the last
-    record (highest line number) wins.
-    """
-    is_header = F.col("line").startswith(">")
-    marked = lines.withColumn("_hdr", F.when(is_header, F.col("line_no")))
-    marked = carry_forward(marked, "line_no", "_hdr", "_record", partition_cols=["file_name"])
-    records = (
-        marked.where(F.col("_record").isNotNull())
-        .groupBy("file_name", "_record")
-        .agg(
-            F.max(F.when(is_header, F.col("line"))).alias("_header"),
-            F.array_sort(F.collect_list(F.when(~is_header, F.struct("line_no", "line")))).alias("_body"),
-        )
-    )
-    title = F.regexp_replace(F.substring(F.col("_header"), 2, 1 << 30), r"\s+$", "")
-    accession = F.when(
-        title.contains("|"), F.split(title, r"\|").getItem(1)
-    ).otherwise(F.regexp_extract(title, r"^\s*(\S+)", 1))
-    sequence = F.regexp_replace(F.array_join(F.transform("_body", lambda x: x["line"]), ""), r"\s", "")
-    proteins = records.select(
-        accession.alias("accession"), title.alias("title"), sequence.alias("sequence"), "_record"
-    ).where(F.length("sequence") > 0)
-    return (
-        proteins.groupBy("accession")
-        .agg(F.max_by(F.struct("title", "sequence"), F.col("_record")).alias("_p"))
-        .select("accession", "_p.title", "_p.sequence")
-    )
-
-
-# ---------------------------------------------------------------------------------------------
-# MGF blocks
-
-
-def block_lines(lines: DataFrame, begin: str = "BEGIN IONS", end: str = "END IONS") -> DataFrame:
-    """Lines strictly inside ``begin`` ... ``end`` blocks, with ``block`` = line number of the
-    block's ``begin`` line. Lines outside blocks are dropped."""
-    t = _trim_all(F.col("line"))
-    marker = F.when(t == begin, F.col("line_no")).when(t == end, -F.col("line_no") - 1)
-    # Lines without a file belong to no block; filtering them here also keeps the plans of the
-    # title and peak branches identical, so the block pass is computed once and reused.
-    lines = lines.where(F.col("file_name").isNotNull() & F.col("line").isNotNull())
-    df = carry_forward(lines.withColumn("_mark", marker), "line_no", "_mark", "_state", partition_cols=["file_name"])
-    return (
-        df.where((F.col("_state") >= 0) & (F.col("_state") != F.col("line_no")))
-        .withColumnRenamed("_state", "block")
-        .drop("_mark")
-    )
-
-
-def _block_titles(blocks: DataFrame) -> DataFrame:
-    return (
-        blocks.where(F.col("line").startswith("TITLE="))
-        .groupBy("file_name", "block")
-        .agg(F.max_by(_trim_all(F.substring("line", 7, 1 << 30)), F.col("line_no")).alias("title"))
-    )
-
-
-def _peak_rows(blocks: DataFrame) -> DataFrame:
-    fields = F.split(_trim_all(F.col("line")), r"\s+")
-    return blocks.where(F.col("line").rlike(r"^\s*[0-9]")).select(
-        "file_name",
-        "block",
-        "line_no",
-        fields.getItem(0).try_cast("double").alias("mz"),
-        fields.getItem(1).try_cast("double").alias("intensity"),
-        F.when(F.size(fields) > 2, fields.getItem(2)).alias("ion_name"),
-    )
-
-
-ION_NAME = r"^([a-z])(\d+)(?:-([^+]+))?\+(\d+)$"
-
-
-def parse_ion_name(name: Column) -> list[Column]:
-    """``y7+1`` or ``b5-NH3+1`` into type, number, charge and loss (``noloss`` when none)."""
-    loss = F.regexp_extract(name, ION_NAME, 3)
-    return [
-        F.regexp_extract(name, ION_NAME, 1).alias("FragmentType"),
-        F.regexp_extract(name, ION_NAME, 2).try_cast("int").alias("FragmentNumber"),
-        F.regexp_extract(name, ION_NAME, 4).try_cast("int").alias("FragmentCharge"),
-        F.when(loss == "", F.lit("noloss")).otherwise(loss).alias("FragmentLossType"),
-    ]
-
-
-def read_predicted_spectra(lines: DataFrame, include_mz: bool = False) -> DataFrame:
-    """One row per predicted fragment from annotated MGF line tables.
-
-    ``TITLE=peptide|modinfo|charge`` gives the precursor; ``ModifiedPeptide`` is the canonical
-    notation rebuilt from the site list. When several blocks share a title, the last block wins
-    entirely. With ``include_mz`` the fragment m/z of each peak line is kept as ``FragmentMz``.
-    """
-    blocks = block_lines(lines)
-    titles = _block_titles(blocks)
-    winners = titles.groupBy("title").agg(F.max(F.struct("block", "file_name")).alias("_w")).select(
-        "title", F.col("_w.block").alias("block"), F.col("_w.file_name").alias("file_name")
-    )
-    parts = F.split("title", r"\|")
-    peptide = parts.getItem(0)
-    modinfo = F.coalesce(parts.getItem(1), F.lit(""))
-    precursors = winners.select(
-        "file_name", "block",
-        notation.apply_sites(peptide, notation.parse_site_list(modinfo)).alias("ModifiedPeptide"),
-        peptide.alias("StrippedPeptide"),
-        modinfo.alias("modinfo"),
-        parts.getItem(2).try_cast("int").alias("PrecursorCharge"),
-    )
-    peaks = _peak_rows(blocks).join(precursors, ["file_name", "block"], "inner")
-    cols = [
-        "ModifiedPeptide", "StrippedPeptide", "modinfo", "PrecursorCharge",
-        *parse_ion_name(F.col("ion_name")),
-        F.col("intensity").alias("RelativeIntensity"),
-    ]
-    if include_mz:
-        cols.append(F.col("mz").alias("FragmentMz"))
-    out = peaks.select(*cols)
-    return out.select(
-        "ModifiedPeptide", "StrippedPeptide", "modinfo", "PrecursorCharge", "FragmentType", "FragmentNumber",
-        "FragmentCharge", "FragmentLossType", "RelativeIntensity", *(["FragmentMz"] if include_mz else []),
-    )
-
-
-def raw_name(file_name: Column) -> Column:
-    """Run name of a peak file: up to its last underscore, else up to its last dot."""
-    return F.when(
-        file_name.contains("_"), F.regexp_extract(file_name, r"^(.*)_[^_]*$", 1)
-    ).otherwise(F.regexp_extract(file_name, r"^(.*)\.[^.]*$", 1))
-
-
-def read_mgf_peaks(lines: DataFrame) -> DataFrame:
-    """Peaks of MGF line tables. The scan is the fourth ``.`` field from the end of the block
-    title. Repeated peaks stay."""
-    blocks = block_lines(lines)
-    titles = _block_titles(blocks)
-    return (
-        _peak_rows(blocks)
-        .join(titles, ["file_name", "block"], "left")
-        .select(
-            raw_name(F.col("file_name")).alias("raw_name"),
-            notation.spec_scan(F.col("title")).alias("scan"),
-            "mz",
-            "intensity",
-        )
-    )
-
-
-def read_ms2_peaks(lines: DataFrame) -> DataFrame:
-    """Peaks of MS2 text line tables: an ``S`` line (tab-separated ``S, scan, scan, m/z``) opens
-    a spectrum; lines starting with a digit are its peaks (``mz intensity``)."""
-    is_s = F.col("line").startswith("S")
-    marked = carry_forward(lines.withColumn("_s", F.when(is_s, F.col("line_no"))), "line_no", "_s", "_rec",
-                           partition_cols=["file_name"])
-    scans = marked.where(is_s).select(
-        "file_name", F.col("line_no").alias("_rec"),
-        F.split(_trim_all(F.col("line")), r"\s+").getItem(1).try_cast("int").alias("scan"),
-    )
-    fields = F.split(_trim_all(F.col("line")), r"\s+")
-    peaks = marked.where(F.col("line").rlike(r"^\s*[0-9]") & F.col("_rec").isNotNull()).select(
-        "file_name", "_rec",
-        fields.getItem(0).try_cast("double").alias("mz"),
-        fields.getItem(1).try_cast("double").alias("intensity"),
-    )
-    return peaks.join(scans, ["file_name", "_rec"], "left").select(
-        raw_name(F.col("file_name")).alias("raw_name"), "scan", "mz", "intensity"
-    )
-
-
-def read_peak_lists(lines: DataFrame) -> DataFrame:
-    """All peaks of measured peak-list line tables as ``raw_name, scan, mz, intensity``: files
-    ending in ``.ms2`` are read as MS2 text, all others as MGF."""
-    ms2 = F.lower(F.col("file_name")).endswith(".ms2")
-    return read_mgf_peaks(lines.where(~ms2)).unionByName(read_ms2_peaks(lines.where(ms2)))
-
-
-# ---------------------------------------------------------------------------------------------
-# RT tables
-
-
-def read_rt_table(df: DataFrame) -> DataFrame:
-    """RT data or predictions in digit notation ``(row_no, file_name, seq, observed, predicted)``.
-
-    For each ``(file_name, seq)`` the row with the highest ``row_no`` wins; ``ModifiedPeptide``
-    decodes the digit notation to the canonical one.
-    """
-    last = df.groupBy("file_name", "seq").agg(
-        F.max_by(F.struct("observed", "predicted"), F.col("row_no")).alias("_v")
-    )
-    return last.select(
-        "file_name",
-        "seq",
-        notation.from_digit(F.col("seq")).alias("ModifiedPeptide"),
-        F.col("_v.observed").alias("observed"),
-        F.col("_v.predicted").alias("predicted"),
-    )
-
-
-def read_rt_text(spark: SparkSession, path: str, seq_col: str = "seq", observed_col: str = "observed",
-                 predicted_col: str | None = "predicted") -> DataFrame:
-    """Read headed tab-separated RT files into the RT table layout (file order as ``row_no``)."""
-    from ionlake.sources.library import add_file_order
-
-    raw = spark.read.csv(path, sep="\t", header=True)
-    df = raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col(seq_col).alias("seq"),
-        F.col(observed_col).try_cast("double").alias("observed"),
-        (F.col(predicted_col).try_cast("double") if predicted_col else F.lit(None).cast("double")).alias("predicted"),
-    )
-    return add_file_order(df)
-
-
-# ---------------------------------------------------------------------------------------------
-# Labeled spectra
-
-ION_COLUMNS = (
-    ("b", "b", "noloss"),
-    ("b_NH3", "b", "NH3"),
-    ("b_H2O", "b", "H2O"),
-    ("b_ModLoss", "b", "ModLoss"),
-    ("y", "y", "noloss"),
-    ("y_NH3", "y", "NH3"),
-    ("y_H2O", "y", "H2O"),
-    ("y_ModLoss", "y", "ModLoss"),
-)
-
 
 def psm_charge(charge: Column, spec: Column) -> Column:
     """The charge column, or when NULL the third ``.`` field from the end of the spectrum name."""
