@@ -128,3 +128,23 @@ def test_precursor_request_file(spark, sf0001, scratch):
     back = T.read_precursor_requests(spark, out)
     assert back.exceptAll(req.select("peptide", "modification", "charge")).count() == 0
     assert back.where("modification is null").count() == 0
+
+
+def test_pf2_peaks_through_the_index(spark, scratch):
+    import struct
+
+    from ionlake.sources.binary import read_pf2_peaks
+
+    # Made-up binary peak run: three scans written out of order, indexed by offset.
+    spectra = {7: [(100.5, 2.0), (200.25, 4.5)], 3: [(150.0, 1.0)], 11: []}
+    data, index = b"", b""
+    for scan in (11, 3, 7):
+        index += struct.pack("<ii", scan, len(data))
+        peaks = spectra[scan]
+        data += struct.pack("<ii", scan, len(peaks)) + b"".join(struct.pack("<dd", m, i) for m, i in peaks)
+    with open(os.path.join(scratch, "runC_HCDFT.pf2"), "wb") as f:
+        f.write(data)
+    with open(os.path.join(scratch, "runC_HCDFT.pf2idx"), "wb") as f:
+        f.write(index)
+    got = sorted(tuple(r) for r in read_pf2_peaks(spark, scratch, partitions=3).collect())
+    assert got == [("runC", 3, 150.0, 1.0), ("runC", 7, 100.5, 2.0), ("runC", 7, 200.25, 4.5)]
