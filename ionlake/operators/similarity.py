@@ -108,40 +108,31 @@ def avg_ranks(a: Column) -> Column:
     )
 
 
-def _sign(c: Column) -> Column:
-    return F.signum(c)
-
-
 def array_kendall(x: Column, y: Column) -> Column:
     """Kendall tau-b of two equal-length arrays; NULL when either side is constant.
 
-    Concordance is summed over index pairs inside the expression, so no pair rows are
-    materialised; arrays are bounded ion grids."""
+    For each index the concordance with all later indexes is one ``zip_with`` over the array
+    tails, so no pair rows are materialised; arrays are bounded ion grids."""
     n = F.size(x)
-    idx = F.sequence(F.lit(1), n)
 
-    def row_sum(i: Column) -> Column:
-        rest = F.sequence(i + 1, n)
-        return F.aggregate(
-            F.when(i < n, rest).otherwise(F.array().cast("array<int>")),
-            F.lit(0.0),
-            lambda acc, j: acc + _sign(F.element_at(x, i) - F.element_at(x, j)) * _sign(F.element_at(y, i) - F.element_at(y, j)),
-        )
+    def tail_sum(i: Column) -> Column:
+        xi, yi = F.element_at(x, i), F.element_at(y, i)
+        signs = F.zip_with(F.slice(x, i + 1, n), F.slice(y, i + 1, n), lambda a, b: F.signum(xi - a) * F.signum(yi - b))
+        return F.aggregate(signs, F.lit(0.0), lambda acc, v: acc + v)
 
-    s = F.aggregate(idx, F.lit(0.0), lambda acc, i: acc + row_sum(i))
+    s = F.aggregate(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), F.lit(0.0),
+                    lambda acc, i: acc + F.when(i < n, tail_sum(i)).otherwise(F.lit(0.0)))
 
     def tie_pairs(a: Column) -> Column:
-        distinct = F.array_distinct(a)
         return F.aggregate(
-            distinct, F.lit(0.0),
+            F.array_distinct(a), F.lit(0.0),
             lambda acc, v: acc + (lambda t: t * (t - 1) / 2.0)(F.size(F.filter(a, lambda u: u == v)).cast("double")),
         )
 
     n0 = (n * (n - 1) / 2).cast("double")
     n1 = tie_pairs(x)
     n2 = tie_pairs(y)
-    denom = F.sqrt((n0 - n1) * (n0 - n2))
-    return F.when((n0 - n1 > 0) & (n0 - n2 > 0), s / denom)
+    return F.when((n0 - n1 > 0) & (n0 - n2 > 0), s / F.sqrt((n0 - n1) * (n0 - n2)))
 
 
 def ion_grid(length: Column, charge: Column) -> Column:

@@ -134,3 +134,43 @@ def test_dense_scores_of_identical_and_constant_spectra(spark):
     const = rows[2]
     assert const.pearson is None and const.spearman is None and const.kendall is None
     assert not math.isnan(const.cosine)
+
+
+def _brute_tau_b(x, y):
+    import itertools
+    from collections import Counter
+
+    nc = nd = 0
+    for i, j in itertools.combinations(range(len(x)), 2):
+        p = (x[i] - x[j]) * (y[i] - y[j])
+        nc += p > 0
+        nd += p < 0
+    n0 = len(x) * (len(x) - 1) / 2
+    n1 = sum(t * (t - 1) / 2 for t in Counter(x).values())
+    n2 = sum(t * (t - 1) / 2 for t in Counter(y).values())
+    if n0 - n1 <= 0 or n0 - n2 <= 0:
+        return None
+    return (nc - nd) / math.sqrt((n0 - n1) * (n0 - n2))
+
+
+def _brute_avg_ranks(x):
+    return [sum(u < v for u in x) + (sum(u == v for u in x) + 1) / 2 for v in x]
+
+
+def test_kendall_and_ranks_match_brute_force(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for k in range(30):
+        n = rng.randint(2, 40)
+        rows.append((k, [float(rng.randint(0, 4)) for _ in range(n)], [float(rng.randint(0, 3)) for _ in range(n)]))
+    df = spark.createDataFrame(rows, "k int, x array<double>, y array<double>")
+    got = {r.k: r for r in df.select("k", S.array_kendall(F.col("x"), F.col("y")).alias("t"),
+                                     S.avg_ranks(F.col("x")).alias("r")).collect()}
+    for k, x, y in rows:
+        want = _brute_tau_b(x, y)
+        assert (got[k].t is None) == (want is None)
+        if want is not None:
+            assert got[k].t == pytest.approx(want, abs=1e-12)
+        assert got[k].r == pytest.approx(_brute_avg_ranks(x))
