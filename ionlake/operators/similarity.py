@@ -87,6 +87,26 @@ def spectral_angle(pairs: DataFrame) -> DataFrame:
     )
 
 
+def shared_fragment_scores(pairs: DataFrame) -> DataFrame:
+    """Pearson r and spectral angle per precursor in one grouped pass over the pairs; each is
+    NULL where :func:`spectrum_pearson` or :func:`spectral_angle` would leave the precursor
+    out."""
+    agg = pairs.groupBy(*PRECURSOR).agg(
+        F.count(F.lit(1)).cast("int").alias("n_shared"),
+        pearson("measured", "predicted").alias("_r"),
+        ((F.min("measured") < F.max("measured")) & (F.min("predicted") < F.max("predicted"))).alias("_vary"),
+        F.sum(F.col("measured") * F.col("predicted")).alias("_mp"),
+        F.sum(F.col("measured") * F.col("measured")).alias("_mm"),
+        F.sum(F.col("predicted") * F.col("predicted")).alias("_pp"),
+    )
+    cosine = F.col("_mp") / F.sqrt(F.col("_mm") * F.col("_pp"))
+    return agg.select(
+        *PRECURSOR, "n_shared",
+        F.when((F.col("n_shared") >= 2) & F.col("_vary"), F.col("_r")).alias("pcc"),
+        F.when((F.col("_mm") > 0) & (F.col("_pp") > 0), angle_score(cosine)).alias("sa"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Dense scores over the ion grid
 
@@ -279,9 +299,11 @@ def similarity_curve(dense: DataFrame, metrics: Sequence[str] = DENSE_METRICS, s
     b = F.when(s < cut(k0), k0).when(s < cut(k0 + 1), k0 + 1).otherwise(k0 + 2)
     marked = long.select("metric", F.least(F.greatest(a, F.lit(-1)), F.lit(steps)).alias("a"),
                          F.least(F.greatest(b, F.lit(0)), F.lit(steps + 1)).alias("b"))
-    above = marked.groupBy("metric", F.col("a").alias("j")).agg(F.count(F.lit(1)).alias("na"))
-    below = marked.groupBy("metric", F.col("b").alias("j")).agg(F.count(F.lit(1)).alias("nb"))
-    totals = marked.groupBy("metric").agg(F.count(F.lit(1)).alias("n"))
+    # One pass over the scores; everything after works on at most (steps + 2)^2 rows per metric.
+    hist = marked.groupBy("metric", "a", "b").agg(F.count(F.lit(1)).alias("c"))
+    above = hist.groupBy("metric", F.col("a").alias("j")).agg(F.sum("c").alias("na"))
+    below = hist.groupBy("metric", F.col("b").alias("j")).agg(F.sum("c").alias("nb"))
+    totals = hist.groupBy("metric").agg(F.sum("c").alias("n"))
     spark = dense.sparkSession
     grid = spark.range(0, steps + 1).select(
         F.col("id").cast("int").alias("j"), F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric")

@@ -173,11 +173,7 @@ def run_build_library(spark: SparkSession, lib: DataFrame, out_path: str) -> Non
 def library_similarity_report(measured: DataFrame, predicted: DataFrame) -> DataFrame:
     """Count, median, mean and share above 0.9 of the Pearson and spectral-angle scores of the
     precursors shared by a measured library and predicted spectra."""
-    pairs = S.pair_fragments(measured, predicted)
-    pcc = S.spectrum_pearson(pairs).select(*PRECURSOR, "pcc")
-    sa = S.spectral_angle(pairs).select(*PRECURSOR, "sa")
-    scores = pcc.join(sa, list(PRECURSOR), "full")
-    return S.score_report(scores, ["pcc", "sa"])
+    return S.score_report(S.shared_fragment_scores(S.pair_fragments(measured, predicted)), ["pcc", "sa"])
 
 
 def rt_calibration_report(lib: DataFrame, predicted_rt: DataFrame, p: float = 0.95) -> DataFrame:

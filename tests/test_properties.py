@@ -105,3 +105,45 @@ def test_fragment_ladder_matches_library_annotation(spark, sf001):
     j = noloss.select(*key, "mz").join(ladder, key)
     assert j.count() > 0
     assert j.where(F.abs(F.col("mz") - F.col("FragmentMz")) > 1e-6).count() == 0
+
+
+def test_similarity_curve_matches_direct_counts(spark, sf001):
+    from ionlake.operators import similarity as S
+
+    dense = Q.dense_similarity(spark, sf001).cache()
+    curve = {(r.metric, r.j): r for r in S.similarity_curve(dense).collect()}
+    rows = dense.collect()
+    for metric in S.DENSE_METRICS:
+        scores = [r[metric] for r in rows if r[metric] is not None]
+        n = len(scores)
+        above = []
+        for j in range(201):
+            t = j / 200
+            got = curve[(metric, j)]
+            want_above = 100.0 * sum(s > t for s in scores) / n
+            want_below = 100.0 * sum(s < t for s in scores) / n
+            assert abs(got.percent_above - want_above) < 1e-9 and abs(got.percent_below - want_below) < 1e-9
+            above.append(want_above)
+        assert abs(curve[(metric, 0)].auc - sum(above) / 201 / 100) < 1e-9
+    dense.unpersist()
+
+
+def test_similarity_summary_matches_direct_statistics(spark, sf001):
+    import statistics
+
+    from ionlake.operators import similarity as S
+
+    dense = Q.dense_similarity(spark, sf001).cache()
+    summary = {(r.metric, r.length): r for r in S.similarity_summary(dense).collect()}
+    rows = dense.collect()
+    for metric in S.DENSE_METRICS:
+        for length in sorted({r.length for r in rows}) + [None]:
+            scores = [r[metric] for r in rows if r[metric] is not None and (length is None or r.length == length)]
+            got = summary[(metric, length)]
+            assert got["count"] == len(scores)
+            if scores:
+                med = statistics.median(scores)
+                assert abs(got.median - med) < 1e-9
+                assert abs(got.mad - statistics.median([abs(s - med) for s in scores])) < 1e-9
+                assert abs(got.stddev - statistics.pstdev(scores)) < 1e-9
+    dense.unpersist()
