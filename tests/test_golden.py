@@ -174,3 +174,18 @@ def test_kendall_and_ranks_match_brute_force(spark):
         if want is not None:
             assert got[k].t == pytest.approx(want, abs=1e-12)
         assert got[k].r == pytest.approx(_brute_avg_ranks(x))
+
+
+def test_report_consensus_on_small_rows(spark):
+    # Made-up search-report rows: one precursor in three runs (one NULL quantity), one low-score row.
+    rows = [("_A_.2", "r1", 0.95, 10.0), ("_A_.2", "r2", 0.99, 30.0), ("_A_.2", "r3", 0.97, None),
+            ("_B_.2", "r1", 0.50, 5.0), ("_B_.2", "r1", 0.91, None)]
+    df = spark.createDataFrame(rows, "eg_precursor_id string, r_file_name string, pg_cscore double, eg_total_quantity double")
+    med = {(r.r_file_name, r.eg_precursor_id): r.eg_total_quantity_norm for r in R.replicate_consensus(df).collect()}
+    assert med[("r3", "_A_.2")] == 20.0 and med[("r1", "_B_.2")] == 5.0
+    avg = R.replicate_consensus(df, aggregate=F.max).collect()
+    assert {r.eg_total_quantity_norm for r in avg if r.eg_precursor_id == "_A_.2"} == {30.0}
+    cons = {r.eg_precursor_id: r for r in R.consensus_quantities(df.withColumn("pg_protein_groups", F.lit("P"))
+                                                                  .withColumn("pg_qvalue", F.lit(0.0))).collect()}
+    assert (cons["_A_.2"].n_runs, cons["_A_.2"].median_quantity) == (3, 20.0)
+    assert (cons["_B_.2"].n_runs, cons["_B_.2"].median_quantity) == (1, None)
