@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ionlake.llm import mixing, sharding
+from ionlake.llm import fingerprints, host_rules, languages, mixing, pieces, sharding
 from ionlake.llm.tables import documents
 from ionlake.session import new_work_path
 
@@ -26,3 +28,48 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "mix.size", "mix.source_size", "mix.target",
         (F.col("mix.size") * F.col("mix.copies")).alias("taken"), "source",
     )
+
+
+def judge_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Judge all documents by their own measures and by the failure rates of their source."""
+    judged = host_rules.judge(documents(spark, root).select("doc_id", "text", "source"))
+    return judged.select("doc_id", "quality.*")
+
+
+def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts and digests of all documents under the 32k SentencePiece vocabulary in
+    TOKENIZER_DIR, and the digest of what the ids decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encode, decode = pieces.piece_functions(spark, model)
+    ids = documents(spark, root).select("doc_id", encode("text").alias("ids"))
+    return ids.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), pieces.ids_digest(F.col("ids")).alias("ids_sha256"),
+        F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint all documents and a copy of each whose last half comes from the next one, and
+    tell how near the copy and the next document are."""
+    edited = fingerprints.spliced(F.col("text"), F.col("next_text"))
+    rows = fingerprints.with_next_text(documents(spark, root)).select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"),
+        F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
+        fingerprints.fingerprint("text").alias("fingerprint"),
+        fingerprints.fingerprint(edited).alias("edited_fingerprint"),
+        fingerprints.fingerprint("next_text").alias("next_fingerprint"),
+    )
+    return rows.select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of all documents from filters learnt on four fifths of them."""
+    docs = documents(spark, root).select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    filters = languages.fit_filters(docs.where(~held_out))
+    found = languages.identify(docs.select("doc_id", "text", held_out.alias("held_out")), filters)
+    return found.select("doc_id", "held_out", "language.*")
