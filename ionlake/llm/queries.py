@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ionlake.llm import fingerprints, host_rules, languages, mixing, pieces, sharding
+from ionlake.llm import fingerprints, host_rules, languages, mixing, near_duplicates, pieces, sharding
 from ionlake.llm.tables import documents
 from ionlake.session import new_work_path
 
@@ -73,3 +73,8 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     filters = languages.fit_filters(docs.where(~held_out))
     found = languages.identify(docs.select("doc_id", "text", held_out.alias("held_out")), filters)
     return found.select("doc_id", "held_out", "language.*")
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents whose 5-word shingles agree by 80 percent or more."""
+    return near_duplicates.near_duplicates(documents(spark, root))
