@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ionlake.llm import fingerprints, host_rules, languages, mixing, near_duplicates, pieces, sharding
+from ionlake.llm import fingerprints, host_rules, languages, mixing, near_duplicates, pieces, repeated_passages, sharding
 from ionlake.llm.tables import documents
 from ionlake.session import new_work_path
 
@@ -78,3 +78,8 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents whose 5-word shingles agree by 80 percent or more."""
     return near_duplicates.near_duplicates(documents(spark, root))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove every 400-byte string that occurs twice from all documents, and report what is left."""
+    return repeated_passages.removal_report(documents(spark, root))
