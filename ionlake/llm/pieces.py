@@ -19,10 +19,11 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 MARK = "▁"
 #: A task's table starts anew beyond this many entries, which bounds its memory, not its results.
-TABLE_SIZE = 400_000
+TABLE_SIZE = 200_000
 
 
 class WordTable:
@@ -70,11 +71,12 @@ def word_table(model: bytes) -> WordTable:
 
 
 def piece_functions(spark: SparkSession, model_file: str):
-    """(encode, decode) for the model in a file that the Spark driver can read.
+    """(encode, decode, round_trip) for the model in a file that the Spark driver can read.
 
     encode maps a text column to an array of ids, without begin or end ids, and NULL to an empty
-    array; decode maps such an array back to text, and NULL to an empty text. The model itself
-    (well under a megabyte for common vocabularies) is sent to the executors.
+    array; decode maps such an array back to text, and NULL to an empty text. round_trip does both
+    in one pass and gives a struct of ids and decoded. The model itself (well under a megabyte for
+    common vocabularies) is sent to the executors.
     """
     with open(model_file, "rb") as f:
         model = spark.sparkContext.broadcast(f.read())
@@ -91,7 +93,14 @@ def piece_functions(spark: SparkSession, model_file: str):
         for batch in ids:
             yield pd.Series([library.decode(i.tolist()) if i is not None and len(i) else "" for i in batch], dtype=object)
 
-    return encode, decode
+    @F.pandas_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]))
+    def round_trip(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        table = word_table(model.value)
+        for batch in texts:
+            ids = [table.encode(t) for t in batch]
+            yield pd.DataFrame({"ids": ids, "decoded": [table.library.decode(i.tolist()) if len(i) else "" for i in ids]})
+
+    return encode, decode, round_trip
 
 
 def ids_digest(ids: Column) -> Column:

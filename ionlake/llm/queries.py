@@ -40,11 +40,12 @@ def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of all documents under the 32k SentencePiece vocabulary in
     TOKENIZER_DIR, and the digest of what the ids decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encode, decode = pieces.piece_functions(spark, model)
-    ids = documents(spark, root).select("doc_id", encode("text").alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), pieces.ids_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"),
+    _, _, round_trip = pieces.piece_functions(spark, model)
+    coded = documents(spark, root).select("doc_id", round_trip("text").alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        pieces.ids_digest(F.col("coded.ids")).alias("ids_sha256"),
+        F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

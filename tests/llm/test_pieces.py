@@ -34,8 +34,10 @@ def test_the_table_can_start_anew(table, monkeypatch):
 def test_columns_and_round_trip(spark, make_docs):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     texts = [None, "", " ", "x" * 50_000, "some  words\nand ▁more", "some  words\nand ▁more"]
-    encode, decode = piece_functions(spark, MODEL)
+    encode, decode, round_trip = piece_functions(spark, MODEL)
     rows = make_docs(list(enumerate(texts))).withColumn("ids", encode("text"))
+    assert rows.where(round_trip("text")["ids"] != F.col("ids")).count() == 0
+    assert rows.where(round_trip("text")["decoded"] != decode("ids")).count() == 0
     for r in rows.select("text", "ids", ids_digest(F.col("ids")).alias("d"), decode("ids").alias("back")).collect():
         ids = library.encode(r["text"] or "")
         assert r["ids"] == ids and r["back"] == library.decode(ids)
