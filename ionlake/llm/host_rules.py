@@ -79,6 +79,17 @@ def failures(m: Column) -> dict[str, Column]:
 DOCUMENT_RULES = ("too_short", "repetitive")
 
 
+def prior_strength(mean: float, spread: float, inverse: float) -> float:
+    """How many documents a beta prior is worth.
+
+    ``mean`` and ``spread`` (variance) are those of the rates of all groups, ``inverse`` is the
+    mean of one over their sizes. Groups that differ no more than chance allows share one rate.
+    """
+    noise = mean * (1 - mean)
+    between = spread - noise * inverse
+    return min(max(noise / between - 1, 1.0), 1e4) if between > 0 else 1e4
+
+
 def host_rates(failed: DataFrame, rules: list[str]) -> DataFrame:
     """Shrunken failure rates by host.
 
@@ -101,9 +112,7 @@ def host_rates(failed: DataFrame, rules: list[str]) -> DataFrame:
 
     def shrunk(rule: str) -> Column:
         mean = p[f"{rule}_mean"] or 0.0
-        noise = mean * (1 - mean)
-        between = (p[f"{rule}_var"] or 0.0) - noise * (p["inverse"] or 0.0)
-        strength = min(max(noise / between - 1, 1.0), 1e4) if between > 0 else 1e4
+        strength = prior_strength(mean, p[f"{rule}_var"] or 0.0, p["inverse"] or 0.0)
         return ((F.col(rule) + mean * strength) / (n + strength)).alias(rule)
 
     return hosts.select("host_key", "n_docs", *[shrunk(r) for r in rules])

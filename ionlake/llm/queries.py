@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ionlake.llm import fingerprints, host_rules, languages, mixing, near_duplicates, pieces, repeated_passages, sharding
+from ionlake.llm import fingerprints, host_rules, languages, main_text, mixing, near_duplicates, pieces, repeated_passages, sharding, site_quality
 from ionlake.llm.tables import documents
-from ionlake.session import new_work_path
+from ionlake.session import new_work_path, read_table
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -84,3 +84,15 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Remove every 400-byte string that occurs twice from all documents, and report what is left."""
     return repeated_passages.removal_report(documents(spark, root))
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the main text of all pages."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    found = main_text.extract(pages, main_text.fit_costs(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def score_site_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents by their form and by the record of their source and language section."""
+    return site_quality.score(documents(spark, root), read_table(spark, root, "labels"))
