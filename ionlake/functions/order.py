@@ -176,3 +176,25 @@ def magnitude_bucket(value: Column, per_doubling: int = 1024) -> Column:
         .when(value < 0, -mag)
         .when(value == 0, F.lit(0).cast("long"))
     )
+
+
+def grouped_medians(df: DataFrame, keys: Sequence[str], value_col: str, out_col: str) -> DataFrame:
+    """``keys`` and ``out_col``: the exact median of ``value_col`` per group, NULL where a group has
+    no value (NaN and NULL are left out).
+
+    Each group's distinct values are counted and ranked in range buckets, so that a group of any
+    size is spread over many tasks. NULL keys form groups as in ``groupBy``.
+    """
+    group = df.select(F.struct(*keys).alias("_gm_key"), F.col(value_col).cast("double").alias("_gm_value"))
+    counts = group.where(F.col("_gm_value").isNotNull() & ~F.isnan("_gm_value")).groupBy("_gm_key", "_gm_value").count()
+    ranked = weighted_offsets(
+        counts, magnitude_bucket(F.col("_gm_value")), ["_gm_value"], "count", "_gm_before", ["_gm_key"], "_gm_total"
+    )
+
+    def at(position: Column) -> Column:
+        inside = (F.col("_gm_before") <= position) & (position < F.col("_gm_before") + F.col("count"))
+        return F.max(F.when(inside, F.col("_gm_value")))
+
+    total = F.col("_gm_total")
+    middle = ranked.groupBy("_gm_key").agg(((at(F.floor((total - 1) / 2)) + at(F.floor(total / 2))) / 2).alias(out_col))
+    return group.select("_gm_key").distinct().join(middle, "_gm_key", "left").select("_gm_key.*", out_col)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ionlake.functions import masses as M
 from ionlake.functions import notation
+from ionlake.sources.text import identified_psms
 from ionlake.sources.library import PRECURSOR
 
 SHIFT_STRUCT = "struct<site:int,mass:double>"
@@ -220,6 +221,30 @@ def annotate_mz(lib: DataFrame) -> DataFrame:
     return out.select(*lib.columns, *extra)
 
 
+HEAVY_LABELS = {"K": 8.014199, "R": 10.008269}
+
+
+def heavy_light(lib: DataFrame, labels: dict[str, float] = HEAVY_LABELS) -> DataFrame:
+    """Each library row as channel ``light`` and, if its peptide has a labelled residue, again as
+    channel ``heavy``, with recomputed m/z values that include the labels of its residues."""
+    light = annotate_mz(lib)
+    pep, n = F.col("StrippedPeptide"), F.col("FragmentNumber")
+    part = F.when(F.col("FragmentType") == "b", F.substring(pep, F.lit(1), n)).otherwise(
+        F.substring(pep, F.greatest(F.length(pep) - n, F.lit(0)) + 1, F.length(pep))
+    )
+
+    def label_mass(seq: Column) -> Column:
+        return sum((F.lit(m) * (F.length(seq) - F.length(F.replace(seq, F.lit(r), F.lit("")))) for r, m in labels.items()), F.lit(0.0))
+
+    heavy = label_mass(pep) > 0
+    both = light.withColumn("channel", F.explode(F.when(heavy, F.array(F.lit("light"), F.lit("heavy"))).otherwise(F.array(F.lit("light")))))
+    added = (F.col("channel") == "heavy").cast("double")
+    return both.withColumns({
+        "PrecursorMz": F.col("PrecursorMz") + added * label_mass(pep) / F.col("PrecursorCharge"),
+        "FragmentMz": F.col("FragmentMz") + added * label_mass(part) / F.col("FragmentCharge"),
+    })
+
+
 # ---------------------------------------------------------------------------------------------
 # Matching theoretical ions to measured peaks
 
@@ -254,13 +279,14 @@ def catalog_shifts(psms: DataFrame, catalog: DataFrame) -> DataFrame:
 def psm_ions(psms: DataFrame, catalog: DataFrame, with_precursor: bool = True) -> DataFrame:
     """Theoretical b and y ions of each PSM (charges 1..min(2, charge)) and, with
     ``with_precursor``, the precursor ion ``M`` (number = length) at each charge 1..charge.
-    ``psms`` needs ``spec, peptide, modinfo, charge``."""
+    ``psms`` needs ``spec, peptide, modinfo, charge``; ions carry the PSM's id, ``psm``."""
+    psms = identified_psms(psms.select("spec", "peptide", "modinfo", "charge", *[c for c in psms.columns if c == "psm"]))
     shifted = with_masses(catalog_shifts(psms, catalog), F.col("peptide"), F.col("shifts"))
-    base = psms.select("spec", "peptide", "modinfo", "charge").distinct().join(shifted, ["peptide", "modinfo"], "inner")
+    base = psms.join(shifted, ["peptide", "modinfo"], "inner")
     sites = base.select("*", F.explode(cleavage_sites(F.col("_L"))).alias("site"))
     b = F.element_at("_b", F.col("site"))
     frag = sites.select(
-        "spec",
+        "psm", "spec",
         F.inline(F.array(
             F.struct(F.lit("b").alias("ion_type"), F.col("site").alias("number"), b.alias("mass")),
             F.struct(F.lit("y").alias("ion_type"), (F.col("_L") - F.col("site")).alias("number"), (F.col("_M") - b).alias("mass")),
@@ -270,12 +296,12 @@ def psm_ions(psms: DataFrame, catalog: DataFrame, with_precursor: bool = True) -
     out = frag
     if with_precursor:
         prec = base.where(F.col("charge") >= 1).select(
-            "spec", F.lit("M").alias("ion_type"), F.col("_L").alias("number"), F.col("_M").alias("mass"),
+            "psm", "spec", F.lit("M").alias("ion_type"), F.col("_L").alias("number"), F.col("_M").alias("mass"),
             F.explode(F.sequence(F.lit(1), F.col("charge"))).alias("ion_charge"),
         )
         out = frag.unionByName(prec)
     return out.select(
-        "spec", "ion_type", F.col("number").cast("int").alias("number"), F.col("ion_charge").cast("int").alias("charge"),
+        "psm", "spec", "ion_type", F.col("number").cast("int").alias("number"), F.col("ion_charge").cast("int").alias("charge"),
         M.mz(F.col("mass"), F.col("ion_charge")).alias("theoretical_mz"),
     )
 
@@ -300,11 +326,11 @@ def match_peaks(ions: DataFrame, peaks: DataFrame, ppm: float = PPM, bin_width:
     the theoretical m/z (inclusive; ties to the lower m/z). Unmatched ions get ``matched_mz``
     NULL and intensity 0; one peak may serve several ions.
 
-    ``ions``: ``spec, ion_type, number, charge, theoretical_mz``; ``peaks``: normalised
+    ``ions``: ``psm, spec, ion_type, number, charge, theoretical_mz``; ``peaks``: normalised
     ``raw_name, scan, mz, intensity``. Every m/z bin the tolerance window touches is probed.
     """
     tol = F.col("theoretical_mz") * F.lit(ppm * 1e-6)
-    key = ["spec", "ion_type", "number", "charge"]
+    key = ["psm", "spec", "ion_type", "number", "charge"]
     probes = ions.select(
         *key, "theoretical_mz",
         psm_run(F.col("spec")).alias("raw_name"),

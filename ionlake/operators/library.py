@@ -104,9 +104,10 @@ def precursor_counts(lib: DataFrame, cond: Column, name: str = "n") -> DataFrame
     return lib.groupBy(*PRECURSOR).agg(F.count_if(cond).alias(name))
 
 
-def filter_min_peaks(lib: DataFrame, n: int = 6) -> DataFrame:
-    """All rows (loss rows included) of precursors with at least ``n`` ``noloss`` rows."""
-    keep = precursor_counts(lib, F.col("FragmentLossType") == "noloss").where(F.col("n") >= n).select(*PRECURSOR)
+def filter_min_peaks(lib: DataFrame, n: int = 6, counted: DataFrame | None = None) -> DataFrame:
+    """All rows (loss rows included) of precursors with at least ``n`` ``noloss`` rows in
+    ``counted``, by default the library itself."""
+    keep = precursor_counts(lib if counted is None else counted, F.col("FragmentLossType") == "noloss").where(F.col("n") >= n).select(*PRECURSOR)
     return lib.join(keep, list(PRECURSOR), "left_semi").select(*lib.columns)
 
 

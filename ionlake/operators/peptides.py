@@ -32,6 +32,7 @@ THREE_TO_ONE = {
     "Ala": "A", "Arg": "R", "Asn": "N", "Asp": "D", "Cys": "C", "Gln": "Q", "Glu": "E", "Gly": "G",
     "His": "H", "Ile": "I", "Leu": "L", "Lys": "K", "Met": "M", "Phe": "F", "Pro": "P", "Ser": "S",
     "Thr": "T", "Trp": "W", "Tyr": "Y", "Val": "V",
+    "Xle": "L",  # leucine or isoleucine
 }
 
 
@@ -190,7 +191,7 @@ def apply_substitutions(df: DataFrame, peptide: str = "peptide", modinfo: str =
     """Rewrite peptides for residue substitutions such as ``1,Ala->Val[A];``.
 
     Each substitution replaces its residue by the one-letter code of the new amino acid and is
-    removed from the list; other entries stay in order. ``label`` joins site and bracketed
+    removed from the list; an unknown name keeps the residue. Other entries stay in order. ``label`` joins site and bracketed
     residue of every original entry (``1A6M``).
     """
     sites = notation.parse_site_list(F.col(modinfo))
@@ -203,7 +204,9 @@ def apply_substitutions(df: DataFrame, peptide: str = "peptide", modinfo: str =
     new_pep = F.aggregate(
         subs,
         F.col(peptide),
-        lambda acc, s: F.overlay(acc, F.element_at(t2o, F.regexp_extract(s["mod"], SUBSTITUTION, 2)), s["site"], F.lit(1)),
+        lambda acc, s: F.overlay(acc, F.coalesce(
+            F.try_element_at(t2o, F.regexp_extract(s["mod"], SUBSTITUTION, 2)), F.substring(acc, s["site"], F.lit(1))
+        ), s["site"], F.lit(1)),
     )
     kept = F.filter(sites, lambda s: ~is_sub(s))
     kept_text = F.array_join(

@@ -47,31 +47,35 @@ def consensus_quantities(report: DataFrame, min_cscore: float = 0.9) -> DataFram
 RESIDUE_TOKEN = r"[A-Z](?:\([^)]*\))?"
 
 
-def _tokens(c: Column) -> Column:
+def residue_tokens(c: Column) -> Column:
     """One token per residue: the letter and the parenthesised annotation that follows it."""
     return F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(RESIDUE_TOKEN), 0)
 
 
+def token_probability(token: Column) -> Column:
+    """The number in parentheses after a residue, NULL when there is none."""
+    return F.regexp_extract(token, r"\(([-+0-9.eE]+)\)$", 1).try_cast("double")
+
+
 def filter_site_localization(evidence: DataFrame, accept: float = 0.75, refute: float = 0.75,
                              seq_col: str = "modified_sequence", prob_col: str = "phospho_probabilities",
                              mark: str = "(ph)") -> DataFrame:
     """Phospho evidence whose assigned sites are confidently localised: every residue marked
     ``(ph)`` has probability above ``accept`` and every other listed residue at most
-    ``refute``. Rows without a mark or without probabilities pass.
+    ``refute``. A residue without a probability is not judged. Rows without a mark or without
+    probabilities pass.
 
     Sites are residue positions (annotations and terminal marks do not count), compared as
     parsed numbers on both strings.
     """
-    seq_tok = _tokens(F.col(seq_col))
-    prob_tok = _tokens(F.col(prob_col))
+    seq_tok = residue_tokens(F.col(seq_col))
+    prob_tok = residue_tokens(F.col(prob_col))
     assigned = F.filter(
         F.sequence(F.lit(1), F.greatest(F.size(seq_tok), F.lit(1))),
         lambda i: F.coalesce(F.try_element_at(seq_tok, i), F.lit("")).endswith(mark),
     )
-    probs = F.transform(
-        prob_tok, lambda t: F.regexp_extract(t, r"\(([-+0-9.eE]+)\)$", 1).try_cast("double")
-    )
-    assigned_ok = F.forall(assigned, lambda i: F.coalesce(F.try_element_at(probs, i) > accept, F.lit(False)))
+    probs = F.transform(prob_tok, token_probability)
+    assigned_ok = F.forall(assigned, lambda i: F.coalesce(F.try_element_at(probs, i) > accept, F.lit(True)))
     others_ok = F.forall(
         F.sequence(F.lit(1), F.greatest(F.size(probs), F.lit(1))),
         lambda i: F.array_contains(assigned, i)

@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ionlake.functions.order import magnitude_bucket, weighted_offsets
+from ionlake.functions.order import grouped_medians, magnitude_bucket, weighted_offsets
 from ionlake.operators.library import FRAGMENT_KEY, last_fragments
+from ionlake.session import saved
 from ionlake.sources.library import PRECURSOR
 
 DENSE_METRICS = ("pearson", "cosine", "spearman", "kendall", "sa")
@@ -60,11 +61,11 @@ def pair_fragments(measured: DataFrame, predicted: DataFrame) -> DataFrame:
 
 def spectrum_pearson(pairs: DataFrame) -> DataFrame:
     """Population Pearson r per precursor over its shared fragments; precursors with fewer than
-    two pairs or a constant side are left out."""
+    two pairs, a constant side or a missing measured intensity are left out."""
     agg = pairs.groupBy(*PRECURSOR).agg(
         F.count(F.lit(1)).cast("int").alias("n_shared"),
         pearson("measured", "predicted").alias("pcc"),
-        (F.min("measured") < F.max("measured")).alias("_vm"),
+        ((F.min("measured") < F.max("measured")) & (F.count("measured") == F.count(F.lit(1)))).alias("_vm"),
         (F.min("predicted") < F.max("predicted")).alias("_vp"),
     )
     return agg.where((F.col("n_shared") >= 2) & F.col("_vm") & F.col("_vp") & F.col("pcc").isNotNull()).select(
@@ -94,7 +95,10 @@ def shared_fragment_scores(pairs: DataFrame) -> DataFrame:
     agg = pairs.groupBy(*PRECURSOR).agg(
         F.count(F.lit(1)).cast("int").alias("n_shared"),
         pearson("measured", "predicted").alias("_r"),
-        ((F.min("measured") < F.max("measured")) & (F.min("predicted") < F.max("predicted"))).alias("_vary"),
+        (
+            (F.min("measured") < F.max("measured")) & (F.min("predicted") < F.max("predicted"))
+            & (F.count("measured") == F.count(F.lit(1)))
+        ).alias("_vary"),
         F.sum(F.col("measured") * F.col("predicted")).alias("_mp"),
         F.sum(F.col("measured") * F.col("measured")).alias("_mm"),
         F.sum(F.col("predicted") * F.col("predicted")).alias("_pp"),
@@ -169,9 +173,8 @@ def ion_grid(length: Column, charge: Column) -> Column:
 
 def _noloss_map(df: DataFrame, value: str, name: str) -> DataFrame:
     key = F.concat(F.col("FragmentType"), F.col("FragmentNumber").cast("string"), F.lit("+"), F.col("FragmentCharge").cast("string"))
-    return df.where(F.col("FragmentLossType") == "noloss").groupBy(*PRECURSOR).agg(
-        F.map_from_entries(F.collect_list(F.struct(key.alias("k"), F.col(value).alias("v")))).alias(name)
-    )
+    cell = F.when(F.col("FragmentLossType") == "noloss", F.struct(key.alias("k"), F.col(value).alias("v")))
+    return df.groupBy(*PRECURSOR).agg(F.map_from_entries(F.collect_list(cell)).alias(name))
 
 
 def with_dense_scores(df: DataFrame, x: Column, y: Column, keep: Sequence[str]) -> DataFrame:
@@ -202,6 +205,7 @@ def with_dense_scores(df: DataFrame, x: Column, y: Column, keep: Sequence[str])
     )
     e = d.select(
         *keep, "kendall",
+        ((F.array_min("_x") < F.array_max("_x")) & (F.array_min("_y") < F.array_max("_y"))).alias("_vary"),
         _dot(F.col("_x"), F.col("_y")).alias("_xy"), _dot(F.col("_x"), F.col("_x")).alias("_xx"),
         _dot(F.col("_y"), F.col("_y")).alias("_yy"),
         _dot(F.col("_dx"), F.col("_dy")).alias("_cxy"), _dot(F.col("_dx"), F.col("_dx")).alias("_cxx"),
@@ -212,7 +216,7 @@ def with_dense_scores(df: DataFrame, x: Column, y: Column, keep: Sequence[str])
     cos = F.when((F.col("_xx") > 0) & (F.col("_yy") > 0), F.col("_xy") / F.sqrt(F.col("_xx") * F.col("_yy")))
     return e.select(
         *keep,
-        F.when((F.col("_cxx") > 0) & (F.col("_cyy") > 0), F.col("_cxy") / F.sqrt(F.col("_cxx") * F.col("_cyy"))).alias("pearson"),
+        F.when(F.col("_vary") & (F.col("_cxx") > 0) & (F.col("_cyy") > 0), F.col("_cxy") / F.sqrt(F.col("_cxx") * F.col("_cyy"))).alias("pearson"),
         cos.alias("cosine"),
         F.when((F.col("_rxx") > 0) & (F.col("_ryy") > 0), F.col("_rxy") / F.sqrt(F.col("_rxx") * F.col("_ryy"))).alias("spearman"),
         "kendall",
@@ -255,24 +259,17 @@ def unpivot_scores(df: DataFrame, metrics: Sequence[str] = DENSE_METRICS, keep:
     )
 
 
-def _median_frame(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.median(value).alias(name))
-
-
 def similarity_summary(dense: DataFrame, metrics: Sequence[str] = DENSE_METRICS) -> DataFrame:
     """Per metric and peptide length, and per metric over all lengths (length NULL): count of
     non-NULL scores, median, mean, unscaled MAD and population standard deviation."""
-    long = unpivot_scores(dense, metrics)
-    both = long.withColumn("_g", F.col("length")).unionByName(long.withColumn("_g", F.lit(-1)))
+    long = unpivot_scores(saved(dense.select("length", *metrics), "dense-scores"), metrics)
+    both = long.select("metric", "score", F.explode(F.array("length", F.lit(-1))).alias("_g"))
     keys = ["metric", "_g"]
     stats = both.groupBy(*keys).agg(
-        F.count("score").alias("count"),
-        F.median("score").alias("median"),
-        F.avg("score").alias("mean"),
-        F.stddev_pop("score").alias("stddev"),
-    )
+        F.count("score").alias("count"), F.avg("score").alias("mean"), F.stddev_pop("score").alias("stddev")
+    ).join(grouped_medians(both, keys, "score", "median"), keys)
     dev = both.join(stats.select(*keys, "median"), keys).select(*keys, F.abs(F.col("score") - F.col("median")).alias("d"))
-    mad = _median_frame(dev, keys, "d", "mad")
+    mad = grouped_medians(dev, keys, "d", "mad")
     return stats.join(mad, keys, "left").select(
         "metric",
         F.when(F.col("_g") >= 0, F.col("_g")).cast("int").alias("length"),
@@ -425,9 +422,12 @@ def score_report(scores: DataFrame, metric_cols: Sequence[str], cut: float = 0.9
     """Per score column: count, median, mean and share strictly above ``cut``."""
     long = scores.select(F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("score"))
                                             for m in metric_cols]))).where(F.col("score").isNotNull())
-    return long.groupBy("metric").agg(
+    long = saved(long, "scores")
+    rest = long.groupBy("metric").agg(
         F.count(F.lit(1)).alias("count"),
-        F.median("score").alias("median"),
         F.avg("score").alias("mean"),
         (F.count_if(F.col("score") > cut) / F.count(F.lit(1))).alias("share_above_0_9"),
     )
+    return rest.join(grouped_medians(long, ["metric"], "score", "median"), "metric").select(
+        "metric", "count", "median", "mean", "share_above_0_9"
+    )

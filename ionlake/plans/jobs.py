@@ -1,19 +1,22 @@
 """End-to-end jobs: the workflows a library team runs, composed from the operators.
 
 Every job has a DataFrame form (returns the result, lazy) and, where the workflow produces
-files, a ``run_*`` form that writes them. Writers are idempotent: each output is written with
-Spark's commit protocol and skipped on a re-run once its ``_SUCCESS`` marker exists, so a job
-stopped half-way resumes without duplicating outputs.
+files, a ``run_*`` form that writes them. Outputs go to new folders only: a folder that holds an
+earlier result is an error, never reused and never replaced, so a file always belongs to the
+parameters of the run that wrote it. Only the request files of a whole proteome, which can take
+long, go on after a stop (see :func:`write_once`).
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ionlake.functions import notation
+from ionlake.functions.order import grouped_medians
 from ionlake.operators import features as FT
 from ionlake.operators import ions
 from ionlake.operators import library as L
@@ -21,20 +24,33 @@ from ionlake.operators import models as MD
 from ionlake.operators import peptides as P
 from ionlake.operators import similarity as S
 from ionlake.sinks import formats as K
+from ionlake.session import saved, table_state
 from ionlake.sources.library import MAIN_NAMES, PRECURSOR
+from ionlake.sources.text import identified_psms
 
 
-def output_done(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a committed Spark output (its ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def write_once(spark: SparkSession, path: str, parameters: dict, writer: Callable[[str], None]) -> bool:
+    """Run ``writer(path)`` unless an earlier run with the same parameters has finished it; True
+    when it wrote.
 
+    The parameters stand in a text file beside the output, ``<path>.parameters``. An output of other
+    parameters is an error. ``writer`` should append: what a stopped run left behind was never
+    committed, and readers do not see it.
+    """
+    jvm = spark.sparkContext._jvm
 
-def write_once(spark: SparkSession, path: str, writer: Callable[[str], None]) -> bool:
-    """Run ``writer(path)`` unless the output is already committed; True when it wrote."""
-    if output_done(spark, path):
+    def exists(name: str) -> bool:
+        p = jvm.org.apache.hadoop.fs.Path(f"{name}/_SUCCESS")
+        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    stated, record = json.dumps(parameters, sort_keys=True), f"{path}.parameters"
+    if not exists(record):
+        if exists(path):
+            raise ValueError(f"{path} holds an output of unknown parameters")
+        spark.createDataFrame([(stated,)], "value string").coalesce(1).write.mode("append").text(record)
+    elif (found := spark.read.text(record).first()[0]) != stated:
+        raise ValueError(f"{path} was written with {found}, not {stated}")
+    if exists(path):
         return False
     writer(path)
     return True
@@ -48,9 +64,7 @@ def filter_library(lib: DataFrame, min_len: int = 7, coverage: float | None = 0.
                    charges: Sequence[int] | None = (1, 2, 3, 4, 5), min_noloss: int | None = 6) -> DataFrame:
     """The quality-filtered library in one lazy plan: length cut-off (a fixed ``max_len`` or the
     least length covering ``coverage`` of the distinct peptides), charges, and precursors with
-    at least ``min_noloss`` noloss rows over the whole library. Row filters come first so the
-    per-precursor count runs on fewer rows; the count uses all rows of a precursor, which all
-    share its length and charge."""
+    at least ``min_noloss`` noloss rows over the whole library."""
     out = lib
     if coverage is not None and max_len is None:
         out = L.filter_length_coverage(out, coverage, min_len).drop("max_len")
@@ -58,7 +72,7 @@ def filter_library(lib: DataFrame, min_len: int = 7, coverage: float | None = 0.
     else:
         out = L.filter_length_charge(out, min_len, max_len, charges)
     if min_noloss is not None:
-        out = L.filter_min_peaks(out, min_noloss)
+        out = L.filter_min_peaks(out, min_noloss, counted=lib)
     return out.select(*lib.columns)
 
 
@@ -72,7 +86,7 @@ def run_filter_library(spark: SparkSession, lib: DataFrame, out_path: str, min_l
         row = L.length_cutoff(lib, coverage, min_len).first()
         cut = row["max_len"] if row else None
     kept = filter_library(lib, min_len, None if cut is not None else coverage, cut, charges, min_noloss)
-    write_once(spark, out_path, lambda p: K.write_library(kept, p))
+    K.write_library(kept, out_path)
     return cut
 
 
@@ -98,9 +112,30 @@ def run_build_training_sets(spark: SparkSession, lib: DataFrame, out_dir: str, r
     tagged = lib.join(splits, "row_no")
     for part in ("train", "test"):
         rt_part = tagged.where(F.col("rt_split") == part).select(*lib.columns)
-        write_once(spark, f"{out_dir}/rt_{part}", lambda p, d=rt_part: K.write_tsv(K.format_rt_values(K.export_rt_dataset(d)), p))
+        K.write_tsv(K.format_rt_values(K.export_rt_dataset(rt_part)), f"{out_dir}/rt_{part}")
         ion_part = tagged.where(F.col("intensity_split") == part).select(*lib.columns)
-        write_once(spark, f"{out_dir}/labeled_{part}", lambda p, d=ion_part: K.write_labeled_spectra(K.export_labeled_spectra(d), p))
+        K.write_labeled_spectra(K.export_labeled_spectra(ion_part), f"{out_dir}/labeled_{part}")
+
+
+def target_split(lib: DataFrame, targets: DataFrame) -> DataFrame:
+    """The library with a column ``split``: ``test`` for rows of a target protein, else ``train``."""
+    hits = L.target_group_hits(lib, targets).select(F.col("ProteinGroups").alias("_hit"))
+    return lib.join(hits, F.col("ProteinGroups") == F.col("_hit"), "left").select(
+        *lib.columns, F.when(F.col("_hit").isNotNull(), "test").otherwise("train").alias("split")
+    )
+
+
+def run_build_training_sets_by_target(lib: DataFrame, targets: DataFrame, out_dir: str) -> None:
+    """Write both parts of :func:`target_split`: each library, the test precursors and peptides as
+    requests for the two predictors, and the training spectra and retention times."""
+    parts = target_split(lib, targets)
+    test, train = (parts.where(F.col("split") == p).drop("split") for p in ("test", "train"))
+    K.write_library(test, f"{out_dir}/test_library")
+    K.write_precursor_requests(K.export_precursor_requests(test), f"{out_dir}/test_intensity_requests")
+    K.write_tsv(K.rt_request_rows(K.export_rt_dataset(test)), f"{out_dir}/test_rt_requests")
+    K.write_library(train, f"{out_dir}/train_library")
+    K.write_labeled_spectra(K.export_labeled_spectra(train), f"{out_dir}/train_labeled_spectra")
+    K.write_tsv(K.format_rt_values(K.export_rt_dataset(train)), f"{out_dir}/train_rt")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -127,12 +162,14 @@ def requests_from_fasta(proteins: DataFrame, missed_cleavages: Sequence[int] = (
 
 def run_requests_from_fasta(spark: SparkSession, proteins: DataFrame, out_dir: str, **kwargs) -> None:
     """Write the intensity request file (``peptide, modification, charge``) and the RT request
-    file (digit sequence with RT ``0.0000``). Outputs already committed are kept, so a re-run
-    after a stop resumes without duplicating requests."""
+    file (digit sequence with RT ``0.0000``). A file that an earlier run with the same proteins and
+    arguments has finished is kept, so a re-run after a stop duplicates no request."""
     req = requests_from_fasta(proteins, **kwargs)
+    asked = {"proteins": [int(x or 0) for x in table_state(proteins)], **kwargs}
     ion_rows = req.select(F.col("StrippedPeptide").alias("peptide"), "modification", F.col("PrecursorCharge").alias("charge"))
-    write_once(spark, f"{out_dir}/intensity_requests", lambda p: K.write_tsv(ion_rows, p))
-    write_once(spark, f"{out_dir}/rt_requests", lambda p: K.write_tsv(K.rt_request_rows(req, "rt_sequence"), p))
+    write_once(spark, f"{out_dir}/intensity_requests", asked, lambda p: K.write_tsv(ion_rows, p, mode="append"))
+    rt_rows = K.rt_request_rows(req, "rt_sequence")
+    write_once(spark, f"{out_dir}/rt_requests", asked, lambda p: K.write_tsv(rt_rows, p, mode="append"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -161,9 +198,41 @@ def build_hybrid_library(measured: DataFrame, virtual: DataFrame) -> DataFrame:
     return L.merge_hybrid_library(measured.select(*MAIN_NAMES), virtual.select(*MAIN_NAMES))
 
 
-def run_build_library(spark: SparkSession, lib: DataFrame, out_path: str) -> None:
+def run_build_library(lib: DataFrame, out_path: str) -> None:
     """Write a virtual or hybrid library as a headed TSV, fragments of a precursor together."""
-    write_once(spark, out_path, lambda p: K.write_library(lib, p))
+    K.write_library(lib, out_path)
+
+
+def predicted_virtual_library(requests: DataFrame, protein_map: DataFrame, catalog: DataFrame,
+                              intensity_model: MD.IntensityModel, rt_model: MD.AdditiveModel) -> DataFrame:
+    """Virtual library rows for prediction requests (see :func:`requests_from_fasta`), with
+    intensities and retention times from fitted models. Ions with next to no predicted intensity
+    and requests that the intensity model cannot featurise give no rows."""
+    asked = requests.select("ModifiedPeptide", F.col("StrippedPeptide").alias("peptide"), "modification", F.col("PrecursorCharge").alias("charge"))
+    spectra = MD.predict_intensities(asked, catalog, intensity_model).where("intensity > 1e-8")
+    peptides = requests.select("ModifiedPeptide", "StrippedPeptide", "rt_sequence").distinct()
+    spectra = spectra.join(peptides.drop("rt_sequence"), "ModifiedPeptide").withColumn("FragmentLossType", F.lit("noloss"))
+    rt = MD.predict_rt(peptides, [rt_model], "rt_sequence").join(peptides, F.col("seq") == F.col("rt_sequence"))
+    return build_virtual_library(spectra.withColumnRenamed("intensity", "RelativeIntensity"), rt, protein_map)
+
+
+def run_targeted_hybrid_library(lib: DataFrame, proteins: DataFrame, targets: DataFrame, catalog: DataFrame,
+                                intensity_model: MD.IntensityModel, out_dir: str) -> DataFrame:
+    """From a protein database and a target list to a hybrid library: predict the target proteins'
+    precursors that the measured library lacks, with a retention-time model fitted on that library.
+    Writes that model, the virtual and the hybrid library, and returns the hybrid rows."""
+    spark = lib.sparkSession
+    known = FT.encode_rt_sequences(K.export_rt_dataset(lib).where("RT IS NOT NULL"), "sequence", observed="RT")
+    rt_model = MD.fit_rt_model(known)
+    rt_model.save(spark, f"{out_dir}/rt_model")
+    wanted = proteins.join(targets.select("accession").distinct(), "accession", "left_semi")
+    lacking = requests_from_fasta(wanted).join(lib.select(*PRECURSOR).distinct(), list(PRECURSOR), "left_anti")
+    protein_map = P.peptide_protein_map(P.digest_proteins(proteins, (0, 1, 2), 7, 33))
+    virtual = saved(predicted_virtual_library(lacking, protein_map, catalog, intensity_model, rt_model), "virtual-library")
+    hybrid = build_hybrid_library(lib, virtual)
+    K.write_library(virtual, f"{out_dir}/virtual_library")
+    K.write_library(hybrid, f"{out_dir}/hybrid_library")
+    return hybrid
 
 
 # ---------------------------------------------------------------------------------------------
@@ -218,23 +287,21 @@ def evaluate_intensity_model(psms: DataFrame, catalog: DataFrame, acquisitions:
                              model: MD.IntensityModel) -> DataFrame:
     """Per labeled-spectrum file and modification class (plus 'all'): PSM count and the medians
     of the dense scores between targets and clipped predictions over each PSM's grid."""
-    eligible = FT.filter_model_eligible(psms)
-    targets = FT.intensity_targets(eligible)
-    sites = MD.site_vectors(FT.featurize_sites(eligible, catalog, acquisitions)).join(targets, ["spec", "site"], "inner")
+    eligible = identified_psms(FT.filter_model_eligible(psms))
+    targets = FT.intensity_targets(eligible).drop("spec")
+    sites = MD.site_vectors(FT.featurize_sites(eligible, catalog, acquisitions)).join(targets, ["psm", "site"], "inner")
     scores = MD.psm_grid_scores(model.predict(sites))
-    info = FT.distinct_psms(eligible.select("spec", "file_name", "modinfo")).select(
-        "spec", "file_name", FT.mod_class(F.col("modinfo")).alias("mod_class")
-    )
-    tagged = scores.join(info, "spec")
-    both = tagged.unionByName(tagged.withColumn("mod_class", F.lit("all")))
-    return both.groupBy("file_name", "mod_class").agg(
-        F.count(F.lit(1)).alias("psm_count"),
-        F.median("pearson").alias("median_pearson"),
-        F.median("cosine").alias("median_cosine"),
-        F.median("spearman").alias("median_spearman"),
-        F.median("kendall").alias("median_kendall"),
-        F.median("sa").alias("median_angle"),
+    classes = F.array(FT.mod_class(F.col("modinfo")), F.lit("all"))
+    info = eligible.select("psm", "file_name", F.explode(classes).alias("mod_class"))
+    tagged = saved(scores.join(info, "psm"), "intensity-scores")
+    keys = ["file_name", "mod_class"]
+    names = {"pearson": "pearson", "cosine": "cosine", "spearman": "spearman", "kendall": "kendall", "sa": "angle"}
+    score = F.inline(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(c).alias("score")) for c, n in names.items()]))
+    medians = grouped_medians(tagged.select(*keys, score), [*keys, "metric"], "score", "median")
+    wide = medians.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("metric") == n, F.col("median"))).alias(f"median_{n}") for n in names.values()]
     )
+    return tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("psm_count")).join(wide, keys)
 
 
 def score_psms(psms: DataFrame, peaks: DataFrame, catalog: DataFrame, acquisitions: DataFrame | None,
@@ -242,11 +309,9 @@ def score_psms(psms: DataFrame, peaks: DataFrame, catalog: DataFrame, acquisitio
     """Per measured PSM with a spectrum: matched ion count and the Pearson r between matched
     peak intensities and predictions (scaled by the highest matched intensity; predictions
     below 1e-4 or of ions outside ``min_mz``..``max_mz`` count as 0)."""
-    base = FT.distinct_psms(
-        psms.select("spec", "peptide", "modinfo", F.coalesce(F.col("charge"), notation.spec_charge(F.col("spec"))).alias("charge"))
-    )
+    base = identified_psms(psms.select("spec", "peptide", "modinfo", "charge"))
     normalized = ions.normalized_peaks(peaks)
-    spectra = normalized.select("raw_name", "scan").distinct()
+    spectra = peaks.select("raw_name", "scan").distinct()
     with_spec = base.join(
         spectra, (ions.psm_run(F.col("spec")) == F.col("raw_name")) & (notation.spec_scan(F.col("spec")) == F.col("scan")), "left_semi"
     )
@@ -254,21 +319,20 @@ def score_psms(psms: DataFrame, peaks: DataFrame, catalog: DataFrame, acquisitio
     matched = ions.match_peaks(theo, normalized)
     # Only PSMs the model can featurise get predictions; the others score NULL.
     eligible = FT.filter_model_eligible(with_spec)
-    feats = MD.site_vectors(FT.featurize_sites(eligible, catalog, acquisitions))
+    feats = MD.site_vectors(FT.featurize_sites(eligible, catalog, acquisitions, keep=("psm", "peptide")))
     pred = model.predict(feats, slots=[k for k, _, _ in MD.BY_SLOTS])
-    lens = eligible.select("spec", F.length("peptide").alias("_len"), F.col("charge").alias("_charge"))
-    pred = MD.by_ion_rows(pred.join(lens, "spec"), ["spec"], F.col("_len"), F.col("_charge")).select(
-        "spec", F.col("FragmentType").alias("ion_type"), F.col("FragmentNumber").alias("number"),
+    pred = MD.by_ion_rows(pred, ["psm"], F.length("peptide"), F.col("charge")).select(
+        "psm", F.col("FragmentType").alias("ion_type"), F.col("FragmentNumber").alias("number"),
         F.col("FragmentCharge").alias("charge"), F.col("intensity").alias("pred"),
     )
-    joined = matched.join(pred, ["spec", "ion_type", "number", "charge"], "left")
-    top = joined.groupBy("spec").agg(F.max(F.when(F.col("matched_mz").isNotNull(), F.col("intensity"))).alias("_top"))
-    scaled = joined.join(top, "spec").withColumn("_p", F.coalesce(F.col("pred") * F.col("_top"), F.lit(0.0)))
+    joined = matched.join(pred, ["psm", "ion_type", "number", "charge"], "left")
+    top = joined.groupBy("psm").agg(F.max(F.when(F.col("matched_mz").isNotNull(), F.col("intensity"))).alias("_top"))
+    scaled = joined.join(top, "psm").withColumn("_p", F.coalesce(F.col("pred") * F.col("_top"), F.lit(0.0)))
     scaled = scaled.withColumn(
         "_p",
         F.when((F.col("_p") < 1e-4) | (F.col("theoretical_mz") < min_mz) | (F.col("theoretical_mz") > max_mz), F.lit(0.0)).otherwise(F.col("_p")),
     )
-    agg = scaled.groupBy("spec").agg(
+    agg = scaled.groupBy("psm", "spec").agg(
         F.count_if(F.col("matched_mz").isNotNull()).cast("int").alias("matched_ions"),
         S.pearson("intensity", "_p").alias("_r"),
         (F.min("intensity") < F.max("intensity")).alias("_vm"),
@@ -312,8 +376,9 @@ def run_summary(lib: DataFrame) -> DataFrame:
     per_run = prec.groupBy("ReferenceRun").agg(
         F.sum("_rows").alias("rows"),
         F.count(F.lit(1)).alias("precursors"),
-        F.median("_ms1").alias("median_ms1_response"),
     )
+    medians = grouped_medians(prec, ["ReferenceRun"], "_ms1", "median_ms1_response").withColumnRenamed("ReferenceRun", "_med_run")
+    per_run = per_run.join(medians, F.col("ReferenceRun").eqNullSafe(F.col("_med_run")), "left")
     return per_run.join(peps, F.col("ReferenceRun").eqNullSafe(F.col("_run")), "left").select(
         "ReferenceRun", "rows", "precursors", "stripped_peptides", "median_ms1_response"
     )

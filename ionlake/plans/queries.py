@@ -2,15 +2,18 @@
 holds one Parquet table per input (``spectral_library``, ``fasta_lines``, ``target_lines``,
 ``labeled_spectra``, ``peak_lines``, ``prediction_lines``, ``rt_predictions``,
 ``search_report``, ``phospho_sites``, ``acquisitions``, ``mod_catalog_lines``) and returns a
-lazy DataFrame. They fix the parameters of the standard workflow; the operators and jobs take
+DataFrame. They fix the parameters of the standard workflow; the operators and jobs take
 every parameter as an argument.
 
-Queries that train a model save it under the session's work folder; later queries of the same
-session and folder load the saved model instead of fitting it again.
+Queries whose job makes files write them to a new folder under the session's work folder, in
+``out/<name>``. Queries that train a model save it there too; later queries of the same session load
+it instead of fitting it again, as long as the tables it was fitted on have not changed.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +22,19 @@ from ionlake.operators import ions
 from ionlake.operators import library as L
 from ionlake.operators import models as MD
 from ionlake.operators import peptides as P
+from ionlake.operators import proteins as PR
 from ionlake.operators import reports as R
 from ionlake.operators import similarity as S
 from ionlake.plans import jobs as J
-from ionlake.session import new_work_path, read_table, table_path
+from ionlake.session import new_work_path, read_table, saved, table_path, table_state
 from ionlake.sinks import formats as K
+from ionlake.sources import binary as B
 from ionlake.sources import text as T
 from ionlake.sources.library import LIBRARY_COLUMNS, MAIN_NAMES, normalize_library
 from ionlake.streaming import ingest as ING
 
+logger = logging.getLogger(__name__)
+
 TEST_RT_FILE = "test_pred.txt"
 VIRTUAL_RT_FILE = "virtual_pred.txt"
 SEED = 0
@@ -81,14 +88,26 @@ def _report(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "search_report")
 
 
+def _out(spark: SparkSession, name: str) -> str:
+    """A new folder for the files of one run of a query."""
+    return new_work_path(spark, f"out/{name}")
+
+
 # ---------------------------------------------------------------------------------------------
-# Fitted models, saved once per session and folder
+# Fitted models, saved once per session and state of their input tables
+
+_saved_models: dict[tuple, str] = {}
+
 
-_saved_models: dict[tuple[str, str, str], str] = {}
+def _model_key(spark: SparkSession, root: str, kind: str) -> tuple:
+    """Changes with the rows that a model of this kind learns from."""
+    tables = ["rt_predictions"] if kind.startswith("rt") else ["labeled_spectra", "acquisitions", "mod_catalog_lines"]
+    state = [x for name in tables for x in table_state(read_table(spark, root, name))]
+    return (spark.sparkContext.applicationId, kind, *state)
 
 
 def _model(spark: SparkSession, root: str, kind: str, fit, loader=MD.AdditiveModel.load):
-    key = (spark.sparkContext.applicationId, root, kind)
+    key = _model_key(spark, root, kind)
     path = _saved_models.get(key)
     if path is not None:
         return loader(spark, path)
@@ -215,8 +234,11 @@ def filter_min_peaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_library(spark: SparkSession, root: str) -> DataFrame:
-    """The quality-filtered library: length cut-off at 95% coverage, charges 1-5, at least six noloss fragments."""
-    return J.filter_library(_library(spark, root), 7, 0.95, None, (1, 2, 3, 4, 5), 6)
+    """The quality-filtered library: length cut-off at 95% coverage, charges 1-5, at least six noloss fragments. Writes it and logs the cut-off."""
+    lib = _library(spark, root)
+    cut = J.run_filter_library(spark, lib, _out(spark, "filter_library"), 7, 0.95, None, (1, 2, 3, 4, 5), 6)
+    logger.info("length cut-off: %s", cut)
+    return J.filter_library(lib, 7, None, cut, (1, 2, 3, 4, 5), 6)
 
 
 def select_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -245,8 +267,18 @@ def split_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_training_sets_by_ratio(spark: SparkSession, root: str) -> DataFrame:
-    """Per row, the seeded 9:1 split of its precursor (intensity training) and of its modified peptide (RT training)."""
-    return J.training_splits(_library(spark, root), (9, 1), SEED)
+    """Per row, the seeded 9:1 split of its precursor (intensity training) and of its modified peptide (RT training). Writes the files of both parts."""
+    lib = _library(spark, root)
+    J.run_build_training_sets(spark, lib, _out(spark, "training_sets"), (9, 1), SEED)
+    return J.training_splits(lib, (9, 1), SEED)
+
+
+def build_training_sets_by_target(spark: SparkSession, root: str) -> DataFrame:
+    """Per row, whether it belongs to a target protein (test) or not (train). Writes the files that
+    both predictors need."""
+    lib, targets = _library(spark, root), _targets(spark, root)
+    J.run_build_training_sets_by_target(lib, targets, _out(spark, "target_sets"))
+    return J.target_split(lib, targets).select("row_no", "split")
 
 
 def filter_site_localization(spark: SparkSession, root: str) -> DataFrame:
@@ -313,6 +345,11 @@ def read_peak_lists(spark: SparkSession, root: str) -> DataFrame:
     return _peaks(spark, root)
 
 
+def read_peak_lists_pf2(spark: SparkSession, root: str) -> DataFrame:
+    """Every peak of the binary PF2 runs and of the MS2 text runs, like read_peak_lists."""
+    return B.read_pf2_table(read_table(spark, root, "pf2_files")).unionByName(T.read_ms2_peaks(read_table(spark, root, "ms2_lines")))
+
+
 def read_mod_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The modification catalog: mass, first neutral loss and element composition per modification."""
     return _catalog(spark, root)
@@ -364,7 +401,13 @@ def apply_substitutions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def requests_from_fasta(spark: SparkSession, root: str) -> DataFrame:
-    """Prediction requests for the proteome: fixed carbamidomethyl C, at most one oxidised M, charges 2 and 3."""
+    """Prediction requests for the proteome: fixed carbamidomethyl C, at most one oxidised M, charges 2 and 3.
+    Writes the request files of both predictors."""
+    J.run_requests_from_fasta(spark, _proteins(spark, root), _out(spark, "requests"))
+    return _requests(spark, root)
+
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
     return J.requests_from_fasta(_proteins(spark, root), (0, 1, 2), 7, 33, (2, 3), 1)
 
 
@@ -380,6 +423,18 @@ def target_coverage(spark: SparkSession, root: str) -> DataFrame:
     return J.target_coverage(_targets(spark, root), _library(spark, root), _predicted(spark, root), _protein_map(spark, root))
 
 
+def phosphosite_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every confidently localised phosphosite with its place in each protein and its evidence."""
+    digest = P.digest_proteins(_proteins(spark, root), (0, 1, 2), 7, 33)
+    return PR.phosphosites(filter_site_localization(spark, root), digest)
+
+
+def protein_sequence_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """For every protein, the share of its sequence that peptides of the measured library cover."""
+    proteins = _proteins(spark, root)
+    return PR.sequence_coverage(proteins, P.digest_proteins(proteins, (0, 1, 2), 7, 33), _library(spark, root))
+
+
 # ---------------------------------------------------------------------------------------------
 # Ions
 
@@ -400,16 +455,13 @@ def annotate_mz(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _psm_keys(spark: SparkSession, root: str) -> DataFrame:
-    psms = _psms(spark, root)
-    return FT.distinct_psms(
-        psms.select("spec", "peptide", "modinfo", T.psm_charge(F.col("charge"), F.col("spec")).alias("charge"))
-    )
+    return T.identified_psms(_psms(spark, root).select("spec", "peptide", "modinfo", "charge"))
 
 
 def match_peaks(spark: SparkSession, root: str) -> DataFrame:
     """Each theoretical ion of each PSM matched to the nearest measured peak within 20 ppm (0 when none)."""
     theo = ions.psm_ions(_psm_keys(spark, root), _catalog(spark, root), with_precursor=True)
-    return ions.match_peaks(theo, ions.normalized_peaks(_peaks(spark, root)))
+    return ions.match_peaks(theo, ions.normalized_peaks(_peaks(spark, root))).drop("psm")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -422,8 +474,10 @@ def assemble_virtual_library(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_virtual_library(spark: SparkSession, root: str) -> DataFrame:
-    """The virtual library of the predictions (same rows as assemble_virtual_library); the job form writes it."""
-    return assemble_virtual_library(spark, root)
+    """The virtual library of the predictions, written as a tab-separated table."""
+    lib = saved(assemble_virtual_library(spark, root), "virtual-library")
+    J.run_build_library(lib, _out(spark, "virtual_library"))
+    return lib
 
 
 def merge_hybrid_library(spark: SparkSession, root: str) -> DataFrame:
@@ -432,8 +486,29 @@ def merge_hybrid_library(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_hybrid_library(spark: SparkSession, root: str) -> DataFrame:
-    """The hybrid library of measured and virtual precursors; the job form writes it."""
-    return J.build_hybrid_library(_library(spark, root), build_virtual_library(spark, root))
+    """The hybrid library of measured and virtual precursors, written as a tab-separated table."""
+    virtual = saved(assemble_virtual_library(spark, root), "virtual-library")
+    lib = J.build_hybrid_library(_library(spark, root), virtual)
+    J.run_build_library(lib, _out(spark, "hybrid_library"))
+    return lib
+
+
+def build_targeted_hybrid_library(spark: SparkSession, root: str) -> DataFrame:
+    """The measured library plus the target proteins' precursors it lacks, predicted by models
+    fitted on the measured spectra and retention times. Writes models and libraries."""
+    return J.run_targeted_hybrid_library(
+        _library(spark, root), _proteins(spark, root), _targets(spark, root), _catalog(spark, root),
+        _intensity_model(spark, root), _out(spark, "targeted_hybrid"),
+    )
+
+
+def build_heavy_light_library(spark: SparkSession, root: str) -> DataFrame:
+    """Each library row and its counterpart with heavy lysine and arginine, written as a
+    tab-separated table."""
+    columns = ["row_no", "channel", *[c for c in MAIN_NAMES if c != "LabeledPeptide"]]
+    lib = ions.heavy_light(_library(spark, root)).select(*columns)
+    J.run_build_library(lib, _out(spark, "heavy_light_library"))
+    return lib
 
 
 # ---------------------------------------------------------------------------------------------
@@ -505,39 +580,55 @@ def rt_calibration_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_library(spark: SparkSession, root: str) -> DataFrame:
-    """The library as written: every row without the helper row number (the job form writes TSV)."""
-    return K.format_library(_library(spark, root))
+    """Write the library as a tab-separated table; returns its rows without the helper row number."""
+    lib = _library(spark, root)
+    K.write_library(lib, _out(spark, "library"))
+    return K.format_library(lib)
 
 
 def export_rt_dataset(spark: SparkSession, root: str) -> DataFrame:
     """RT training rows: digit-notation sequence and the first iRT of its modified peptides."""
-    return K.export_rt_dataset(_library(spark, root))
+    rt = K.export_rt_dataset(_library(spark, root))
+    K.write_tsv(K.format_rt_values(rt), _out(spark, "rt_dataset"))
+    return rt
 
 
 def export_precursor_requests(spark: SparkSession, root: str) -> DataFrame:
     """One intensity-prediction request per library precursor with its model-side site list."""
-    return K.export_precursor_requests(_library(spark, root))
+    requests = K.export_precursor_requests(_library(spark, root))
+    K.write_precursor_requests(requests, _out(spark, "precursor_requests"))
+    return requests
 
 
 def export_labeled_spectra(spark: SparkSession, root: str) -> DataFrame:
     """One labeled-spectrum row per library precursor with the eight packed ion columns."""
-    return K.export_labeled_spectra(_library(spark, root))
+    spectra = K.export_labeled_spectra(_library(spark, root))
+    K.write_labeled_spectra(spectra, _out(spark, "labeled_spectra"))
+    return spectra
 
 
 def export_predicted_spectra(spark: SparkSession, root: str) -> DataFrame:
     """One annotated MGF block per predicted precursor."""
-    return K.export_predicted_spectra(_predicted(spark, root, include_mz=True))
+    blocks = K.export_predicted_spectra(_predicted(spark, root, include_mz=True))
+    K.write_text_blocks(blocks, _out(spark, "predicted_spectra"))
+    return blocks
 
 
 def export_rt_interchange(spark: SparkSession, root: str) -> DataFrame:
     """Test RT data spelled for two other RT predictors (mass-shift notation)."""
-    return K.export_rt_interchange(_rt(spark, root, TEST_RT_FILE))
+    rows = K.export_rt_interchange(_rt(spark, root, TEST_RT_FILE))
+    K.write_rt_interchange(rows, _out(spark, "rt_interchange"))
+    return rows
 
 
 def export_results(spark: SparkSession, root: str) -> DataFrame:
     """Pearson and angle scores per precursor and observed/predicted RT rows, ready for writing."""
-    pairs = pair_fragments(spark, root)
-    return K.export_results(S.spectrum_pearson(pairs), S.spectral_angle(pairs), _rt(spark, root, TEST_RT_FILE))
+    scores = saved(S.shared_fragment_scores(pair_fragments(spark, root)), "scores")
+    results = K.export_results(
+        scores.where("pcc IS NOT NULL"), scores.where("sa IS NOT NULL"), _rt(spark, root, TEST_RT_FILE)
+    )
+    K.write_results(results, _out(spark, "results"))
+    return results
 
 
 # ---------------------------------------------------------------------------------------------
@@ -551,12 +642,12 @@ def encode_rt_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def featurize_sites(spark: SparkSession, root: str) -> DataFrame:
     """Per cleavage site of each eligible PSM: sequence and modification features, charge, NCE and instrument."""
-    return _intensity_inputs(spark, root)[0]
+    return _intensity_inputs(spark, root)[0].drop("psm")
 
 
 def intensity_targets(spark: SparkSession, root: str) -> DataFrame:
     """Dense, max-scaled intensity targets per cleavage site of each eligible PSM."""
-    return _intensity_inputs(spark, root)[1]
+    return _intensity_inputs(spark, root)[1].drop("psm")
 
 
 def train_rt_model(spark: SparkSession, root: str) -> DataFrame:
@@ -564,7 +655,7 @@ def train_rt_model(spark: SparkSession, root: str) -> DataFrame:
     model, metrics = MD.train_rt_model(_encoded_rt(spark, root), SEED)
     path = new_work_path(spark, "models/rt")
     model.save(spark, path)
-    _saved_models[(spark.sparkContext.applicationId, root, f"rt-{SEED}")] = path
+    _saved_models[_model_key(spark, root, f"rt-{SEED}")] = path
     return metrics
 
 
@@ -580,13 +671,13 @@ def train_intensity_model(spark: SparkSession, root: str) -> DataFrame:
     model, report = MD.train_intensity_model(feats, targets, SEED)
     path = new_work_path(spark, "models/intensity")
     model.save(spark, path)
-    _saved_models[(spark.sparkContext.applicationId, root, "intensity")] = path
+    _saved_models[_model_key(spark, root, "intensity")] = path
     return report
 
 
 def predict_intensities(spark: SparkSession, root: str) -> DataFrame:
     """Predicted b and y intensities in [0, 1] for every proteome request the model can featurise."""
-    req = requests_from_fasta(spark, root).select(
+    req = _requests(spark, root).select(
         "ModifiedPeptide", F.col("StrippedPeptide").alias("peptide"), "modification", F.col("PrecursorCharge").alias("charge")
     )
     return MD.predict_intensities(req, _catalog(spark, root), _intensity_model(spark, root), 0.30, "QE")

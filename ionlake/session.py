@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -64,6 +65,19 @@ def new_work_path(spark: SparkSession, kind: str) -> str:
     return os.path.join(work_dir(spark), kind, uuid.uuid4().hex)
 
 
+def table_state(df: DataFrame) -> list[int]:
+    """Row count and a sum of row hashes: two numbers that change with the rows of a table."""
+    return list(df.agg(F.count("*"), F.sum(F.pmod(F.xxhash64(*df.columns), F.lit(1 << 40)))).first())
+
+
+def saved(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the work folder and read it back, so that later steps
+    share one copy that every executor can reach."""
+    path = new_work_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return os.path.join(root, f"{name}.parquet")

@@ -21,9 +21,10 @@ from ionlake.sources.library import PRECURSOR
 from ionlake.sources.text import ION_COLUMNS
 
 
-def write_tsv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
-              partition_by: Sequence[str] | None = None) -> None:
-    """Tab-separated text with NULL and empty values written as empty fields."""
+def write_tsv(df: DataFrame, path: str, header: bool = True, partition_by: Sequence[str] | None = None,
+              mode: str = "errorifexists") -> None:
+    """Tab-separated text with NULL and empty values written as empty fields, by default to a new
+    folder only."""
     w = (
         df.write.mode(mode).option("sep", "\t").option("header", header)
         .option("nullValue", "").option("emptyValue", "").option("quote", "\u0000")
@@ -114,9 +115,10 @@ def export_labeled_spectra(lib: DataFrame) -> DataFrame:
 
     The last row of each fragment wins. An entry is ``b5+1,12.5;`` or ``b5-NH3+1,12.5;``
     (losses other than NH3 and H2O are ModLoss), ordered by number then charge; intensities are
-    printed in Java's shortest round-trip form.
+    printed in Java's shortest round-trip form. A fragment whose last intensity is NULL has no
+    entry; a precursor without entries keeps its row.
     """
-    frags = last_fragments(lib).where(F.col("FragmentType").isin("b", "y"))
+    frags = last_fragments(lib)
     marks = notation.marks(F.col("ModifiedPeptide"))
     col = _cell_column(F.col("FragmentType"), F.col("FragmentLossType"))
     loss_tag = F.when(F.col("FragmentLossType") == "noloss", F.lit("")).when(
@@ -124,10 +126,10 @@ def export_labeled_spectra(lib: DataFrame) -> DataFrame:
     ).otherwise(F.lit("-ModLoss"))
     entry = F.concat(
         F.col("FragmentType"), F.col("FragmentNumber").cast("string"), loss_tag, F.lit("+"),
-        F.col("FragmentCharge").cast("string"), F.lit(","), F.coalesce(F.col("RelativeIntensity").cast("string"), F.lit("")),
-        F.lit(";"),
+        F.col("FragmentCharge").cast("string"), F.lit(","), F.col("RelativeIntensity").cast("string"), F.lit(";"),
     )
-    staged = frags.select(*PRECURSOR, col.alias("_col"), F.struct("FragmentNumber", "FragmentCharge", entry.alias("e")).alias("_s"))
+    column = F.when(entry.isNotNull(), col)
+    staged = frags.select(*PRECURSOR, column.alias("_col"), F.struct("FragmentNumber", "FragmentCharge", entry.alias("e")).alias("_s"))
     names = [c for c, _, _ in ION_COLUMNS]
     grouped = staged.groupBy(*PRECURSOR).agg(
         *[
@@ -168,7 +170,7 @@ def export_predicted_spectra(predicted: DataFrame, min_intensity: float = 1e-8)
     """One annotated MGF block per precursor from predicted fragments (with ``FragmentMz``):
     title, precursor mass, count of peaks above ``min_intensity`` and the block text with one
     vector line per ion series (a value per cleavage site, 0 where absent) and the peaks
-    sorted by m/z."""
+    sorted by m/z. An ion listed more than once counts with its highest intensity."""
     title = F.concat_ws("|", "StrippedPeptide", "modinfo", F.col("PrecursorCharge").cast("string"))
     series = F.concat(
         F.col("FragmentType"),
@@ -182,7 +184,9 @@ def export_predicted_spectra(predicted: DataFrame, min_intensity: float = 1e-8)
     )
     L = F.length("StrippedPeptide")
     site = F.when(F.col("FragmentType").isin("b", "c"), F.col("FragmentNumber")).otherwise(L - F.col("FragmentNumber"))
-    staged = predicted.select(
+    ion = ["StrippedPeptide", "modinfo", "PrecursorCharge", "FragmentType", "FragmentNumber", "FragmentCharge", "FragmentLossType"]
+    once = predicted.groupBy(*ion).agg(F.max(F.struct("RelativeIntensity", "FragmentMz")).alias("_top")).select(*ion, "_top.*")
+    staged = once.select(
         title.alias("title"), "StrippedPeptide", "modinfo", "PrecursorCharge",
         series.alias("_series"), site.alias("_site"), "RelativeIntensity", "FragmentMz", name.alias("_name"),
     )
@@ -230,7 +234,7 @@ def export_predicted_spectra(predicted: DataFrame, min_intensity: float = 1e-8)
 
 def write_text_blocks(blocks: DataFrame, path: str, col: str = "block") -> None:
     """Write one text block per row (blocks separated by a newline)."""
-    blocks.select(col).write.mode("overwrite").text(path)
+    blocks.select(col).write.text(path)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -261,7 +265,8 @@ def export_rt_interchange(rt: DataFrame) -> DataFrame:
 
 def write_rt_interchange(rows: DataFrame, path: str) -> None:
     """One headerless file set per target (``target=<name>`` folders)."""
-    write_tsv(rows.select("target", "text", "rt"), path, header=False, partition_by=["target"])
+    timed = F.concat_ws("\t", "text", F.col("rt").cast("string"))  # only the text where there is no RT
+    rows.select("target", timed.alias("line")).write.partitionBy("target").text(path)
 
 
 def export_results(pcc: DataFrame, sa: DataFrame, rt: DataFrame) -> DataFrame:

@@ -81,3 +81,37 @@ def read_pf2_peaks(spark: SparkSession, path: str, partitions: int | None = None
     peaks = scans.repartition(n, "data_path", "scan").mapInPandas(_read_records, PEAK_SCHEMA)
     file_name = F.regexp_extract("data_path", r"([^/]*)$", 1)
     return peaks.select(raw_name(file_name).alias("raw_name"), "scan", "mz", "intensity")
+
+
+def decode_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Peaks of (raw_name, data, index) rows, a few scans at a time."""
+    for pdf in batches:
+        for run, data, index in zip(pdf["raw_name"], pdf["data"], pdf["index"]):
+            data, pairs = bytes(data), np.frombuffer(bytes(index)[: len(index) // 8 * 8], "<i4").reshape(-1, 2)
+            frames, rows = [], 0
+            for scan, offset in dict(pairs.tolist()).items():  # the last entry of a scan counts
+                if not 0 <= offset <= len(data) - 8:
+                    continue
+                n = int.from_bytes(data[offset + 4 : offset + 8], "little", signed=True)
+                if n <= 0 or offset + 8 + 16 * n > len(data):
+                    continue
+                peaks = np.frombuffer(data, "<f8", 2 * n, offset + 8).reshape(-1, 2)
+                frames.append(pd.DataFrame({"raw_name": run, "scan": np.int32(scan), "mz": peaks[:, 0], "intensity": peaks[:, 1]}))
+                rows += n
+                if rows > 50_000:
+                    yield pd.concat(frames)
+                    frames, rows = [], 0
+            if frames:
+                yield pd.concat(frames)
+
+
+def read_pf2_table(files: DataFrame) -> DataFrame:
+    """All indexed peaks of PF2 runs held in a table of ``file_name, content``, as ``raw_name, scan,
+    mz, intensity``. A file without its partner and an entry without a whole record give no rows."""
+    def part(suffix: str, name: str) -> DataFrame:
+        run = F.regexp_extract("file_name", f"^(.*)\\{suffix}$", 1)
+        return files.where(F.col("file_name").endswith(suffix)).select(run.alias("run"), F.col("content").alias(name))
+
+    runs = part(DATA_SUFFIX, "data").join(part(INDEX_SUFFIX, "index"), "run")
+    named = runs.select(raw_name(F.concat("run", F.lit(DATA_SUFFIX))).alias("raw_name"), "data", "index")
+    return named.mapInPandas(decode_runs, "raw_name string, scan int, mz double, intensity double")

@@ -231,21 +231,22 @@ def read_mgf_peaks(lines: DataFrame) -> DataFrame:
 
 def read_ms2_peaks(lines: DataFrame) -> DataFrame:
     """Peaks of MS2 text line tables: an ``S`` line (tab-separated ``S, scan, scan, m/z``) opens
-    a spectrum; lines starting with a digit are its peaks (``mz intensity``)."""
+    a spectrum; lines starting with a digit are its peaks (``mz intensity``). A scan that begins
+    twice counts by its last block."""
     is_s = F.col("line").startswith("S")
     marked = carry_forward(lines.withColumn("_s", F.when(is_s, F.col("line_no"))), "line_no", "_s", "_rec",
                            partition_cols=["file_name"])
     scans = marked.where(is_s).select(
         "file_name", F.col("line_no").alias("_rec"),
         F.split(_trim_all(F.col("line")), r"\s+").getItem(1).try_cast("int").alias("scan"),
-    )
+    ).groupBy("file_name", "scan").agg(F.max("_rec").alias("_rec"))
     fields = F.split(_trim_all(F.col("line")), r"\s+")
     peaks = marked.where(F.col("line").rlike(r"^\s*[0-9]") & F.col("_rec").isNotNull()).select(
         "file_name", "_rec",
         fields.getItem(0).try_cast("double").alias("mz"),
         fields.getItem(1).try_cast("double").alias("intensity"),
     )
-    return peaks.join(scans, ["file_name", "_rec"], "left").select(
+    return peaks.join(scans, ["file_name", "_rec"]).select(
         raw_name(F.col("file_name")).alias("raw_name"), "scan", "mz", "intensity"
     )
 
@@ -314,6 +315,16 @@ def psm_charge(charge: Column, spec: Column) -> Column:
     return F.coalesce(charge.cast("int"), notation.spec_charge(spec))
 
 
+def identified_psms(psms: DataFrame) -> DataFrame:
+    """Distinct PSMs with an id, ``psm``. Rows equal in every column (a missing charge taken from
+    ``spec``) are one PSM; rows that differ are different PSMs, even of one spectrum. A table that
+    has ``psm`` already is returned as it is."""
+    if "psm" in psms.columns:
+        return psms
+    rows = psms.withColumn("charge", psm_charge(F.col("charge"), F.col("spec"))).distinct()
+    return rows.withColumn("psm", F.xxhash64(*rows.columns))
+
+
 def read_labeled_spectra(df: DataFrame) -> DataFrame:
     """One row per labeled fragment peak of the eight packed ion columns.
 
