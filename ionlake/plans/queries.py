@@ -642,7 +642,8 @@ def encode_rt_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def featurize_sites(spark: SparkSession, root: str) -> DataFrame:
     """Per cleavage site of each eligible PSM: sequence and modification features, charge, NCE and instrument."""
-    return _intensity_inputs(spark, root)[0].drop("psm")
+    psms = FT.filter_model_eligible(_psms(spark, root)).select("spec", "peptide", "modinfo", "charge")
+    return FT.featurize_sites(psms, _catalog(spark, root), _acquisitions(spark, root)).drop("psm")
 
 
 def intensity_targets(spark: SparkSession, root: str) -> DataFrame:
