@@ -38,6 +38,7 @@ BUCKET = 30
 #: the order of shingles, so its size has no influence on the result.
 FREQUENT = 1_000_000
 SKETCH = 256
+PARITIES = 16
 
 
 def long_enough(a: Column, b: Column, percent: int) -> Column:
@@ -184,11 +185,21 @@ def close_sketches(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     )
 
 
+def parities(tokens: np.ndarray) -> np.ndarray:
+    """Whether each of 64 * PARITIES bins holds an odd number of shingles, as bits of longs.
+
+    Each bin in which two sets disagree stands for at least one shingle that only one of them has.
+    """
+    bins = np.bincount((mixed(tokens) % np.uint64(64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES)
+    return np.packbits((bins & 1).astype(np.uint8)).view(np.int64)
+
+
 def compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int, with_added: bool = False) -> DataFrame:
     """Compare pairs (a, b) exactly: adds n_a, n_b, common and linked, and with ``with_added`` the
-    shingles of b that a lacks."""
+    shingles of b that a lacks and the parities of b."""
+    longs = [StructField(c, ArrayType(LongType())) for c in ("added", "parity")]
 
-    @F.pandas_udf(StructType([StructField(c, LongType()) for c in ("n_a", "n_b", "common")] + [StructField("added", ArrayType(LongType()))]))
+    @F.pandas_udf(StructType([StructField(c, LongType()) for c in ("n_a", "n_b", "common")] + longs))
     def compare(a: pd.Series, b: pd.Series) -> pd.DataFrame:
         rows, last, x = [], None, None
         for s, t in zip(a, b):
@@ -196,8 +207,9 @@ def compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int, with_
                 last, x = s, shingles(s, width)
             y = shingles(t, width)
             new = y[~is_frequent(y, x)]
-            rows.append((len(x), len(y), len(y) - len(new), new.view(np.int64) if with_added else None))
-        return pd.DataFrame(rows, columns=["n_a", "n_b", "common", "added"])
+            more = (new.view(np.int64), parities(y)) if with_added else (None, None)
+            rows.append((len(x), len(y), len(y) - len(new), *more))
+        return pd.DataFrame(rows, columns=["n_a", "n_b", "common", "added", "parity"])
 
     side = {s: texts.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"}
     both = pairs.join(side["b"], "b").join(side["a"], "a")
@@ -263,11 +275,14 @@ def crowded_links(texts: DataFrame, frequent, width: int, percent: int) -> DataF
     # pivot lacks, they differ by all such shingles and by what only one of them has dropped.
     member = star.select(
         F.col("a").alias("pivot"), F.col("b").alias("doc_id"), F.col("n_b").alias("n"), "linked", "added",
-        (F.col("n_b") - F.col("common")).alias("more"), (F.col("n_a") - F.col("common")).alias("less"),
+        (F.col("n_b") - F.col("common")).alias("more"), (F.col("n_a") - F.col("common")).alias("less"), "parity",
     )
     loose = member.where(~F.col("linked"))
     room = most_apart(F.col("x.n") + F.col("y.n"), percent)
-    each = (F.col("x.doc_id") != F.col("y.doc_id")) & long_enough(F.col("x.n"), F.col("y.n"), percent)
+    unlike = sum(F.bit_count(F.col("x.parity")[k].bitwiseXOR(F.col("y.parity")[k])) for k in range(PARITIES))
+    each = (
+        (F.col("x.doc_id") != F.col("y.doc_id")) & long_enough(F.col("x.n"), F.col("y.n"), percent) & (unlike <= room)
+    )
     by_size = loose.drop("added").alias("x").join(
         member.drop("added").alias("y"),
         (F.col("x.pivot") == F.col("y.pivot")) & each
