@@ -321,15 +321,17 @@ def psm_run(spec: Column) -> Column:
     return F.substring_index(spec, ".", 1)
 
 
-def match_peaks(ions: DataFrame, peaks: DataFrame, ppm: float = PPM, bin_width: float = BIN_WIDTH) -> DataFrame:
+def match_peaks(ions: DataFrame, peaks: DataFrame, ppm: float = PPM, bin_width: float = BIN_WIDTH,
+                dalton: float | None = None) -> DataFrame:
     """For each theoretical ion the nearest normalised peak of its spectrum within ``ppm`` of
     the theoretical m/z (inclusive; ties to the lower m/z). Unmatched ions get ``matched_mz``
     NULL and intensity 0; one peak may serve several ions.
 
     ``ions``: ``psm, spec, ion_type, number, charge, theoretical_mz``; ``peaks``: normalised
-    ``raw_name, scan, mz, intensity``. Every m/z bin the tolerance window touches is probed.
+    ``raw_name, scan, mz, intensity``. Every m/z bin the tolerance window touches is probed. With
+    ``dalton`` the tolerance is that absolute distance instead.
     """
-    tol = F.col("theoretical_mz") * F.lit(ppm * 1e-6)
+    tol = F.col("theoretical_mz") * F.lit(ppm * 1e-6) if dalton is None else F.lit(float(dalton))
     key = ["psm", "spec", "ion_type", "number", "charge"]
     probes = ions.select(
         *key, "theoretical_mz",

@@ -60,10 +60,13 @@ def test_nearest_peak_within_tolerance_and_ties(spark):
     theo = spark.createDataFrame(ion, "psm long, spec string, ion_type string, number int, charge int, theoretical_mz double")
     peaks = [("R", 7, 499.995, 0.1), ("R", 7, 500.005, 0.9), ("R", 7, 600.0125, 0.5), ("R", 7, 699.99, 0.3), ("R", 7, 699.999, 0.2),
              ("R", 8, 100.0, 1.0)]
-    found = ions.match_peaks(theo, spark.createDataFrame(peaks, "raw_name string, scan int, mz double, intensity double")).collect()
+    peaks = spark.createDataFrame(peaks, "raw_name string, scan int, mz double, intensity double")
+    found = ions.match_peaks(theo, peaks).collect()
     assert {r["number"]: (r["matched_mz"], r["intensity"]) for r in found} == {
         0: (499.995, 0.1), 1: (None, 0.0), 2: (699.999, 0.2), 3: (None, 0.0)
     }
+    wide = {r["number"]: r["matched_mz"] for r in ions.match_peaks(theo, peaks, dalton=0.02).collect()}
+    assert wide == {0: 499.995, 1: 600.0125, 2: 699.999, 3: None}
 
 
 def test_phosphosites(spark):
