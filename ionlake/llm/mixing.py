@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ionlake.functions.order import global_row_number
 from ionlake.llm.tables import WORD, free_name, group_key, saved
 
 #: Hashes have HASH_BITS bits; each histogram level resolves LEVEL_BITS more of them.
@@ -39,16 +40,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, cei
     No source goes above ``ceiling`` times its size; what it leaves is shared again among the rest.
     Adds target (double).
     """
-    spark = sizes.sparkSession
-    ranked = sizes.orderBy(F.col("source").asc_nulls_last()).select("key", "source_size").rdd.zipWithIndex()
-    weights = [float(w) for w in weights]
-    table = saved(
-        spark.createDataFrame(
-            ranked.map(lambda r: (r[0][0], r[0][1], weights[r[1] % len(weights)])),
-            "key string, source_size long, weight double",
-        ),
-        "mix-sources",
-    )
+    # The first three bytes of a name tell its range, so names are only ordered within ranges.
+    range_ = F.conv(F.rpad(F.hex(F.substring(F.col("source").cast("binary"), 1, 3)), 6, "0"), 16, 10).cast("long")
+    ranked = global_row_number(sizes, F.coalesce(range_, F.lit(1 << 24)), ["source"], "rank")
+    turn = F.pmod(F.col("rank") - 1, F.lit(len(weights))).cast("int")
+    weight = F.array(*[F.lit(float(w)) for w in weights])[turn]
+    table = saved(ranked.select("key", "source_size", weight.alias("weight")), "mix-sources")
     full = F.col("source_size") * F.lit(float(ceiling))
     budget = (table.agg(F.sum("source_size")).first()[0] or 0) * share
     level, capped = 0.0, -1

@@ -10,9 +10,8 @@ words, or that change characters first, get whole texts instead.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,6 +23,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 MARK = "▁"
 #: A task's table starts anew beyond this many entries, which bounds its memory, not its results.
 TABLE_SIZE = 200_000
+#: Rows of a batch that are sent on together, which keeps the memory for ids small.
+STEP = 500
 
 
 class WordTable:
@@ -36,7 +37,7 @@ class WordTable:
         self.by_word = self.library.normalize(probe) == MARK + probe.replace(" ", MARK) and not any(
             re.search(f"[^{MARK}]{MARK}", piece) for piece in pieces
         )
-        self.ids: dict[str, list[int]] = {}
+        self.ids: dict[str, bytes] = {}  # as 32-bit integers
 
     def marked_words(self, text: str) -> list[str]:
         """A text cut before every run of markers, each part without its first marker."""
@@ -58,16 +59,17 @@ class WordTable:
                 self.ids.clear()
                 new = set(words)
             new = list(new)
-            self.ids.update(zip(new, self.library.encode(new)))
+            self.ids.update((word, array("i", ids).tobytes()) for word, ids in zip(new, self.library.encode(new, num_threads=1)))
             if "" in new:  # a marker alone, which the library does not add to an empty text
-                self.ids[""] = [self.library.piece_to_id(MARK)]
-        return np.fromiter(chain.from_iterable(map(self.ids.__getitem__, words)), np.int32)
+                self.ids[""] = array("i", [self.library.piece_to_id(MARK)]).tobytes()
+        return np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32)
 
 
-@lru_cache(maxsize=2)
-def word_table(model: bytes) -> WordTable:
-    """One table per model and Python process."""
-    return WordTable(model)
+def steps(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows, STEP at a time."""
+    for batch in batches:
+        for k in range(0, len(batch), STEP):
+            yield batch.iloc[k : k + STEP]
 
 
 def piece_functions(spark: SparkSession, model_file: str):
@@ -83,20 +85,20 @@ def piece_functions(spark: SparkSession, model_file: str):
 
     @F.pandas_udf("array<int>")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = word_table(model.value)
-        for batch in texts:
+        table = WordTable(model.value)  # for one task, so that idle workers keep no memory
+        for batch in steps(texts):
             yield pd.Series([table.encode(t) for t in batch], dtype=object)
 
     @F.pandas_udf("string")
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        library = word_table(model.value).library
-        for batch in ids:
+        library = sentencepiece.SentencePieceProcessor(model_proto=model.value)
+        for batch in steps(ids):
             yield pd.Series([library.decode(i.tolist()) if i is not None and len(i) else "" for i in batch], dtype=object)
 
     @F.pandas_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]))
     def round_trip(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = word_table(model.value)
-        for batch in texts:
+        table = WordTable(model.value)
+        for batch in steps(texts):
             ids = [table.encode(t) for t in batch]
             yield pd.DataFrame({"ids": ids, "decoded": [table.library.decode(i.tolist()) if len(i) else "" for i in ids]})
 
