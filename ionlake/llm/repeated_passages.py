@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ionlake.llm.hashing import parts, prefix_sums
+from ionlake.llm.hashing import mixed, parts, prefix_sums
 from ionlake.llm.tables import free_name, saved
 
 LENGTH = 400
@@ -105,32 +105,52 @@ def candidates(texts: DataFrame, length: int) -> DataFrame:
     return with_repeated(rows).select("doc_id").distinct()
 
 
+def merged_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Let one suffix stand for all of a batch that share its surroundings.
+
+    It carries their number, ``n``. The others, with n = 0, get keys of their own, so that a passage
+    found everywhere is dealt over all tasks instead of one.
+    """
+    for batch in batches:
+        key, around = (batch.column(c).to_numpy() for c in ("key", "around"))
+        order = np.lexsort((around, key))
+        new = np.concatenate(([True], (np.diff(key[order]) != 0) | (np.diff(around[order]) != 0)))[: len(order)]
+        n = np.zeros(len(order), np.int64)
+        n[order[new]] = np.diff(np.append(np.flatnonzero(new), len(order)))
+        place = mixed(batch.column("doc_id").to_numpy().view(np.uint64)) + batch.column("pos").to_numpy().view(np.uint64)
+        key = np.where(n > 0, key, mixed(place).view(np.int64))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(key), pa.array(around), pa.array(n)], [*batch.schema.names, "n"])
+
+
 def suffix_classes(texts: DataFrame, length: int) -> DataFrame:
     """Sampled suffixes that share their first bytes with another one (step 2).
 
     Rows: doc_id, pos, start and end of the surroundings, ``shared`` if another suffix has the
     same ones, and ``open`` if the strings around it must be looked at one by one.
     """
+    reach = length // 5
 
     def rows_of(text: Text, _) -> list[np.ndarray]:
         pos = text.suffixes()
-        start, end = np.maximum(0, pos - text.reach), np.minimum(text.size, pos + length)
-        key = text.hashes(pos, pos + length - text.reach)
-        around = text.hashes(start, end) ^ (pos - start).astype(np.uint64)
-        return [pos, start, end, key, around]
+        start, end = np.maximum(0, pos - reach), np.minimum(text.size, pos + length)
+        key = text.hashes(pos, pos + length - reach)
+        return [pos, end, key, text.hashes(start, end) ^ (pos - start).astype(np.uint64)]
 
-    columns = ["doc_id", "pos", "start", "end", "key", "around"]
-    rows = texts.mapInArrow(lambda b: batched(b, length, columns, rows_of), ", ".join(f"{c} long" for c in columns))
+    columns = ["doc_id", "pos", "end", "key", "around"]
+    rows = texts.mapInArrow(
+        lambda b: merged_suffixes(batched(b, length, columns, rows_of)), ", ".join(f"{c} long" for c in [*columns, "n"])
+    )
     same = Window.partitionBy("key", "around")
     rows = (
-        rows.withColumn("all", F.count("*").over(Window.partitionBy("key")))
-        .where("all > 1")
-        .withColumn("same", F.count("*").over(same))
+        rows.withColumn("all", F.sum("n").over(Window.partitionBy("key")))
+        .where("all > 1 OR n = 0")
+        .withColumn("same", F.sum("n").over(same))
         .withColumn("first", F.row_number().over(same.orderBy("doc_id", "pos")) == 1)
     )
     return rows.select(
-        "doc_id", "pos", "start", "end", (F.col("same") > 1).alias("shared"),
-        ((F.col("all") > F.col("same")) & F.col("first")).alias("open"),
+        "doc_id", "pos", F.greatest(F.lit(0), F.col("pos") - reach).alias("start"), "end",
+        ((F.col("same") > 1) | (F.col("n") == 0)).alias("shared"),
+        ((F.col("n") > 0) & (F.col("all") > F.col("same")) & F.col("first")).alias("open"),
     ).where("shared OR open")
 
 
