@@ -72,9 +72,9 @@ def table_state(df: DataFrame) -> list[int]:
 
 def saved(df: DataFrame, kind: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the work folder and read it back, so that later steps
-    share one copy that every executor can reach."""
+    share one copy that every executor can reach and a lost executor costs only its running tasks."""
     path = new_work_path(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
