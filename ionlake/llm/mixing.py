@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ionlake.functions.order import global_row_number
-from ionlake.llm.tables import WORD, free_name, group_key, saved
+from ionlake.llm.tables import WORD, free_name, group_key
+from ionlake.session import saved
 
 #: Hashes have HASH_BITS bits; each histogram level resolves LEVEL_BITS more of them.
 HASH_BITS = 60

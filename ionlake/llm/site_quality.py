@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from ionlake.llm.host_rules import measures, prior_strength
-from ionlake.llm.tables import group_key, saved
+from ionlake.llm.tables import group_key
+from ionlake.session import saved
 
 UPPER = bytes(range(65, 91))
 DIGITS = bytes(range(48, 58))

@@ -5,23 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ionlake.session import new_work_path, read_table
+from ionlake.session import read_table
 
 #: A word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def saved(df: DataFrame, kind: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared work folder and read it back.
-
-    Cuts the lineage at a copy that every executor can reach, so a lost executor costs only the
-    tasks it was running.
-    """
-    path = new_work_path(df.sparkSession, kind)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` has it (in any case)."""
     taken = {c.lower() for c in df.columns}
