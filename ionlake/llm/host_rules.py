@@ -1,14 +1,16 @@
 """Quality rules for documents and for the hosts they come from.
 
-Each text is measured once. Rules on the measures reject single documents; their failures are
-then counted by host, and a host whose documents mostly fail a rule loses all of them. Small
-hosts are judged carefully: their failure rates are shrunk towards the rate of all hosts by a
-beta prior fitted to the hosts themselves.
+Each text is measured once. A document that fails any rule on its measures is rejected, whatever
+its host; failures are also counted by host, and a host whose documents mostly fail a rule loses all
+of them. Small hosts are judged carefully: their failure rates are shrunk towards the rate of all
+hosts by a beta prior fitted to the hosts themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -76,10 +78,6 @@ def failures(m: Column) -> dict[str, Column]:
     }
 
 
-#: Rules that reject a document by themselves; the others only count against its host.
-DOCUMENT_RULES = ("too_short", "repetitive")
-
-
 def prior_strength(mean: float, spread: float, inverse: float) -> float:
     """How many documents a beta prior is worth.
 
@@ -122,7 +120,7 @@ def host_rates(failed: DataFrame, rules: list[str]) -> DataFrame:
 def judge(docs: DataFrame, host: str = "source", worst_rate: float = 0.5) -> DataFrame:
     """``docs`` with a struct column ``quality``: the measures, base_failed, host_failed and kept.
 
-    A document is kept if it passes DOCUMENT_RULES and no rule has a shrunken failure rate above
+    A document is kept if it passes all rules itself and none has a shrunken failure rate above
     ``worst_rate`` on its host. Needs text and the host column; others pass through, and one named
     quality gives the new column a leading underscore (it is the last one). A NULL text has no
     words and fails. Documents without a host form a host of their own. Equal rows are judged
@@ -138,9 +136,7 @@ def judge(docs: DataFrame, host: str = "source", worst_rate: float = 0.5) -> Dat
     verdicts = rates.select(
         F.col("host_key").alias(key), (F.greatest(*[F.col(r) for r in rules]) > worst_rate).alias(bad)
     )
-    base = rules[DOCUMENT_RULES[0]]
-    for rule in DOCUMENT_RULES[1:]:
-        base = base | rules[rule]
+    base = reduce(or_, rules.values())
     return measured.join(verdicts, key).select(
         *[F.col(f"`{c}`") for c in docs.columns],
         F.struct(

@@ -34,6 +34,14 @@ def test_a_failing_host_loses_clean_documents_and_a_small_one_does_not(make_docs
     assert kept == {*range(50), 201, 203}
 
 
+def test_every_rule_rejects_a_document_on_an_ordinary_host(make_docs):
+    rows = [(i, CLEAN, "good") for i in range(50)]
+    rows += [(100, CLEAN + "#" * 30, "good"), (101, "\n".join([CLEAN, "a b", "a b", "a b"]), "good")]
+    judged = {r["doc_id"]: r["quality"] for r in judge(make_docs(rows)).collect()}
+    assert {i for i, q in judged.items() if q["kept"]} == {*range(50)}
+    assert not any(q["host_failed"] for q in judged.values())
+
+
 def test_odd_rows_and_clashing_columns(make_docs):
     rows = [(1, None), (1, None), (2, ""), (3, CLEAN), (3, CLEAN), (4, CLEAN), (5, CLEAN)]
     docs = make_docs(rows).selectExpr("*", "1 AS quality", "2 AS n_words")
