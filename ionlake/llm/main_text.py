@@ -1,7 +1,7 @@
 """Extracting the main text of web pages.
 
-A page becomes a row of words and tags. Elements that never hold main text (menus, forms, adverts,
-reader comments and so on) are taken out first. Of the rest, each word scores one point and each
+A page becomes a row of words and tags. Elements that hold no main text (menus, forms, adverts,
+reader comments and so on) are taken out first, unless they are a frame around the main text. Of the rest, each word scores one point and each
 tag costs some, and the stretch with the highest total is the main text: one linear scan finds it.
 What a tag costs is learnt from pages that label their main text with an article or main element:
 tags that stand outside of it more often than inside cost the most.
@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 from html import unescape
 
 import pandas as pd
@@ -36,6 +38,16 @@ INLINE = set(
     "strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
+#: Blocks that may stand in a paragraph; any other start tag of a block ends it.
+IN_LINES = (EMPTY - {"hr"}) | set("audio button canvas object option picture select video".split())
+#: Elements whose end tag ends no blocks that began in them.
+ALONE = INLINE | {"form"}
+#: Elements that end where one of the first group begins, unless one of the second began in between.
+SIBLINGS = {
+    "li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")), "tr": (("tr",), ("table",)),
+    "option": (("option",), ("select",)),
+}
 MAIN = {"article", "main"}
 #: Elements that are no main text, by name and by the words of their class, id or role.
 OTHER = set("aside button dialog footer form menu nav object select".split())
@@ -48,79 +60,203 @@ OTHER_WORDS = set(
 #: Such elements are page headers only outside of the main text.
 PAGE_ONLY = {"header", "masthead"}
 
+#: Elements whose text names something to click or fill in.
+LABELS = set("a button label legend option select".split())
+#: Words from which a block is a line of text and no label.
+LINE = 5.0
+#: Part of the lines of text from which a form or an element with the page's title is a frame around all.
+FRAME_SHARE = 0.8
+
 #: Words that a tag costs for each factor e by which it is more frequent outside the main text.
 WORDS_PER_NAT = 20.0
 LEAST_COST = 0.01
 
 
-def pieces(page: str) -> list[tuple[str, str]]:
-    """(tag, text) for each tag of a page and the text after it, in order; end tags begin with /.
+def size(text: str) -> float:
+    """How much a text says, in words of five letters; scripts without blanks between words count too."""
+    return len("".join(unescape(text).split()).encode(errors="replace")) / 5
+
+
+class Elements:
+    """Where the elements of a page end: at their end tag, or where their parent ends.
 
-    What is no main text is left out. Where a whole block was, a piece without a tag begins.
+    ``end`` has the index of that tag for each start tag, ``closed`` whether it is its own end tag.
     """
-    out = [("", "")]
-    skip, depth, inside = "", 0, 0
-    position = 0
-    tags = list(MARKUP.finditer(page))
-    for k, m in enumerate(tags):
-        if not skip:
-            out[-1] = (out[-1][0], out[-1][1] + page[position : m.start()])
-        position = m.end()
-        name = (m["name"] or "").lower()
-        if not name:
+
+    def __init__(self, page: str):
+        self.page, self.tags = page, list(MARKUP.finditer(page))
+        self.names = [(m["name"] or "").lower() for m in self.tags]
+        self.end, self.closed = [len(self.tags)] * len(self.tags), [False] * len(self.tags)
+        self.open: list[int] = []
+        self.blocks: list[int] = []
+        self.named: defaultdict[str, list[int]] = defaultdict(list)
+        for k, m in enumerate(self.tags):
+            name = self.names[k]
+            if m["close"]:
+                self.close(name, k)
+            elif name:
+                self.begin(name, k, m["attributes"].endswith("/"))
+        while self.open:
+            self.pop(len(self.tags))
+
+    def pop(self, at: int) -> int:
+        """End the innermost open element at a tag."""
+        k = self.open.pop()
+        name = self.names[k]
+        if self.named[name] and self.named[name][-1] == k:  # others ended alone before
+            self.named[name].pop()
+            self.end[k] = at
+        if name not in ALONE:
+            self.blocks.pop()
+        return k
+
+    def begin(self, name: str, k: int, empty: bool) -> None:
+        if name not in INLINE and name not in IN_LINES and self.blocks and self.names[self.blocks[-1]] == "p":
+            last = self.blocks[-1]
+            while self.pop(k) != last:
+                pass
+        same, around = SIBLINGS.get(name, ((), ()))
+        last = max((self.named[n][-1] for n in same if self.named[n]), default=-1)
+        if last > max((self.named[n][-1] for n in around if self.named[n]), default=-1):
+            while self.pop(k) != last:
+                pass
+        if name in EMPTY or empty:
+            self.end[k] = k
+            return
+        self.open.append(k)
+        self.named[name].append(k)
+        if name not in ALONE:
+            self.blocks.append(k)
+
+    def close(self, name: str, k: int) -> None:
+        if not self.named[name]:
+            return
+        start = self.named[name][-1]
+        self.closed[start] = True
+        if name in ALONE:
+            while self.open[-1] != start and self.names[self.open[-1]] in INLINE:
+                self.pop(k)
+            if self.open[-1] != start:  # wrongly nested: the blocks in it go on
+                self.named[name].pop()
+                self.end[start] = k
+                return
+        while self.pop(k) != start:
+            pass
+
+    def text(self, k: int) -> str:
+        """The text between a tag and the next one; -1 is the start of the page."""
+        start = self.tags[k].end() if k >= 0 else 0
+        return self.page[start : self.tags[k + 1].start() if k + 1 < len(self.tags) else len(self.page)]
+
+    @cached_property
+    def amounts(self) -> tuple[list[float], list[float]]:
+        """Words before each tag, links and labels left out: all, and those in lines of LINE or more."""
+        plain, lines, line, until = [0.0, size(self.text(-1))], [0.0], 0.0, -1
+        line = plain[1]
+        for k, name in enumerate(self.names):
+            if name and name not in INLINE:
+                lines += [lines[-1]] * (k + 1 - len(lines))
+                lines[-1] += line if line >= LINE else 0.0
+                line = 0.0
+            if name in LABELS and not self.tags[k]["close"]:
+                until = max(until, self.end[k])
+            words = size(self.text(k)) if k >= until else 0.0
+            plain.append(plain[-1] + words)
+            line += words
+        lines += [lines[-1]] * (len(self.tags) + 1 - len(lines))
+        lines[-1] += line if line >= LINE else 0.0
+        return plain[1:], lines
+
+    def share(self, k: int, lines: bool) -> float:
+        """The part of the page's text, or of its lines of text, that an element holds."""
+        before = self.amounts[lines]
+        return (before[self.end[k]] - before[k]) / before[-1] if before[-1] else 0.0
+
+
+def other_elements(page: Elements) -> tuple[set[int], set[int]]:
+    """Start tags of the elements that are no main text, and of those labelled as main text."""
+    around = [-1]
+    outer: dict[int, int] = {}
+    mains, titles = [], []
+    inside = -1
+    for k, (m, name) in enumerate(zip(page.tags, page.names)):
+        if not name or m["close"]:
             continue
-        if skip:
-            if skip == "p" and name not in INLINE:  # a paragraph ends where the next block begins
-                skip = ""
-            elif name == skip and not m["attributes"].endswith("/"):
-                depth += -1 if m["close"] else 1
-                if not depth:
-                    skip = ""
-                    continue
-            if skip:
-                continue
-        if name in MAIN:
-            inside = max(0, inside + (-1 if m["close"] else 1))
-        if not m["close"] and name not in EMPTY and is_other(name, m["attributes"], inside, tags, k):
-            skip, depth = name, 1
-            if name in MAIN:
-                inside -= 1
+        while len(around) > 1 and page.end[around[-1]] <= k:
+            around.pop()
+        if name == "h1":
+            titles.append(k)
+        if name in MAIN and k >= inside:
+            inside = page.end[k]
+            mains.append((len(around), k, around[-1]))
+        elif name not in EMPTY and is_other(name, m["attributes"], k < inside):
+            outer[k] = around[-1]
+            around.append(k)
+    # The main elements with the fewest others around them are the page's; what is around is a frame.
+    least = min(mains, default=(0,))[0]
+    frames = set()
+    for k in (k for n, _, k in mains if n == least):
+        while k >= 0 and k not in frames:
+            frames.add(k)
+            k = outer[k]
+
+    def is_frame(k: int) -> bool:
+        name = page.names[k]
+        if k in frames and page.share(k, False) > 0.5:
+            return True
+        if not page.closed[k] and name not in SIBLINGS and name not in ("p", "footer") and page.share(k, True) > 0:
+            return True  # without an end tag, it would take the text after it along
+        at = bisect(titles, k)
+        titled = at < len(titles) and titles[at] < page.end[k]
+        return (name == "form" or titled) and page.share(k, True) >= FRAME_SHARE
+
+    return {k for k in outer if not is_frame(k)}, {k for n, k, _ in mains if n == least}
+
+
+def pieces(page: str) -> list[tuple[str, str, bool]]:
+    """(tag, text, labelled) for each tag of a page and the text after it, in order.
+
+    End tags begin with /; ``labelled`` tells if the text stands in an element for main text. What is
+    no main text is left out. Where a whole block was, a piece without a tag begins.
+    """
+    found = Elements(page)
+    others, mains = other_elements(found)
+    out = [("", found.text(-1), False)]
+    skip = inside = -1
+    for k, (m, name) in enumerate(zip(found.tags, found.names)):
+        if k < skip:
+            continue
+        if k in others:
+            skip = found.end[k] + found.closed[k]
             if name not in INLINE:
-                out.append(("", ""))
+                out.append(("", "", k < inside))
+            if found.closed[k]:
+                out[-1] = (out[-1][0], out[-1][1] + found.text(found.end[k]), out[-1][2])
+            continue
+        if k in mains:
+            inside = found.end[k]
+        if name:
+            out.append(((m["close"] or "") + name, found.text(k), k < inside))
         else:
-            out.append((m["close"] + name, ""))
-    if not skip:
-        out[-1] = (out[-1][0], out[-1][1] + page[position:])
+            out[-1] = (out[-1][0], out[-1][1] + found.text(k), out[-1][2])
     return out
 
 
-def is_other(name: str, attributes: str, inside: int, tags: list[re.Match], at: int) -> bool:
-    """Whether an element is no main text. ``inside`` counts the main elements around it."""
+def is_other(name: str, attributes: str, inside: bool) -> bool:
+    """Whether an element is no main text, by its name, class, id and role; ``inside`` main text or not."""
     if name in OTHER or (name in PAGE_ONLY and not inside):
         return True
-    if name in ("html", "body") or (name in MAIN and inside < 2):
+    if name in ("html", "body"):
         return False
     words = {w for value in NAMING.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
-    if not words & OTHER_WORDS and (inside or not words & PAGE_ONLY):
-        return False
-    # A frame around everything may be named after a part of it, like "page with-sidebar".
-    depth = 1
-    for m in tags[at + 1 :]:
-        inner = (m["name"] or "").lower()
-        if inner in MAIN and not m["close"] and not inside:
-            return False
-        if inner == name:
-            depth += -1 if m["close"] else 1
-            if not depth:
-                break
-    return True
-
-
-def best_stretch(found: list[tuple[str, str]], costs: dict[str, float]) -> tuple[int, int]:
+    return bool(words & OTHER_WORDS or (not inside and words & PAGE_ONLY))
+
+
+def best_stretch(found: list[tuple[str, str, bool]], costs: dict[str, float]) -> tuple[int, int]:
     """First and last-but-one index of the pieces with the highest total; (0, 0) without words."""
     best = total = 0.0
     stretch, start = (0, 0), 0
-    for k, (tag, text) in enumerate(found):
+    for k, (tag, text, _) in enumerate(found):
         total -= costs.get(tag, LEAST_COST)
         if total <= 0:
             total, start = 0.0, k
@@ -135,7 +271,7 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     found = pieces(page or "")
     start, end = best_stretch(found, costs)
     blocks = [""]
-    for k, (tag, text) in enumerate(found[start:end]):
+    for k, (tag, text, _) in enumerate(found[start:end]):
         name = tag.lstrip("/")
         if k and name not in INLINE:
             blocks.append("")
@@ -148,7 +284,7 @@ def count_tags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         inner, outer = Counter(), Counter()
         for page in batch["html"]:
-            tags = [tag for tag, _ in pieces(page) if tag]
+            tags = [tag for tag, _, _ in pieces(page) if tag]
             opened = [k for k, tag in enumerate(tags) if tag in MAIN]
             if len(opened) == 1 and "/" + tags[opened[0]] in tags[opened[0] :]:
                 end = tags.index("/" + tags[opened[0]], opened[0])
