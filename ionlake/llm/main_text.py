@@ -30,7 +30,7 @@ MARKUP = re.compile(
     r"""|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^'">]|"[^"]*"|'[^']*')*+)>""",
     re.S | re.I,
 )
-NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 #: Elements within a line of text; all others begin and end a block.
 INLINE = set(
@@ -57,6 +57,13 @@ OTHER_WORDS = set(
     "promo promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+#: Words that go with these in the name of a page part, like "share-buttons"; "search-methods" is none.
+PART_WORDS = set(
+    "area article bar block body bottom box btn button buttons col column container content entry form group icon icons "
+    "inner item items label left link links list main media page panel post posts primary right secondary section site "
+    "slot top unit wrap wrapper zone".split()
+)
+HEADINGS = {f"h{n}" for n in range(1, 7)}
 #: Such elements are page headers only outside of the main text.
 PAGE_ONLY = {"header", "masthead"}
 
@@ -64,7 +71,8 @@ PAGE_ONLY = {"header", "masthead"}
 LABELS = set("a button label legend option select".split())
 #: Words from which a block is a line of text and no label.
 LINE = 5.0
-#: Part of the lines of text from which a form or an element with the page's title is a frame around all.
+#: Part of the lines of text from which an element is a frame around all, if it is a form, has the page's
+#: title or is only vaguely named after a page part, like "page with-sidebar".
 FRAME_SHARE = 0.8
 
 #: Words that a tag costs for each factor e by which it is more frequent outside the main text.
@@ -208,7 +216,8 @@ def other_elements(page: Elements) -> tuple[set[int], set[int]]:
             return True  # without an end tag, it would take the text after it along
         at = bisect(titles, k)
         titled = at < len(titles) and titles[at] < page.end[k]
-        return (name == "form" or titled) and page.share(k, True) >= FRAME_SHARE
+        vague = name == "form" or not is_other(name, page.tags[k]["attributes"], True)
+        return (vague or titled) and page.share(k, True) >= FRAME_SHARE
 
     return {k for k in outer if not is_frame(k)}, {k for n, k, _ in mains if n == least}
 
@@ -248,8 +257,17 @@ def is_other(name: str, attributes: str, inside: bool) -> bool:
         return True
     if name in ("html", "body"):
         return False
-    words = {w for value in NAMING.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
-    return bool(words & OTHER_WORDS or (not inside and words & PAGE_ONLY))
+    for kind, values in NAMING.findall(attributes):
+        kind = kind.lower()
+        if kind == "id" and name in HEADINGS:
+            continue
+        for value in values.strip("\"'").lower().split():
+            words = set(re.findall("[a-z]+", value))
+            named = words & OTHER_WORDS or (not inside and words & PAGE_ONLY)
+            # An id is often a title, and within main text a class can tell what the text is about.
+            if named and (not (inside or kind == "id") or words <= OTHER_WORDS | PAGE_ONLY | PART_WORDS):
+                return True
+    return False
 
 
 def best_stretch(found: list[tuple[str, str, bool]], costs: dict[str, float]) -> tuple[int, int]:

@@ -40,12 +40,20 @@ def test_odd_pages(page, text):
     "<form id=aspnetForm><nav>Menu</nav><article><p>{0}</p></article></form>", "<form><nav>Menu</nav><p>{0}</p></form>",
     "<nav><a href=x>Home</a><article><p>{0}</p></article>", "<article><form><input name=q><p>{0}</p></article>",
     "<div class='page with-sidebar'><div class=sidebar>Menu</div><h1>{0}</h1></div>",
+    "<div class='page with-sidebar'><p>{0}</p></div>",
     "<article><ul><li class=share>Tell others</ul><p>{0}</p></article><aside><article>Next</article></aside>",
 ])
 def test_frames_and_open_elements_do_not_take_the_text_along(page, costs):
     assert main_text(f"<body>{page.format(WORDS)}</body>", costs) == WORDS
 
 
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div>{}</div>"])
+def test_titles_as_ids_are_no_page_parts(frame, costs):
+    page = f"""<h2 id="social-effects">Effects</h2><section id="search-methods"><p>{WORDS}</p></section><h3 id=comments>Said</h3>
+<div class="share-buttons">Tell others</div><section id="related-posts"><p>Next</p></section><p data-id="ad">{WORDS}</p>"""
+    assert main_text(frame.format(page), costs) == f"Effects\n{WORDS}\nSaid\n{WORDS}"
+
+
 def test_a_very_long_page(costs):
     page = "<article>" + f"<p>{WORDS}</p>" * 20_000 + "</article>"
     assert main_text(page, costs) == "\n".join([WORDS] * 20_000)
