@@ -1,8 +1,10 @@
 """Extracting the main text of web pages.
 
 A page becomes a row of words and tags. Elements that hold no main text (menus, forms, adverts,
-reader comments and so on) are taken out first, unless they are a frame around the main text. Of the rest, each word scores one point and each
+reader comments and so on) are taken out first, unless they are a frame around the main text. An
+article or main element is main text as a whole. Of the rest, each word scores one point and each
 tag costs some, and the stretch with the highest total is the main text: one linear scan finds it.
+Words are counted by their letters, as some scripts have no blanks between them.
 What a tag costs is learnt from pages that label their main text with an article or main element:
 tags that stand outside of it more often than inside cost the most.
 """
@@ -278,22 +280,57 @@ def best_stretch(found: list[tuple[str, str, bool]], costs: dict[str, float]) ->
         total -= costs.get(tag, LEAST_COST)
         if total <= 0:
             total, start = 0.0, k
-        total += len(text.split())
+        total += size(text)
         if total > best:
             best, stretch = total, (start, k + 1)
     return stretch
 
 
+def main_stretches(found: list[tuple[str, str, bool]], costs: dict[str, float]) -> list[tuple[int, int]]:
+    """The pieces of the main text: all that is labelled, and what is worth its tags before and after it.
+
+    Without labelled text it is the best stretch of the page.
+    """
+    labelled = [k for k, (_, _, inside) in enumerate(found) if inside]
+    if not any(found[k][1].strip() for k in labelled):
+        return [best_stretch(found, costs)]
+    first, last = labelled[0], labelled[-1] + 1
+
+    def reach(texts: range, tags: range) -> int:
+        """How many pieces to add on one side; to get to a text, its tag has to be paid."""
+        best = total = 0.0
+        count = 0
+        for n, (text, tag) in enumerate(zip(texts, tags), 1):
+            total += size(found[text][1]) - costs.get(found[tag][0], LEAST_COST)
+            if total > best:
+                best, count = total, n
+        return count
+
+    before = reach(range(first - 1, -1, -1), range(first, 0, -1))
+    after = reach(range(last, len(found)), range(last, len(found)))
+    out = [(first - before, first)]
+    for k in labelled:
+        if k > out[-1][1]:  # text between two labelled elements
+            gap = range(out[-1][1], k)
+            worth = sum(size(found[j][1]) - costs.get(found[j][0], LEAST_COST) for j in gap)
+            if worth <= costs.get(found[k][0], LEAST_COST):
+                out.append((k, k))
+        out[-1] = (out[-1][0], k + 1)
+    out[-1] = (out[-1][0], last + after)
+    return out
+
+
 def main_text(page: str | None, costs: dict[str, float]) -> str:
     """The blocks of a page's main text, joined by line ends; empty if there is none."""
     found = pieces(page or "")
-    start, end = best_stretch(found, costs)
-    blocks = [""]
-    for k, (tag, text, _) in enumerate(found[start:end]):
-        name = tag.lstrip("/")
-        if k and name not in INLINE:
-            blocks.append("")
-        blocks[-1] += (" " if name == "br" else "") + text
+    blocks = []
+    for start, end in main_stretches(found, costs):
+        blocks.append("")
+        for k, (tag, text, _) in enumerate(found[start:end]):
+            name = tag.lstrip("/")
+            if k and name not in INLINE:
+                blocks.append("")
+            blocks[-1] += (" " if name == "br" else "") + text
     return "\n".join(b for b in (" ".join(unescape(b).split()) for b in blocks) if b)
 
 

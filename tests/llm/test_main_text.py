@@ -54,6 +54,19 @@ def test_titles_as_ids_are_no_page_parts(frame, costs):
     assert main_text(frame.format(page), costs) == f"Effects\n{WORDS}\nSaid\n{WORDS}"
 
 
+@pytest.mark.parametrize("first,second", [("Short start", WORDS * 9), (WORDS * 9, "Short end"), ("短い始まり", "物語の言葉が続く。" * 40)])
+def test_labelled_text_stays_whole_where_its_tags_are_dear(first, second):
+    dear = dict.fromkeys(["div", "/div", "article", "/article"], 60.0)
+    assert main_text(f"<p>Menu</p><article><p>{first}</p><div><p>{second}</p></div></article>", dear) == f"{first}\n{second}"
+    two = f"<article><p>{first}</p></article><p>Next</p><article><p>{second}</p></article><p>End</p>"
+    assert main_text(two, dear) == f"{first}\n{second}"
+
+
+def test_scripts_without_blanks_count_by_letters():
+    text = "物語の言葉が続く。" * 40
+    assert main_text(f"<p>{text}</p><div><p>{text}</p></div>", {"div": 60.0}) == f"{text}\n{text}"
+
+
 def test_a_very_long_page(costs):
     page = "<article>" + f"<p>{WORDS}</p>" * 20_000 + "</article>"
     assert main_text(page, costs) == "\n".join([WORDS] * 20_000)
