@@ -1,17 +1,17 @@
 """Removing byte passages that occur more than once, within a document or across documents.
 
 A byte goes if it lies in a string of ``length`` bytes that also starts somewhere else. Sorting
-every suffix of a corpus would write many times its size to disk, so only some suffixes are
-sorted, chosen by the bytes that follow, and the state of those between is induced from them:
+every suffix of a corpus would write many times its size to disk, so no suffixes are sorted. Instead,
+windows of fixed length are grouped by their hashes, at positions chosen by the bytes that follow:
 
 1. A thin sample of short strings finds the documents that can hold a repeated passage.
-2. In these, suffixes are sampled more densely and sorted by their common prefix. Suffixes that
-   also agree in the bytes before them and in a full ``length`` after them lie inside a repeated
-   passage, with every string in between.
+2. In these, positions are sampled more densely and grouped by the window that starts there, four
+   fifths of ``length``. Those that also agree in the bytes before them and in a full ``length``
+   after them lie inside a repeated passage, with every string in between.
 3. Only around the ends of passages are strings looked at one by one.
 
 Choosing by content means that two equal strings have the same samples at the same places. Strings
-are compared by 64-bit hashes; sorting and spilling are Spark's.
+are compared by 64-bit hashes; grouping and spilling are Spark's.
 """
 
 from __future__ import annotations
