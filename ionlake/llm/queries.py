@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ionlake.llm import fingerprints, host_rules, languages, main_text, mixing, near_duplicates, pieces, repeated_passages, sharding, site_quality
+from ionlake.llm import (
+    byte_pairs, fingerprints, host_rules, languages, main_text, mixing, near_duplicates, pieces, repeated_passages,
+    sharding, site_quality, whitening,
+)
 from ionlake.llm.tables import documents
 from ionlake.session import new_work_path, read_table
 
@@ -49,6 +52,22 @@ def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def encode_byte_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts and digests of all documents under the 50k byte-level BPE vocabulary in
+    TOKENIZER_DIR, and the digest of what the ids decode to."""
+    _, _, round_trip = byte_pairs.byte_pair_functions(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coded = documents(spark, root).select("doc_id", round_trip("text").alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        byte_pairs.ids_digest(F.col("coded.ids")).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of all embeddings."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
 def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint all documents and a copy of each whose last half comes from the next one, and
     tell how near the copy and the next document are."""
