@@ -12,7 +12,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -64,42 +63,3 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(np.concatenate([
         likenesses(a[i:i + step].tolist(), b[i:i + step].tolist()) for i in range(0, len(a), step)
     ] or [np.empty(0)]))
-
-
-def with_next_text(docs: DataFrame, rows_per_range: int = 4096, most_ranges: int = 10_000) -> DataFrame:
-    """doc_id, text and next_text: the text of the next doc_id, or of the first after the last.
-
-    NULL texts become empty. Documents are shuffled once, into ranges of ids; the first document
-    of each range also goes to the range before it, so every range knows what comes after its
-    last. Ranges start at ids from approximate quantiles, at most ``most_ranges`` of them.
-    Documents with the same id follow each other in the order of their texts.
-    """
-    ids = docs.agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).first()
-    ranges = max(1, min(most_ranges, ids["n"] // rows_per_range))
-    cuts = docs.agg(
-        F.percentile_approx("doc_id", [k / ranges for k in range(1, ranges + 1)], 10 * most_ranges)
-    ).first()[0]
-    starts = np.array(sorted({ids["first"], *cuts[:-1]}) if ids["n"] else [0], np.int64)
-
-    @F.pandas_udf("array<struct<ahead: boolean, part: int>>")
-    def parts(doc_id: pd.Series) -> pd.Series:
-        part = np.searchsorted(starts, doc_id.to_numpy(), "right") - 1
-        first = starts[part] == doc_id.to_numpy()
-        return pd.Series([
-            [{"ahead": False, "part": p}] + ([{"ahead": True, "part": (p - 1) % len(starts)}] if f else [])
-            for p, f in zip(part.tolist(), first.tolist())
-        ])
-
-    order = Window.partitionBy("part").orderBy("ahead", "doc_id", "text")
-    return (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.inline(parts("doc_id")))
-        .withColumn("next_text", F.lead("text").over(order))
-        .where(~F.col("ahead"))
-        .select("doc_id", "text", "next_text")
-    )
-
-
-def spliced(text: Column, other: Column) -> Column:
-    """``text`` with its last half (rounded down) replaced by as many first characters of ``other``."""
-    half = F.floor(F.length(text) / 2).cast("int")
-    return F.concat(F.substring(text, F.lit(1), F.length(text) - half), F.substring(other, F.lit(1), half))

@@ -1,9 +1,11 @@
 """Quality rules for documents and for the hosts they come from.
 
-Each text is measured once. A document that fails any rule on its measures is rejected, whatever
-its host; failures are also counted by host, and a host whose documents mostly fail a rule loses all
-of them. Small hosts are judged carefully: their failure rates are shrunk towards the rate of all
-hosts by a beta prior fitted to the hosts themselves.
+Each text is measured once. Two rules reject a document whatever its host: too few words, and too many
+words in repeated runs. For the other two, symbols and repeated lines, the host decides how much is too
+much: failures are counted by host, and a host on which they are more frequent than elsewhere gets
+stricter limits. A host whose documents mostly fail a rule loses all of them. Small hosts are judged
+carefully: their failure rates are shrunk towards the rate of all hosts by a beta prior fitted to the
+hosts themselves.
 """
 
 from __future__ import annotations
@@ -68,13 +70,21 @@ def measure(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(map(measures, batch), columns=MEASURES, dtype="int64")
 
 
-def failures(m: Column) -> dict[str, Column]:
-    """The rules, by name: whether a document with these measures fails."""
+#: Rules that hold everywhere, and those whose limits depend on the host.
+BASE_RULES = ["too_short", "repetitive"]
+HOST_RULES = ["symbols", "repeated_lines"]
+#: A host's limits are divided by its failure rate over that of all hosts, but by no more than this.
+STRICTEST = 3.0
+
+
+def failures(m: Column, strictness: dict[str, Column] | None = None) -> dict[str, Column]:
+    """The rules, by name: whether a document with these measures fails, on a host with this strictness."""
+    by = {r: F.lit(1.0) for r in HOST_RULES} | (strictness or {})
     return {
         "too_short": m["n_words"] < 10,
         "repetitive": 100 * m["n_repeat_words"] > 20 * m["n_words"],
-        "symbols": 10 * m["n_symbols"] > m["word_chars"],
-        "repeated_lines": 10 * m["n_dup_lines"] > 3 * m["n_lines"],
+        "symbols": 10 * m["n_symbols"] * by["symbols"] > m["word_chars"],
+        "repeated_lines": 10 * m["n_dup_lines"] * by["repeated_lines"] > 3 * m["n_lines"],
     }
 
 
@@ -94,7 +104,7 @@ def host_rates(failed: DataFrame, rules: list[str]) -> DataFrame:
 
     ``failed`` has host_key and a boolean column for each rule. Returns one row per host: host_key,
     n_docs and, for each rule, its rate: (failures + a) / (documents + a + b), with a and b from
-    the mean and the spread of the rates over hosts.
+    the mean and the spread of the rates over hosts; and, as <rule>_excess, that rate over the mean.
     """
     hosts = saved(
         failed.groupBy("host_key").agg(
@@ -109,39 +119,44 @@ def host_rates(failed: DataFrame, rules: list[str]) -> DataFrame:
         F.avg(1 / n).alias("inverse"),
     ).first()
 
-    def shrunk(rule: str) -> Column:
+    def shrunk(rule: str) -> list[Column]:
         mean = p[f"{rule}_mean"] or 0.0
         strength = prior_strength(mean, p[f"{rule}_var"] or 0.0, p["inverse"] or 0.0)
-        return ((F.col(rule) + mean * strength) / (n + strength)).alias(rule)
+        rate = (F.col(rule) + mean * strength) / (n + strength)
+        return [rate.alias(rule), (rate / mean if mean else F.lit(1.0)).alias(f"{rule}_excess")]
 
-    return hosts.select("host_key", "n_docs", *[shrunk(r) for r in rules])
+    return hosts.select("host_key", "n_docs", *[c for r in rules for c in shrunk(r)])
 
 
-def judge(docs: DataFrame, host: str = "source", worst_rate: float = 0.5) -> DataFrame:
+def judge(docs: DataFrame, host: str = "source", worst_rate: float = 0.5, drop: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` with a struct column ``quality``: the measures, base_failed, host_failed and kept.
 
-    A document is kept if it passes all rules itself and none has a shrunken failure rate above
-    ``worst_rate`` on its host. Needs text and the host column; others pass through, and one named
-    quality gives the new column a leading underscore (it is the last one). A NULL text has no
-    words and fails. Documents without a host form a host of their own. Equal rows are judged
-    alike, each on its own; an empty table gives an empty result.
+    base_failed tells of BASE_RULES alone. A document is kept if it passes these, passes HOST_RULES at
+    the limits of its host, and no rule has a shrunken failure rate above ``worst_rate`` there. Needs
+    text and the host column; others pass through, and one named quality gives the new column a leading
+    underscore (it is the last one). Columns named in ``drop``, such as a text that is not needed any
+    more, are left out. The measured table is saved, so it is measured once. A NULL text has no words and
+    fails. Documents without a host form a host of their own. Equal rows are judged alike, each on its
+    own; an empty table gives an empty result.
     """
     key, m, out = (free_name(docs, n) for n in ("quality_host", "quality_measures", "quality"))
-    measured = docs.withColumns({key: group_key(F.col(host)), m: measure("text")})
-    rules = failures(F.col(m))
+    measured = saved(docs.withColumns({key: group_key(F.col(host)), m: measure("text")}).drop(*drop), "host-measures")
     rates = host_rates(
-        measured.select(F.col(key).alias("host_key"), *[v.alias(r) for r, v in rules.items()]), list(rules)
-    )
-    bad = free_name(measured, "quality_bad_host")
-    verdicts = rates.select(
-        F.col("host_key").alias(key), (F.greatest(*[F.col(r) for r in rules]) > worst_rate).alias(bad)
+        measured.select(F.col(key).alias("host_key"), *[v.alias(r) for r, v in failures(F.col(m)).items()]),
+        [*BASE_RULES, *HOST_RULES],
     )
-    base = reduce(or_, rules.values())
+    host_verdict = free_name(measured, "quality_verdict")
+    strictness = [F.least(F.greatest(F.col(f"{r}_excess"), F.lit(1.0)), F.lit(STRICTEST)).alias(r) for r in HOST_RULES]
+    verdicts = rates.select(F.col("host_key").alias(key), F.struct(
+        (F.greatest(*[F.col(r) for r in (*BASE_RULES, *HOST_RULES)]) > worst_rate).alias("failed"), *strictness
+    ).alias(host_verdict))
+    v = F.col(host_verdict)
+    failed = failures(F.col(m), {r: v[r] for r in HOST_RULES})
     return measured.join(verdicts, key).select(
-        *[F.col(f"`{c}`") for c in docs.columns],
+        *[F.col(f"`{c}`") for c in docs.columns if c not in drop],
         F.struct(
-            F.col(f"{m}.*"), base.alias("base_failed"), F.col(bad).alias("host_failed"),
-            (~base & ~F.col(bad)).alias("kept"),
+            F.col(f"{m}.*"), reduce(or_, [failed[r] for r in BASE_RULES]).alias("base_failed"),
+            v["failed"].alias("host_failed"), (~reduce(or_, failed.values()) & ~v["failed"]).alias("kept"),
         ).alias(out),
     )
 

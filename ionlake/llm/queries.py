@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ionlake.llm import (
-    byte_pairs, fingerprints, host_rules, languages, main_text, mixing, near_duplicates, pieces, repeated_passages,
+    byte_pairs, host_rules, languages, main_text, mixing, near_duplicates, pieces, repeated_passages,
     sharding, site_quality, whitening,
 )
 from ionlake.llm.tables import documents
@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:
     """Judge all documents by their own measures and by the failure rates of their source."""
-    judged = host_rules.judge(documents(spark, root).select("doc_id", "text", "source"))
+    judged = host_rules.judge(documents(spark, root).select("doc_id", "text", "source"), drop=("text",))
     return judged.select("doc_id", "quality.*")
 
 
@@ -68,24 +68,6 @@ def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return whitening.whiten(read_table(spark, root, "embeddings"))
 
 
-def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint all documents and a copy of each whose last half comes from the next one, and
-    tell how near the copy and the next document are."""
-    edited = fingerprints.spliced(F.col("text"), F.col("next_text"))
-    rows = fingerprints.with_next_text(documents(spark, root)).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"),
-        F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
-        fingerprints.fingerprint("text").alias("fingerprint"),
-        fingerprints.fingerprint(edited).alias("edited_fingerprint"),
-        fingerprints.fingerprint("next_text").alias("next_fingerprint"),
-    )
-    return rows.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
-    )
-
-
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predict the language of all documents from filters learnt on four fifths of them."""
     docs = documents(spark, root).select("doc_id", "text", "lang")

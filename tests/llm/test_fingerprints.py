@@ -1,8 +1,10 @@
+import math
 import random
 
-from pyspark.sql import functions as F
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from ionlake.llm.fingerprints import digest, fingerprint, likeness, likenesses, spliced, with_next_text
+from ionlake.llm.fingerprints import digest, fingerprint, likeness, likenesses
 
 
 def words(seed, n):
@@ -24,24 +26,31 @@ def test_short_texts_have_fingerprints():
     assert len({len(digest(t)) for t in (None, "a", "ab", "abc", "ä" * 10**6)}) == 1
 
 
-def test_each_document_sees_the_next_one_across_ranges(make_docs):
-    ids = [3 * i - 50 for i in range(200)]
-    rows = [(i, None if i == 1 else f"text {i}") for i in ids]
-    random.Random(5).shuffle(rows)
-    found = {r["doc_id"]: r["next_text"] for r in with_next_text(make_docs(rows), rows_per_range=7).collect()}
-    assert found == {i: "" if j == 1 else f"text {j}" for i, j in zip(ids, ids[1:] + ids[:1])}
+def brute_digest(text):
+    """Bucket counts one triplet at a time, and each bucket's quarter by sorting them all."""
+    data = text.encode()
+    counts = [0] * 256
+    for a, b, c in zip(data, data[1:], data[2:]):
+        counts[(a + 256 * b + 65536 * c) * 2654435761 % 2**32 >> 24] += 1
+    limits = [sorted(counts)[k] for k in (63, 127, 191)]
+    bits = "".join(f"{sum(n > limit for limit in limits):02b}" for n in counts)
+    return f"{min(255, round(8 * math.log2(len(data) + 1))):02x}{int(bits, 2):0128x}"
 
 
-def test_single_repeated_and_missing_rows(make_docs):
-    assert [tuple(r) for r in with_next_text(make_docs([(7, "x")])).collect()] == [(7, "x", "x")]
-    same = with_next_text(make_docs([(7, "x"), (7, "x"), (8, "y")]))
-    assert sorted(r["next_text"] for r in same.collect()) == ["x", "x", "y"]
-    assert with_next_text(make_docs([])).collect() == []
+def brute_likeness(a, b):
+    quarters = [[int(f"{int(x[2:], 16):0512b}"[k:k + 2], 2) for k in range(0, 512, 2)] for x in (a, b)]
+    apart = sum((0, 1, 2, 6)[abs(x - y)] for x, y in zip(*quarters)) + abs(int(a[:2], 16) - int(b[:2], 16))
+    return 1 - min(apart, 416) / 416
 
 
-def test_spliced_text_and_columns(make_docs):
-    docs = make_docs([(1, "abcde"), (2, ""), (3, "é")])
-    out = docs.select("doc_id", spliced(F.col("text"), F.lit("XYZ")).alias("t"))
-    assert {r["doc_id"]: r["t"] for r in out.collect()} == {1: "abcXY", 2: "", 3: "é"}
-    prints = docs.select(fingerprint("text").alias("f")).select(likeness("f", "f").alias("n"))
-    assert [r["n"] for r in prints.collect()] == [1.0] * 3
+@settings(max_examples=100, deadline=None)
+@given(st.text(max_size=300), st.text(alphabet="abc é", max_size=300))
+def test_digest_and_difference_equal_a_plain_count(a, b):
+    assert [digest(a), digest(b)] == [brute_digest(a), brute_digest(b)]
+    assert abs(likenesses([digest(a)], [digest(b)])[0] - brute_likeness(digest(a), digest(b))) < 1e-12
+
+
+def test_columns(make_docs):
+    docs = make_docs([(1, "abcde"), (2, ""), (3, None)])
+    prints = docs.select("doc_id", fingerprint("text").alias("f")).select("doc_id", "f", likeness("f", "f").alias("n"))
+    assert {r["doc_id"]: (r["f"], r["n"]) for r in prints.collect()} == {1: (digest("abcde"), 1.0), 2: (digest(""), 1.0), 3: (digest(""), 1.0)}

@@ -42,6 +42,27 @@ def test_every_rule_rejects_a_document_on_an_ordinary_host(make_docs):
     assert not any(q["host_failed"] for q in judged.values())
 
 
+def test_a_host_that_fails_often_gets_stricter_limits(make_docs):
+    many, some = (CLEAN + "#" * n for n in (60, 12))  # of 200 characters
+    rows = [(i, many if i % 3 == 0 else CLEAN, "bad") for i in range(300)]
+    rows += [(1000 + i, CLEAN, f"good{i % 5}") for i in range(1500)]
+    rows += [(5000, some, "bad"), (5001, some, "good1"), (5002, CLEAN, "bad")]
+    judged = {r["doc_id"]: r["quality"] for r in judge(make_docs(rows)).collect()}
+    assert [judged[i]["kept"] for i in (5000, 5001, 5002)] == [False, True, True]
+    assert not any(q["base_failed"] or q["host_failed"] for q in judged.values())
+
+
+def test_only_base_rules_count_as_base_failures(make_docs):
+    rows = [(1, CLEAN + "#" * 90, "s"), (2, "a b", "s"), (3, "go on and on now " * 9, "s"), (4, CLEAN, "s")]
+    judged = {r["doc_id"]: r["quality"] for r in judge(make_docs(rows), worst_rate=1.0).collect()}
+    assert [judged[i]["base_failed"] for i in (1, 2, 3, 4)] == [False, True, True, False]
+    assert [i for i in judged if judged[i]["kept"]] == [4]
+
+
+def test_a_text_that_is_not_needed_can_be_dropped(make_docs):
+    assert judge(make_docs([(1, CLEAN)]), drop=("text", "lang")).columns == ["doc_id", "source", "n_chars", "quality"]
+
+
 def test_odd_rows_and_clashing_columns(make_docs):
     rows = [(1, None), (1, None), (2, ""), (3, CLEAN), (3, CLEAN), (4, CLEAN), (5, CLEAN)]
     docs = make_docs(rows).selectExpr("*", "1 AS quality", "2 AS n_words")
