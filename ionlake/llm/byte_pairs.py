@@ -32,7 +32,8 @@ from ionlake.llm.hashing import mixed, parts, prefix_sums
 
 #: The split pattern that belongs to the common English vocabulary of about 50,000 entries.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A task forgets the pieces it has joined beyond this many, which bounds its memory, not its results.
+#: A worker keeps the ids of this many joined pieces, and those of as many before them. This bounds its
+#: memory, not its results.
 TABLE_SIZE = 400_000
 #: Characters of a batch that are encoded together, which keeps the memory for ids small.
 STEP = 1_000_000
@@ -84,33 +85,36 @@ class PerfectHash:
         return np.where(self.keys[slots] == keys, self.place[slots], -1)
 
 
-def joined(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one piece: its bytes, joined in the order of the ranks."""
-    n, rank_of = len(piece), ranks.get
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    #: Rank of each part joined with the one after it. A heap entry of another rank is out of date.
-    rank = [rank_of(piece[i : i + 2]) for i in range(n)]
-    rank[-1] = None
-    heap = [(r << 32) + i for i, r in enumerate(rank) if r is not None]
+def joined(piece: bytes, ranks: dict[bytes, int], first: list[list[int | None]]) -> list[int]:
+    """Ids of one piece: its bytes, joined in the order of the ranks; ``first`` has the rank of every
+    pair of bytes."""
+    n, rank_of, push, pop = len(piece), ranks.get, heapq.heappush, heapq.heappop
+    after, before = list(range(1, n + 2)), list(range(-1, n))
+    # Rank of each part joined with the one after it. A heap entry of another rank is out of date.
+    rank = [first[a][b] for a, b in zip(piece, piece[1:])]
+    heap = [r << 32 | i for i, r in enumerate(rank) if r is not None]
+    rank.append(None)
     heapq.heapify(heap)
     while heap:
-        entry = heapq.heappop(heap)
+        entry = pop(heap)
         i = entry & 0xFFFFFFFF
         if rank[i] != entry >> 32:
             continue
         gone = after[i]
         stop = after[i] = after[gone]
-        rank[i] = rank[gone] = None
+        rank[gone] = None
         if stop < n:
             before[stop] = i
             r = rank[i] = rank_of(piece[i : after[stop]])
             if r is not None:
-                heapq.heappush(heap, (r << 32) + i)
+                push(heap, r << 32 | i)
+        else:
+            rank[i] = None
         if i:
             left = before[i]
             r = rank[left] = rank_of(piece[left:stop])
             if r is not None:
-                heapq.heappush(heap, (r << 32) + left)
+                push(heap, r << 32 | left)
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : after[i]]])
@@ -132,7 +136,9 @@ class BytePairs:
         self.bytes = [b""] * (max(ranks.values()) + 1)
         for entry, rank in ranks.items():
             self.bytes[rank] = entry
+        self.pairs = [[ranks.get(bytes((a, b))) for b in range(256)] for a in range(256)]
         self.joined: dict[int, bytes] = {}  # ids as 32-bit integers
+        self.earlier: dict[int, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -152,12 +158,14 @@ class BytePairs:
         if len(missed):
             distinct, first, which = np.unique(keys[missed], return_index=True, return_inverse=True)
             if len(self.joined) > TABLE_SIZE:
-                self.joined.clear()
+                self.earlier, self.joined = self.joined, {}
             more = []
             for key, k in zip(distinct.tolist(), missed[first].tolist()):
                 if (known := self.joined.get(key)) is None:
-                    piece = data[starts[k] : stops[k]].tobytes()
-                    known = self.joined[key] = array("i", joined(piece, self.ranks)).tobytes()
+                    if (known := self.earlier.get(key)) is None:
+                        piece = data[starts[k] : stops[k]].tobytes()
+                        known = array("i", joined(piece, self.ranks, self.pairs)).tobytes()
+                    self.joined[key] = known
                 more.append(known)
             size = np.array([len(m) // 4 for m in more])
             sizes[missed] = size[which]
