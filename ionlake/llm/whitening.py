@@ -248,6 +248,17 @@ def identity_error(vectors: DataFrame, dims: int, whitening: Whitening) -> float
     return float(np.abs(sums[1:, 1:] - np.outer(sums[0, 1:], sums[0, 1:]) - np.eye(some)).max())
 
 
+def deviations(rows: np.ndarray, whitening: Whitening) -> pd.Series:
+    """Squared distances of n times each row from the sum of all, exact; NULL beyond the range of long."""
+    n, sums = whitening.n, whitening.sums
+    about = ((rows.astype(float) * n - sums) ** 2).sum(axis=1)
+    found = pd.Series(((rows * n - sums) ** 2).sum(axis=1), dtype="Int64")
+    for k in np.flatnonzero(about > 2**62):
+        exact = sum((n * x - s) ** 2 for x, s in zip(rows[k].tolist(), sums.tolist()))
+        found[k] = exact if exact < 2**63 else pd.NA
+    return found
+
+
 def fixed_point(vector: Column, scale: int = 256) -> Column:
     """Vector entries as whole multiples of 1 / ``scale``, rounded down; NULL for a vector that is NULL
     or has NULL or non-finite entries."""
@@ -279,19 +290,15 @@ def whiten(rows: DataFrame, row_id: str = "vec_id", vector: str = "embedding", m
         return spark.createDataFrame([], schema)
     error = identity_error(vectors, dims, model)
 
-    @F.pandas_udf("array<double>")
-    def whitened(x: pd.Series) -> pd.Series:
-        return pd.Series(list(model.apply(np.stack(x.to_list()))), dtype=object) if len(x) else x
-
-    def squared(x: Column, total: Column) -> Column:
-        apart = F.try_subtract(F.try_multiply(x, F.lit(model.n)), total)
-        return F.try_multiply(apart, apart)
+    @F.pandas_udf("deviation long, whitened array<double>")
+    def placed(x: pd.Series) -> pd.DataFrame:
+        rows = np.array(x.to_list(), np.int64).reshape(-1, dims)
+        return pd.DataFrame({"deviation": deviations(rows, model), "whitened": list(model.apply(rows))})
 
-    sums = F.lit(model.sums.tolist()).cast("array<long>")
-    deviation = F.aggregate(F.zip_with("x", sums, squared), F.lit(0).cast("long"), F.try_add)
     shares = F.lit((model.eigenvalues / model.variance).tolist())
     return (
-        points.select("row_id", deviation.alias("deviation"), F.posexplode(whitened("x")).alias("k", "whitened"))
+        points.select("row_id", placed("x").alias("placed"))
+        .select("row_id", "placed.deviation", F.posexplode("placed.whitened").alias("k", "whitened"))
         .select(
             F.col("row_id").alias(row_id), (F.col("k") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
             "deviation", "whitened", shares[F.col("k")].alias("explained"), F.lit(error).alias("identity_error"),
