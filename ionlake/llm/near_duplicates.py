@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from ionlake.llm.hashing import mixed, shingles
-from ionlake.llm.tables import free_name
+from ionlake.llm.tables import free_name, looked_up
 from ionlake.session import saved
 
 #: A shingle found in more prefixes than this makes their documents crowded.
@@ -327,8 +327,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """doc_id, n_shingles and component_id for every row of ``docs`` (which needs doc_id and text).
 
     component_id is the smallest doc_id of the group. Texts with fewer than ``width`` words have
-    one shingle, all their words; NULL and wordless texts have none and stay alone. Rows with the
-    same doc_id are one document that has all their links. An empty table gives an empty result.
+    one shingle, all their words; NULL and wordless texts have none and stay alone. Different texts
+    must have different ids; rows that occur twice are in the same group. An empty table gives an empty
+    result.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -340,16 +341,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     crowded = found.where("b IS NULL").select("a").union(sets.where("crowded").select("doc_id")).distinct()
     crowded = saved(crowded.withColumnRenamed("a", "doc_id"), "near-crowded")
     needed = saved(pairs.select("a").union(pairs.select("b")).union(crowded).distinct().toDF("doc_id"), "near-needed")
-    texts = saved(docs.join(needed, "doc_id").dropDuplicates(["doc_id"]), "near-texts")
+    texts = saved(looked_up(docs, needed, "doc_id", "left_semi"), "near-texts")
     links = compared(pairs, texts, width, percent).where("linked").select("a", "b")
     links = links.union(crowded_links(texts.join(crowded, "doc_id"), frequent, width, percent))
     labels = components(links)
     members = surveyed.where("token IS NULL").select("doc_id", "n_shingles", "set_key")
-    first = members.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    first = first.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select(
-        "set_key", F.coalesce("component", "first").alias("component_id")
-    )
-    return members.join(first, "set_key", "left").select(
+    first = members.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    first = first.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").where("n > 1 OR component < first")
+    first = saved(first.select("set_key", F.coalesce("component", "first").alias("component_id")), "near-sets-of-groups")
+    return looked_up(members, first, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ionlake.llm.hashing import mixed, parts, prefix_sums
-from ionlake.llm.tables import free_name
+from ionlake.llm.tables import free_name, looked_up
 from ionlake.session import saved
 
 LENGTH = 400
@@ -82,11 +82,34 @@ def batched(batches: Iterator[pa.RecordBatch], length: int, columns: list[str],
         yield flush()
 
 
-def with_repeated(rows: DataFrame) -> DataFrame:
-    """The rows whose key occurs at least twice or is 0; one shuffle serves to count and to join."""
-    dealt = rows.repartition("key")
-    often = dealt.groupBy("key").count().where("count > 1 OR key = 0").select("key")
-    return dealt.join(often, "key", "left_semi")
+def merged(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.RecordBatch]:
+    """Let one row stand for all of a batch that are equal in the columns ``by``.
+
+    It carries their number, ``n``. The others, with n = 0, are known to be repeated and get keys of
+    their own, so that a passage found everywhere is dealt over all tasks instead of one. The same goes
+    for rows with key 0.
+    """
+    for batch in batches:
+        values = [batch.column(c).to_numpy() for c in by]
+        order = np.lexsort(values[::-1])
+        new = np.concatenate(([True], np.logical_or.reduce([np.diff(v[order]) != 0 for v in values])))[: len(order)]
+        n = np.zeros(len(order), np.int64)
+        n[order[new]] = np.diff(np.append(np.flatnonzero(new), len(order)))
+        key = batch.column("key").to_numpy()
+        n[key == 0] = 0
+        place = mixed(batch.column("doc_id").to_numpy().view(np.uint64)) + np.arange(len(order), dtype=np.uint64)
+        columns = dict(zip(batch.schema.names, batch.columns)) | {"key": pa.array(np.where(n > 0, key, mixed(place).view(np.int64)))}
+        yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(n)], [*columns, "n"])
+
+
+def with_repeated(texts: DataFrame, length: int, columns: list[str], rows_of) -> DataFrame:
+    """The rows that ``rows_of`` gives for all texts and whose key occurs at least twice or is 0, with
+    ``all``, the number of rows that share the key (0 where it is not known)."""
+    by = [c for c in ("key", "around") if c in columns]
+    rows = texts.mapInArrow(
+        lambda b: merged(batched(b, length, columns, rows_of), by), ", ".join(f"{c} long" for c in [*columns, "n"])
+    )
+    return rows.withColumn("all", F.sum("n").over(Window.partitionBy("key"))).where("all > 1 OR n = 0")
 
 
 def candidates(texts: DataFrame, length: int) -> DataFrame:
@@ -102,25 +125,7 @@ def candidates(texts: DataFrame, length: int) -> DataFrame:
             keys = np.append(keys, 0)
         return [keys]
 
-    rows = texts.mapInArrow(lambda b: batched(b, length, ["doc_id", "key"], rows_of), "doc_id long, key long")
-    return with_repeated(rows).select("doc_id").distinct()
-
-
-def merged_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Let one suffix stand for all of a batch that share its surroundings.
-
-    It carries their number, ``n``. The others, with n = 0, get keys of their own, so that a passage
-    found everywhere is dealt over all tasks instead of one.
-    """
-    for batch in batches:
-        key, around = (batch.column(c).to_numpy() for c in ("key", "around"))
-        order = np.lexsort((around, key))
-        new = np.concatenate(([True], (np.diff(key[order]) != 0) | (np.diff(around[order]) != 0)))[: len(order)]
-        n = np.zeros(len(order), np.int64)
-        n[order[new]] = np.diff(np.append(np.flatnonzero(new), len(order)))
-        place = mixed(batch.column("doc_id").to_numpy().view(np.uint64)) + batch.column("pos").to_numpy().view(np.uint64)
-        key = np.where(n > 0, key, mixed(place).view(np.int64))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(key), pa.array(around), pa.array(n)], [*batch.schema.names, "n"])
+    return with_repeated(texts, length, ["doc_id", "key"], rows_of).select("doc_id").distinct()
 
 
 def suffix_classes(texts: DataFrame, length: int) -> DataFrame:
@@ -137,14 +142,9 @@ def suffix_classes(texts: DataFrame, length: int) -> DataFrame:
         key = text.hashes(pos, pos + length - reach)
         return [pos, end, key, text.hashes(start, end) ^ (pos - start).astype(np.uint64)]
 
-    columns = ["doc_id", "pos", "end", "key", "around"]
-    rows = texts.mapInArrow(
-        lambda b: merged_suffixes(batched(b, length, columns, rows_of)), ", ".join(f"{c} long" for c in [*columns, "n"])
-    )
     same = Window.partitionBy("key", "around")
     rows = (
-        rows.withColumn("all", F.sum("n").over(Window.partitionBy("key")))
-        .where("all > 1 OR n = 0")
+        with_repeated(texts, length, ["doc_id", "pos", "end", "key", "around"], rows_of)
         .withColumn("same", F.sum("n").over(same))
         .withColumn("first", F.row_number().over(same.orderBy("doc_id", "pos")) == 1)
     )
@@ -169,13 +169,11 @@ def single_strings(texts: DataFrame, classes: DataFrame, length: int) -> DataFra
         return [start, text.hashes(start, start + length)]
 
     open_ = classes.where("open").groupBy("doc_id").agg(F.collect_list("pos").alias("open"))
-    rows = texts.join(open_, "doc_id", "left").mapInArrow(
-        lambda b: batched(b, length, ["doc_id", "start", "key"], rows_of), "doc_id long, start long, key long"
-    )
-    return with_repeated(rows).select("doc_id", "start")
+    texts = texts.join(open_, "doc_id", "left")
+    return with_repeated(texts, length, ["doc_id", "start", "key"], rows_of).select("doc_id", "start")
 
 
-def merged(spans: list) -> list[tuple[int, int]]:
+def joined(spans: list) -> list[tuple[int, int]]:
     """The same spans in order, joined where they touch or overlap."""
     out: list[tuple[int, int]] = []
     for start, end in sorted((s["start"], s["end"]) for s in spans):
@@ -199,7 +197,7 @@ def without(text: str, runs: list[tuple[int, int]]) -> bytes:
 def cut_report(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     """Bytes that go, in how many runs, and the digest of what is left."""
     rows = []
-    for text, holes in zip(texts, map(merged, spans)):
+    for text, holes in zip(texts, map(joined, spans)):
         rows.append((sum(b - a for a, b in holes), len(holes), hashlib.sha256(without(text, holes)).hexdigest()))
     return pd.DataFrame(rows, columns=["n_removed", "n_spans", "sha256"])
 
@@ -208,7 +206,7 @@ def cut_report(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
 def cut_text(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """What is left of each text; the text itself where spans are NULL."""
     return pd.Series([
-        t if s is None else without(t, merged(s)).decode(errors="ignore") for t, s in zip(texts, spans)
+        t if s is None else without(t, joined(s)).decode(errors="ignore") for t, s in zip(texts, spans)
     ], dtype=object)
 
 
@@ -225,10 +223,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         docs.select("doc_id", F.octet_length("text").alias("size"), F.md5("text").alias("key")), "repeats-texts"
     )
     groups = same.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copied = saved(same.join(groups, "key").select("doc_id", "size", "first"), "repeats-copies")
-    texts = docs.join(copied.where("doc_id > first").select("doc_id"), "doc_id", "left_anti")
+    groups = saved(groups, "repeats-groups")
+    copied = saved(looked_up(same, groups, "key", "inner").select("doc_id", "size", "first"), "repeats-copies")
+    texts = looked_up(docs, copied.where("doc_id > first").select("doc_id"), "doc_id", "left_anti")
     some = saved(candidates(texts, length), "repeats-candidates")
-    texts = saved(docs.join(some, "doc_id", "left_semi"), "repeats-candidate-texts")
+    texts = saved(looked_up(docs, some, "doc_id", "left_semi"), "repeats-candidate-texts")
     classes = saved(suffix_classes(texts, length), "repeats-suffixes")
     strings = single_strings(texts, classes, length)
     whole = classes.where(f"shared AND end - start >= {length}").select("doc_id", "start", "end")
