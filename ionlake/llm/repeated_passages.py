@@ -192,14 +192,16 @@ def without(text: str, runs: list[tuple[int, int]]) -> bytes:
 
 
 @F.pandas_udf(StructType([
-    StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("sha256", StringType())
+    StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("sha256", StringType()),
+    StructField("text", StringType()),
 ]))
 def cut_report(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    """Bytes that go, in how many runs, and the digest of what is left."""
+    """Bytes that go, in how many runs, and what is left: the digest of its bytes, and its text."""
     rows = []
     for text, holes in zip(texts, map(joined, spans)):
-        rows.append((sum(b - a for a, b in holes), len(holes), hashlib.sha256(without(text, holes)).hexdigest()))
-    return pd.DataFrame(rows, columns=["n_removed", "n_spans", "sha256"])
+        left = without(text, holes)
+        rows.append((sum(b - a for a, b in holes), len(holes), hashlib.sha256(left).hexdigest(), left.decode(errors="ignore")))
+    return pd.DataFrame(rows, columns=["n_removed", "n_spans", "sha256", "text"])
 
 
 @F.pandas_udf(StringType())
@@ -240,15 +242,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """For every document: doc_id, n_bytes, n_removed, n_spans (runs removed) and kept_sha256."""
+    """For every document: doc_id, n_bytes, n_removed, n_spans (runs removed), kept_sha256 (of the
+    remaining bytes) and text (the same, without characters that lost some of their bytes)."""
     text = F.coalesce("text", F.lit(""))
     changed = docs.select("doc_id", "text").join(repeated_spans(docs, length), "doc_id")
     changed = changed.select("doc_id", cut_report("text", "spans").alias("cut"))
     return docs.select(
-        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("whole")
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("whole"),
+        text.alias("whole_text"),
     ).join(changed.dropDuplicates(["doc_id"]), "doc_id", "left").select(
         "doc_id", "n_bytes", F.coalesce("cut.n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("cut.n_spans", F.lit(0)).alias("n_spans"), F.coalesce("cut.sha256", "whole").alias("kept_sha256"),
+        F.coalesce("cut.text", "whole_text").alias("text"),
     )
 
 

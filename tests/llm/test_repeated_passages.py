@@ -19,7 +19,7 @@ def brute_report(rows, length):
                 gone[i : i + length] = b"\1" * length
         left = bytes(b for b, g in zip(d, gone) if not g)
         runs = sum(1 for i, g in enumerate(gone) if g and (i == 0 or not gone[i - 1]))
-        out[doc_id] = (len(d), sum(gone), runs, hashlib.sha256(left).hexdigest())
+        out[doc_id] = (len(d), sum(gone), runs, hashlib.sha256(left).hexdigest(), left.decode(errors="ignore"))
     return out
 
 
