@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -304,6 +305,54 @@ def evaluate_intensity_model(psms: DataFrame, catalog: DataFrame, acquisitions:
     return tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("psm_count")).join(wide, keys)
 
 
+def validate_models_on_targets(lib: DataFrame, targets: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
+    """Fit both predictors on the library without the target proteins, save them, and report in one row
+    how well they predict those proteins: the precursors a predictor can be asked for, the median scores
+    of their shared fragments, the peptides with a retention time, its correlation and 95% error window.
+
+    Precursors that the intensity model cannot featurise have no scores. Without target rows the counts
+    are 0 and the scores NULL."""
+    spark = lib.sparkSession
+    parts = saved(target_split(lib, targets), "target-split")
+    test, train = (parts.where(F.col("split") == p).drop("split") for p in ("test", "train"))
+
+    rt_of = lambda rows: K.export_rt_dataset(rows).where("RT IS NOT NULL")
+    rt_model = MD.fit_rt_model(FT.encode_rt_sequences(rt_of(train), "sequence", observed="RT"))
+    rt_model.save(spark, f"{out_dir}/rt_model")
+
+    asked = K.export_precursor_requests(train).withColumnsRenamed({"modification": "modinfo"}).withColumn("spec", F.lit(""))
+    keys = {"ModifiedPeptide": "ModifiedPeptide", "charge": "PrecursorCharge"}
+    sites = FT.featurize_sites(FT.filter_model_eligible(asked), catalog, None, keep=("ModifiedPeptide",)).withColumnsRenamed(keys)
+    sites = MD.site_vectors(sites.withColumn("charge", F.col("PrecursorCharge")))
+    known = sites.join(FT.library_targets(train), [*PRECURSOR, "site"])
+    intensity_model = MD.fit_intensity_model(known, slots=[k for k, _, _ in MD.BY_SLOTS])
+    intensity_model.save(spark, f"{out_dir}/intensity_model")
+
+    requests = saved(K.export_precursor_requests(test), "target-requests")
+    predicted = MD.predict_intensities(requests, catalog, intensity_model).select(
+        *PRECURSOR, "FragmentType", "FragmentNumber", "FragmentCharge", F.lit("noloss").alias("FragmentLossType"),
+        F.col("intensity").alias("RelativeIntensity"),
+    )
+    measured = test.where((F.col("FragmentLossType") == "noloss") & F.col("FragmentCharge").between(1, 2))
+    scores = S.shared_fragment_scores(S.pair_fragments(measured, predicted))
+    long = scores.select(F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("score")) for m in ("pcc", "sa")])))
+    medians = grouped_medians(saved(long.where("score IS NOT NULL"), "target-scores"), ["metric"], "score", "median")
+
+    observed = rt_of(test)
+    rts = saved(observed.join(MD.predict_rt(observed, [rt_model], "sequence"), F.col("sequence") == F.col("seq")).select(
+        F.col("RT").alias("observed"), "predicted"), "target-rts")
+    # One-row results, put together by a union and a global aggregate.
+    found = [
+        requests.agg(F.count("*").alias("test_precursors")),
+        medians.groupBy().agg(*[F.max(F.when(F.col("metric") == m, F.col("median"))).alias(f"median_{m}") for m in ("pcc", "sa")]),
+        observed.agg(F.count("*").alias("test_peptides")),
+        rts.agg(S.pearson("observed", "predicted").alias("rt_pearson")),
+        S.rt_error_window(rts).select(F.col("window").alias("rt_window_95")),
+    ]
+    whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+    return whole.agg(*[F.max(c).alias(c) for c in ("test_precursors", "median_pcc", "median_sa", "test_peptides", "rt_pearson", "rt_window_95")])
+
+
 def score_psms(psms: DataFrame, peaks: DataFrame, catalog: DataFrame, acquisitions: DataFrame | None,
                model: MD.IntensityModel, min_mz: float = 10.0, max_mz: float = 2100.0) -> DataFrame:
     """Per measured PSM with a spectrum: matched ion count and the Pearson r between matched

@@ -690,6 +690,14 @@ def evaluate_intensity_model(spark: SparkSession, root: str) -> DataFrame:
                                       _intensity_model(spark, root))
 
 
+def validate_models_on_targets(spark: SparkSession, root: str) -> DataFrame:
+    """How well models fitted without the target proteins predict those proteins' library spectra and
+    retention times. Saves both models."""
+    return J.validate_models_on_targets(
+        _library(spark, root), _targets(spark, root), _catalog(spark, root), _out(spark, "target_validation")
+    )
+
+
 def score_psms(spark: SparkSession, root: str) -> DataFrame:
     """Per measured PSM: matched ions and the Pearson r between matched peaks and predicted intensities."""
     return J.score_psms(_psms(spark, root), _peaks(spark, root), _catalog(spark, root), _acquisitions(spark, root),
