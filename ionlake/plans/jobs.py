@@ -30,12 +30,13 @@ from ionlake.sources.library import MAIN_NAMES, PRECURSOR
 from ionlake.sources.text import identified_psms
 
 
-def write_once(spark: SparkSession, path: str, parameters: dict, writer: Callable[[str], None]) -> bool:
+def write_once(spark: SparkSession, path: str, parameters: dict, writer: Callable[[str], None],
+               record: str | None = None) -> bool:
     """Run ``writer(path)`` unless an earlier run with the same parameters has finished it; True
     when it wrote.
 
-    The parameters stand in a text file beside the output, ``<path>.parameters``. An output of other
-    parameters is an error. ``writer`` should append: what a stopped run left behind was never
+    The parameters stand in a text file beside the output, ``<path>.parameters``, or in ``record``. An
+    output of other parameters is an error. ``writer`` should append: what a stopped run left behind was never
     committed, and readers do not see it.
     """
     jvm = spark.sparkContext._jvm
@@ -44,7 +45,7 @@ def write_once(spark: SparkSession, path: str, parameters: dict, writer: Callabl
         p = jvm.org.apache.hadoop.fs.Path(f"{name}/_SUCCESS")
         return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-    stated, record = json.dumps(parameters, sort_keys=True), f"{path}.parameters"
+    stated, record = json.dumps(parameters, sort_keys=True), record or f"{path}.parameters"
     if not exists(record):
         if exists(path):
             raise ValueError(f"{path} holds an output of unknown parameters")
@@ -109,8 +110,7 @@ def training_splits(lib: DataFrame, ratio: Sequence[float] = (9, 1), seed: int =
 def run_build_training_sets(spark: SparkSession, lib: DataFrame, out_dir: str, ratio: Sequence[float] = (9, 1),
                             seed: int = 0) -> None:
     """Write RT train and test files (digit notation) and labeled-spectra train and test files."""
-    splits = training_splits(lib, ratio, seed)
-    tagged = lib.join(splits, "row_no")
+    tagged = saved(lib.join(training_splits(lib, ratio, seed), "row_no"), "training-rows")
     for part in ("train", "test"):
         rt_part = tagged.where(F.col("rt_split") == part).select(*lib.columns)
         K.write_tsv(K.format_rt_values(K.export_rt_dataset(rt_part)), f"{out_dir}/rt_{part}")
@@ -129,7 +129,7 @@ def target_split(lib: DataFrame, targets: DataFrame) -> DataFrame:
 def run_build_training_sets_by_target(lib: DataFrame, targets: DataFrame, out_dir: str) -> None:
     """Write both parts of :func:`target_split`: each library, the test precursors and peptides as
     requests for the two predictors, and the training spectra and retention times."""
-    parts = target_split(lib, targets)
+    parts = saved(target_split(lib, targets), "target-split")
     test, train = (parts.where(F.col("split") == p).drop("split") for p in ("test", "train"))
     K.write_library(test, f"{out_dir}/test_library")
     K.write_precursor_requests(K.export_precursor_requests(test), f"{out_dir}/test_intensity_requests")
@@ -149,8 +149,12 @@ def requests_from_fasta(proteins: DataFrame, missed_cleavages: Sequence[int] = (
     every C and up to ``max_oxidations`` oxidised M, crossed with ``charges``; with the
     model-side site list and the digit notation for RT requests."""
     digest = P.digest_proteins(proteins, missed_cleavages, min_len, max_len)
-    peps = digest.select("peptide").distinct()
-    forms = P.expand_modifications(peps, {"Carbamidomethyl[C]": -1, "Oxidation[M]": max_oxidations})
+    return requests_from_peptides(digest.select("peptide").distinct(), charges, max_oxidations)
+
+
+def requests_from_peptides(peptides: DataFrame, charges: Sequence[int] = (2, 3), max_oxidations: int = 1) -> DataFrame:
+    """The requests of :func:`requests_from_fasta` for distinct peptides."""
+    forms = P.expand_modifications(peptides, {"Carbamidomethyl[C]": -1, "Oxidation[M]": max_oxidations})
     sites_text = F.array_join(
         F.transform("sites", lambda s: F.concat(s["site"].cast("string"), F.lit(","), s["mod"], F.lit(";"))), ""
     )
@@ -161,16 +165,33 @@ def requests_from_fasta(proteins: DataFrame, missed_cleavages: Sequence[int] = (
     )
 
 
-def run_requests_from_fasta(spark: SparkSession, proteins: DataFrame, out_dir: str, **kwargs) -> None:
-    """Write the intensity request file (``peptide, modification, charge``) and the RT request
-    file (digit sequence with RT ``0.0000``). A file that an earlier run with the same proteins and
-    arguments has finished is kept, so a re-run after a stop duplicates no request."""
-    req = requests_from_fasta(proteins, **kwargs)
-    asked = {"proteins": [int(x or 0) for x in table_state(proteins)], **kwargs}
-    ion_rows = req.select(F.col("StrippedPeptide").alias("peptide"), "modification", F.col("PrecursorCharge").alias("charge"))
-    write_once(spark, f"{out_dir}/intensity_requests", asked, lambda p: K.write_tsv(ion_rows, p, mode="append"))
-    rt_rows = K.rt_request_rows(req, "rt_sequence")
-    write_once(spark, f"{out_dir}/rt_requests", asked, lambda p: K.write_tsv(rt_rows, p, mode="append"))
+def run_requests_from_fasta(spark: SparkSession, proteins: DataFrame, out_dir: str, missed_cleavages: Sequence[int] = (0, 1, 2),
+                            min_len: int = 7, max_len: int = 33, charges: Sequence[int] = (2, 3), max_oxidations: int = 1,
+                            ranges: int = 4) -> DataFrame:
+    """Write the intensity request file (``peptide, modification, charge``) and the RT request file
+    (digit sequence with RT ``0.0000``), and return all requests.
+
+    The proteome is digested once, into ``peptides``, and its requests are written in ``ranges`` of
+    peptides by their hash, each a folder of its own. A run with the same proteins and arguments after a
+    stop writes only what is not finished, so no request is missing and none stands there twice."""
+    asked = {"proteins": [int(x or 0) for x in table_state(proteins)], "missed_cleavages": [*missed_cleavages], "min_len": min_len,
+             "max_len": max_len, "charges": [*charges], "max_oxidations": max_oxidations, "ranges": ranges}
+    digest = P.digest_proteins(proteins, missed_cleavages, min_len, max_len).select("peptide").distinct()
+    part = F.pmod(F.xxhash64("peptide"), F.lit(ranges)).cast("int").alias("part")
+    write_once(spark, f"{out_dir}/peptides", asked,
+               lambda p: digest.select("peptide", part).write.mode("append").partitionBy("part").parquet(p))
+    peptides = spark.read.schema("peptide string, part int").parquet(f"{out_dir}/peptides")
+    files = {
+        "intensity_requests": lambda req: req.select(
+            F.col("StrippedPeptide").alias("peptide"), "modification", F.col("PrecursorCharge").alias("charge")),
+        "rt_requests": lambda req: K.rt_request_rows(req, "rt_sequence"),
+    }
+    for k in range(ranges):
+        req = requests_from_peptides(peptides.where(F.col("part") == k), charges, max_oxidations)
+        for name, rows in files.items():
+            write_once(spark, f"{out_dir}/{name}/part={k}", asked, lambda p: K.write_tsv(rows(req), p, mode="append"),
+                       record=f"{out_dir}/finished/{name}-{k}")
+    return requests_from_peptides(peptides, charges, max_oxidations)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -403,8 +403,7 @@ def apply_substitutions(spark: SparkSession, root: str) -> DataFrame:
 def requests_from_fasta(spark: SparkSession, root: str) -> DataFrame:
     """Prediction requests for the proteome: fixed carbamidomethyl C, at most one oxidised M, charges 2 and 3.
     Writes the request files of both predictors."""
-    J.run_requests_from_fasta(spark, _proteins(spark, root), _out(spark, "requests"))
-    return _requests(spark, root)
+    return J.run_requests_from_fasta(spark, _proteins(spark, root), _out(spark, "requests"))
 
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:

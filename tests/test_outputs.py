@@ -33,6 +33,29 @@ def test_requests_go_on_only_with_the_same_parameters(spark, sf0001, scratch):
         J.run_requests_from_fasta(spark, proteins, scratch, charges=[2, 3])
 
 
+def test_requests_go_on_after_a_stop(spark, sf0001, scratch, monkeypatch):
+    proteins, write, written = Q._proteins(spark, sf0001).limit(20), J.K.write_tsv, []
+
+    def stops(df, path, **options):
+        if len(written) == 3:
+            raise RuntimeError("stopped")
+        write(df, path, **options)
+        written.append(path)
+
+    monkeypatch.setattr(J.K, "write_tsv", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        J.run_requests_from_fasta(spark, proteins, scratch)
+    before = [*written]
+    monkeypatch.setattr(J.K, "write_tsv", lambda df, path, **options: (write(df, path, **options), written.append(path)))
+    requests = J.run_requests_from_fasta(spark, proteins, scratch)
+    assert len(before) == 3 and len(written) == len(set(written)) == 8
+    found = [(r["peptide"], r["modification"] or "", int(r["charge"])) for r in read(spark, f"{scratch}/intensity_requests").collect()]
+    expected = [(r["StrippedPeptide"], r["modification"], r["PrecursorCharge"]) for r in J.requests_from_fasta(proteins).collect()]
+    assert sorted(found) == sorted(expected) and requests.count() == len(expected)
+    rts = [r["sequence"] for r in read(spark, f"{scratch}/rt_requests").collect()]
+    assert len(rts) == len(set(rts)) == requests.select("rt_sequence").distinct().count()
+
+
 def test_target_sets_are_written_apart(spark, sf0001, scratch):
     lib, targets = Q._library(spark, sf0001), Q._targets(spark, sf0001)
     J.run_build_training_sets_by_target(lib, targets, scratch)
