@@ -196,12 +196,17 @@ def without(text: str, runs: list[tuple[int, int]]) -> bytes:
     StructField("text", StringType()),
 ]))
 def cut_report(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    """Bytes that go, in how many runs, and what is left: the digest of its bytes, and its text."""
+    """Bytes that go, in how many runs, and what is left: the digest of its bytes, and its text. NULL
+    where spans are."""
     rows = []
-    for text, holes in zip(texts, map(joined, spans)):
+    for text, found in zip(texts, spans):
+        if found is None:
+            rows.append((None,) * 4)
+            continue
+        holes = joined(found)
         left = without(text, holes)
         rows.append((sum(b - a for a, b in holes), len(holes), hashlib.sha256(left).hexdigest(), left.decode(errors="ignore")))
-    return pd.DataFrame(rows, columns=["n_removed", "n_spans", "sha256", "text"])
+    return pd.DataFrame(rows, columns=["n_removed", "n_spans", "sha256", "text"], dtype=object)
 
 
 @F.pandas_udf(StringType())
@@ -245,15 +250,14 @@ def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """For every document: doc_id, n_bytes, n_removed, n_spans (runs removed), kept_sha256 (of the
     remaining bytes) and text (the same, without characters that lost some of their bytes)."""
     text = F.coalesce("text", F.lit(""))
-    changed = docs.select("doc_id", "text").join(repeated_spans(docs, length), "doc_id")
-    changed = changed.select("doc_id", cut_report("text", "spans").alias("cut"))
-    return docs.select(
-        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("whole"),
-        text.alias("whole_text"),
-    ).join(changed.dropDuplicates(["doc_id"]), "doc_id", "left").select(
-        "doc_id", "n_bytes", F.coalesce("cut.n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("cut.n_spans", F.lit(0)).alias("n_spans"), F.coalesce("cut.sha256", "whole").alias("kept_sha256"),
-        F.coalesce("cut.text", "whole_text").alias("text"),
+    # Only texts with something to remove are sent to Python.
+    found = docs.select("doc_id", text.alias("text")).join(repeated_spans(docs, length), "doc_id", "left")
+    cut = cut_report(F.when(F.col("spans").isNotNull(), F.col("text")), "spans")
+    return found.select("doc_id", "text", cut.alias("cut")).select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.coalesce("cut.n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("cut.n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("cut.sha256", F.sha2(F.col("text").cast("binary"), 256)).alias("kept_sha256"),
+        F.coalesce("cut.text", "text").alias("text"),
     )
 
 
