@@ -17,6 +17,8 @@ apply them at peptide grain (after a ``distinct``) where they can.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ MARK_PATTERN = r"\[[^\]]*\]"
 
 SITE_STRUCT = "struct<site:int,mod:string>"
 
+# Residues that a modification named without its residue can sit on ('' is the N-terminus).
+MOD_PLACES = {"Carbamidomethyl": ("C",), "Oxidation": ("M",), "Phospho": ("S", "T", "Y"), "Acetyl": ("",)}
+
+# Short names that search tools write for the same modifications.
+ALIASES = {"ph": "Phospho", "phos": "Phospho", "ox": "Oxidation", "oxi": "Oxidation", "ac": "Acetyl"}
+
 
 def record(**fields: Column) -> Column:
     """A struct with the given field names, built with explicit names so that the names hold
@@ -77,6 +85,71 @@ def marks(modified_peptide: Column) -> Column:
     return F.transform(found, one)
 
 
+def resolved_aliases(aliases: Mapping[str, str]) -> dict[str, str]:
+    """Lower-case names with the modification each stands for. An alias may point to another one;
+    aliases that only point to each other, or to no modification, are an error."""
+    steps = {k.lower(): v for k, v in aliases.items()}
+    known = {m.lower(): m for m in MOD_PLACES}
+    out = dict(known)
+    for name in steps:
+        at, seen = name, set()
+        while at not in known:
+            if at in seen or at not in steps:
+                raise ValueError(f"alias {name!r} leads to no modification")
+            seen.add(at)
+            at = steps[at].lower()
+        out[name] = known[at]
+    return out
+
+
+def parse_nested(text: Column, brackets: str = "()") -> Column:
+    """``struct<peptide, marks: array<struct<site, mark>>>`` of a peptide whose marks stand in the given
+    pair of brackets and may hold such brackets themselves, as in ``_(ac)AM(Oxidation (M))K_``.
+
+    One pass over the characters counts the open brackets. NULL when the brackets do not match or
+    anything but letters is left outside them.
+    """
+    opening, closing = brackets
+    start = record(peptide=F.lit(""), depth=F.lit(0), mark=F.lit(""),
+                   marks=F.array().cast("array<struct<site:int,mark:string>>"))
+
+    def step(s: Column, c: Column) -> Column:
+        inside = s["depth"] > 0
+        depth = s["depth"] + F.when(c == opening, 1).when(c == closing, -1).otherwise(0)
+        closed = inside & (depth == 0)
+        mark = record(site=F.length(s["peptide"]).cast("int"), mark=s["mark"])
+        return record(
+            peptide=F.when(inside | (depth > 0) | (c == "_"), s["peptide"]).otherwise(F.concat(s["peptide"], c)),
+            depth=depth,
+            mark=F.when(inside & ~closed, F.concat(s["mark"], c)).otherwise(F.lit("")),
+            marks=F.when(closed, F.array_append(s["marks"], mark)).otherwise(s["marks"]),
+        )
+
+    return F.aggregate(
+        F.split(text, ""), start, step,
+        lambda s: F.when((s["depth"] == 0) & s["peptide"].rlike("^[A-Za-z]+$"), record(peptide=s["peptide"], marks=s["marks"])),
+    )
+
+
+def named_sites(parsed: Column, aliases: Mapping[str, str] = ALIASES) -> Column:
+    """Sites with model-side modification names from :func:`parse_nested`. Names count in any case, as an
+    alias or with their residues behind them (``Oxidation (M)``); ``mod`` is NULL for any other mark and
+    for a modification on a residue it cannot sit on."""
+    known = F.create_map(*[F.lit(x) for pair in resolved_aliases(aliases).items() for x in pair])
+
+    def one(m: Column) -> Column:
+        name = F.try_element_at(known, F.lower(F.trim(F.regexp_replace(m["mark"], r"\s*\(.*\)\s*$", ""))))
+        residue = F.when(m["site"] == 0, F.lit("")).otherwise(F.substring(parsed["peptide"], m["site"], F.lit(1)))
+        mod = None
+        for family, residues in MOD_PLACES.items():
+            fits = (name == family) & residue.isin(*residues)
+            text = F.lit("Acetyl[ProteinN-term]") if residues == ("",) else F.concat(F.lit(family + "["), residue, F.lit("]"))
+            mod = F.when(fits, text) if mod is None else mod.when(fits, text)
+        return record(site=m["site"], mod=mod)
+
+    return F.transform(parsed["marks"], one)
+
+
 def has_only_supported(marks_col: Column) -> Column:
     """True when every mark is a supported modification."""
     return F.forall(marks_col, lambda m: m["mod"].isNotNull())
@@ -106,10 +179,17 @@ def parse_site_list(text: Column) -> Column:
     )
 
 
-def mod_display(mod: Column) -> Column:
-    """Bracket text of a model-side modification name in the current notation."""
+def mod_display(mod: Column, template: str | None = None, names: Mapping[str, str] | None = None) -> Column:
+    """Bracket text of a model-side modification name: in the current notation, or by a ``template`` in
+    which ``{mod}`` stands for the name and ``{aa}`` for its residue, such as ``({mod})``. ``names`` gives
+    other names to show, such as ``{"Phospho": "ph"}``."""
     name = F.regexp_extract(mod, r"^(.*)\[([^\[\]]*)\]$", 1)
     target = F.regexp_extract(mod, r"^(.*)\[([^\[\]]*)\]$", 2)
+    if template is not None:
+        shown = F.when(name != "", name).otherwise(mod)
+        if names:
+            shown = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), shown), shown)
+        return F.replace(F.replace(F.lit(template), F.lit("{aa}"), target), F.lit("{mod}"), shown)
     return (
         F.when(name == "Phospho", F.lit("[Phospho (STY)]"))
         .when(mod == "Acetyl[ProteinN-term]", F.lit("[Acetyl (Protein N-term)]"))
@@ -118,8 +198,10 @@ def mod_display(mod: Column) -> Column:
     )
 
 
-def apply_sites(peptide: Column, sites: Column) -> Column:
-    """Canonical modified peptide from a stripped peptide and parsed site list.
+def apply_sites(peptide: Column, sites: Column, template: str | None = None,
+                names: Mapping[str, str] | None = None) -> Column:
+    """Modified peptide from a stripped peptide and parsed site list: canonical, or with marks in the
+    form of ``template`` and ``names`` (see :func:`mod_display`).
 
     Each site's marks follow the residue at that site (the leading underscore for site 0) in
     site-list order. The marks are inserted by one fold over the sites sorted from the last
@@ -127,7 +209,7 @@ def apply_sites(peptide: Column, sites: Column) -> Column:
     """
     n = F.length(peptide)
     valid = F.filter(sites, lambda s: s["site"].between(0, n + 1))
-    indexed = F.transform(valid, lambda s, k: record(site=s["site"], k=k, text=mod_display(s["mod"])))
+    indexed = F.transform(valid, lambda s, k: record(site=s["site"], k=k, text=mod_display(s["mod"], template, names)))
     ordered = F.array_sort(
         indexed,
         lambda a, b: F.when(a["site"] > b["site"], -1).when(a["site"] < b["site"], 1)

@@ -88,47 +88,78 @@ def _positions(peptide: Column, residue: str) -> Column:
     return F.filter(F.sequence(F.lit(1), F.length(peptide)), lambda i: F.substring(peptide, i, 1) == residue)
 
 
-def _subsets(positions: Column, k: int) -> Column:
-    """All subsets of at most ``k`` positions (the empty one included), by a left fold."""
-    init = F.array(F.array().cast("array<int>"))
-    return F.aggregate(
-        positions,
-        init,
-        lambda acc, p: F.concat(acc, F.transform(F.filter(acc, lambda s: F.size(s) < k), lambda s: F.array_append(s, p))),
-    )
+def _mod_sites(peptide: Column, mod: str) -> Column:
+    """``array<struct<site, mod>>`` of every place a modification can sit on."""
+    if mod == "Acetyl[ProteinN-term]":
+        places = F.array(F.lit(0))
+    else:
+        places = _positions(peptide, MOD_RESIDUE[mod])
+    return F.transform(places, lambda i: notation.record(site=i.cast("int"), mod=F.lit(mod)))
+
+
+def _by_site(sites: Column) -> Column:
+    return F.array_sort(sites, lambda a, b: F.when(a["site"] < b["site"], -1).when(a["site"] > b["site"], 1).otherwise(0))
 
 
-def _site_structs(positions: Column, mod: str) -> Column:
-    return F.transform(positions, lambda i: notation.record(site=i.cast("int"), mod=F.lit(mod)))
+CHOICES_A_ROW = 4096
 
 
-def expand_modifications(peptides: DataFrame, mods: Mapping[str, int] | None = None,
+def choose_sites(df: DataFrame, sites: str, count: str, out: str) -> DataFrame:
+    """One row for every way to take ``count`` elements of the array ``sites``, with those taken in ``out``.
+
+    The ways are numbered, and each is built from its own number, so no row ever holds all of them:
+    of the c ways to take k of m elements, c * k / m take the first one.
+    """
+    n, k = F.size(sites), F.col(count)
+    steps = F.when(k > 0, F.sequence(F.lit(1), k)).otherwise(F.array().cast("array<int>"))
+    ways = F.aggregate(steps, F.lit(1).cast("bigint"), lambda c, j: F.call_function("div", c * (n - k + j), j))
+    counted = df.withColumn("_ways", F.when(k <= n, ways).otherwise(F.lit(0).cast("bigint"))).where("_ways > 0")
+    size = F.lit(CHOICES_A_ROW).cast("bigint")
+    blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_ways") - 1, size)))
+    numbered = blocks.withColumn("_way", F.explode(F.sequence("_from", F.least(F.col("_from") + size, F.col("_ways")) - 1)))
+    start = notation.record(way=F.col("_way"), ways=F.col("_ways"), left=k.cast("int"), seen=F.lit(0), taken=F.slice(sites, 1, 0))
+
+    def step(s: Column, site: Column) -> Column:
+        first = F.call_function("div", s["ways"] * s["left"], n - s["seen"])
+        take = s["way"] < first
+        return notation.record(
+            way=F.when(take, s["way"]).otherwise(s["way"] - first),
+            ways=F.when(take, first).otherwise(s["ways"] - first),
+            left=s["left"] - take.cast("int"),
+            seen=s["seen"] + 1,
+            taken=F.when(take, F.array_append(s["taken"], site)).otherwise(s["taken"]),
+        )
+
+    return numbered.withColumn(out, F.aggregate(sites, start, step, lambda s: s["taken"])).drop("_ways", "_from", "_way")
+
+
+def expand_modifications(peptides: DataFrame, mods: Mapping[str | tuple[str, ...], int] | None = None,
                          peptide_col: str = "peptide") -> DataFrame:
     """Every modified form of each distinct peptide.
 
     ``mods`` maps a modification to a count: -1 puts it on every site, 0 turns it off and k
     gives every subset of at most k sites (the empty one included); each variable modification
-    multiplies the forms. Default: carbamidomethyl on every C, oxidation on up to two M.
-    Output: ``StrippedPeptide, ModifiedPeptide`` (canonical, wrapped in underscores),
-    ``n_oxidations`` and the ``sites`` array.
+    multiplies the forms. A tuple of modifications shares one count, such as
+    ``("Phospho[S]", "Phospho[T]", "Phospho[Y]"): 2`` for at most two phosphates. Default:
+    carbamidomethyl on every C, oxidation on up to two M. Output: ``StrippedPeptide,
+    ModifiedPeptide`` (canonical, wrapped in underscores), ``n_oxidations`` and the ``sites`` array.
     """
     mods = dict(mods) if mods is not None else {"Carbamidomethyl[C]": -1, "Oxidation[M]": 2}
+    pooled = [((m,) if isinstance(m, str) else tuple(m), k) for m, k in mods.items()]
     df = peptides.select(F.col(peptide_col).alias("StrippedPeptide")).distinct()
     pep = F.col("StrippedPeptide")
-    fixed = [m for m, k in mods.items() if k < 0]
-    variable = [(m, k) for m, k in mods.items() if k > 0]
-    sites = F.array().cast(f"array<{notation.SITE_STRUCT}>")
-    for m in fixed:
-        sites = F.concat(sites, _site_structs(_positions(pep, MOD_RESIDUE[m]), m))
-    df = df.withColumn("sites", sites)
-    for j, (m, k) in enumerate(variable):
-        chosen = f"_v{j}"
-        df = df.withColumn(chosen, F.explode(_subsets(_positions(pep, MOD_RESIDUE[m]), k)))
-        df = df.withColumn("sites", F.concat("sites", _site_structs(F.col(chosen), m)))
-    df = df.withColumn(
-        "sites",
-        F.array_sort("sites", lambda a, b: F.when(a["site"] < b["site"], -1).when(a["site"] > b["site"], 1).otherwise(0)),
-    )
+
+    def places(names: tuple[str, ...]) -> Column:
+        return F.concat(*[_mod_sites(pep, m) for m in names])
+
+    fixed = [places(names) for names, k in pooled if k < 0]
+    df = df.withColumn("sites", F.concat(F.array().cast(f"array<{notation.SITE_STRUCT}>"), *fixed))
+    for names, k in pooled:
+        if k > 0:
+            df = df.withColumn("_places", places(names))
+            df = df.withColumn("_count", F.explode(F.sequence(F.lit(0), F.least(F.lit(k), F.size("_places")))))
+            df = choose_sites(df, "_places", "_count", "_taken").withColumn("sites", F.concat("sites", "_taken"))
+    df = df.withColumn("sites", _by_site(F.col("sites")))
     n_ox = F.size(F.filter("sites", lambda s: s["mod"] == "Oxidation[M]")).cast("int")
     return df.select(
         "StrippedPeptide",
@@ -138,6 +169,39 @@ def expand_modifications(peptides: DataFrame, mods: Mapping[str, int] | None = N
     )
 
 
+def phosphosite_isomers(evidence: DataFrame, aliases: Mapping[str, str] = notation.ALIASES) -> DataFrame:
+    """Every placing of the phosphates of each peptide seen phosphorylated: ``StrippedPeptide,
+    ModifiedPeptide, modification`` and ``observed``, true for the forms that were seen.
+
+    ``evidence`` has the peptide with marks in parentheses in ``modified_sequence``. The phosphates of a
+    row are placed on all S, T and Y together; its oxidations and N-terminal acetyl stay where they are, and
+    every C is carbamidomethylated. Rows without a phosphate, with any other mark, with two marks in one
+    place or with brackets that do not match are left out.
+    """
+    parsed = evidence.select("modified_sequence").distinct().select(notation.parse_nested(F.col("modified_sequence")).alias("_p"))
+    seen = parsed.where("_p IS NOT NULL").select(F.col("_p.peptide").alias("StrippedPeptide"), notation.named_sites(F.col("_p"), aliases).alias("_s"))
+    plain = F.forall("_s", lambda s: s["mod"].isNotNull() & ~s["mod"].startswith("Carbamidomethyl"))
+    single = F.size(F.array_distinct(F.transform("_s", lambda s: s["site"]))) == F.size("_s")
+    seen = seen.where(F.coalesce(plain & single, F.lit(False))).select(
+        "StrippedPeptide",
+        _by_site(F.filter("_s", lambda s: s["mod"].startswith("Phospho"))).alias("_phosphates"),
+        _by_site(F.filter("_s", lambda s: ~s["mod"].startswith("Phospho"))).alias("_others"),
+    ).where(F.size("_phosphates") > 0).distinct()
+    pep = F.col("StrippedPeptide")
+    kinds = seen.groupBy("StrippedPeptide", "_others", F.size("_phosphates").alias("_count")).agg(
+        F.collect_set("_phosphates").alias("_seen")
+    )
+    places = F.concat(*[_mod_sites(pep, m) for m in ("Phospho[S]", "Phospho[T]", "Phospho[Y]")])
+    forms = choose_sites(kinds.withColumn("_places", _by_site(places)), "_places", "_count", "_taken")
+    sites = _by_site(F.concat("_others", "_taken", _mod_sites(pep, "Carbamidomethyl[C]")))
+    return forms.withColumn("_sites", sites).select(
+        "StrippedPeptide",
+        notation.apply_sites(pep, F.col("_sites")).alias("ModifiedPeptide"),
+        notation.site_list_text(F.col("_sites")).alias("modification"),
+        F.array_contains("_seen", F.col("_taken")).alias("observed"),
+    )
+
+
 def expand_charges(modpeps: DataFrame, charges: Sequence[int] = (2, 3)) -> DataFrame:
     """Distinct modified peptides crossed with the given charges."""
     return modpeps.select("ModifiedPeptide").distinct().select(
@@ -145,10 +209,18 @@ def expand_charges(modpeps: DataFrame, charges: Sequence[int] = (2, 3)) -> DataF
     )
 
 
-def extract_mod_sites(lib: DataFrame) -> DataFrame:
+def extract_mod_sites(lib: DataFrame, brackets: str = "[]", aliases: Mapping[str, str] = notation.ALIASES) -> DataFrame:
     """Site table ``(ModifiedPeptide, StrippedPeptide, site, mod)`` of the distinct modified
-    peptides; the mod is the model-side name (the bracket text when it has none)."""
+    peptides; the mod is the model-side name (the bracket text when it has none). With ``brackets``
+    other than ``[]``, marks may nest and use ``aliases``."""
     mp = lib.select("ModifiedPeptide").distinct()
+    if brackets != "[]":
+        parsed = mp.withColumn("_p", notation.parse_nested(F.col("ModifiedPeptide"), brackets)).where("_p IS NOT NULL")
+        both = F.arrays_zip(notation.named_sites(F.col("_p"), aliases).alias("named"), F.col("_p.marks").alias("marks"))
+        return parsed.select("ModifiedPeptide", F.col("_p.peptide").alias("StrippedPeptide"), F.explode(both).alias("m")).select(
+            "ModifiedPeptide", "StrippedPeptide", F.col("m.named.site").alias("site"),
+            F.coalesce("m.named.mod", "m.marks.mark").alias("mod"),
+        )
     return mp.select(
         "ModifiedPeptide",
         notation.stripped(F.col("ModifiedPeptide")).alias("StrippedPeptide"),
@@ -161,10 +233,12 @@ def extract_mod_sites(lib: DataFrame) -> DataFrame:
     )
 
 
-def apply_mod_sites(df: DataFrame, peptide: str = "peptide", modinfo: str = "modinfo") -> DataFrame:
-    """Add ``ModifiedPeptide``: the canonical form of a peptide and its ``site,Name[X];`` list."""
+def apply_mod_sites(df: DataFrame, peptide: str = "peptide", modinfo: str = "modinfo", template: str | None = None,
+                    names: Mapping[str, str] | None = None) -> DataFrame:
+    """Add ``ModifiedPeptide``: a peptide with the marks of its ``site,Name[X];`` list, in canonical form or
+    by a display ``template`` such as ``({mod})`` with other ``names`` (``{"Phospho": "ph"}``)."""
     return df.withColumn(
-        "ModifiedPeptide", notation.apply_sites(F.col(peptide), notation.parse_site_list(F.col(modinfo)))
+        "ModifiedPeptide", notation.apply_sites(F.col(peptide), notation.parse_site_list(F.col(modinfo)), template, names)
     )
 
 

@@ -194,6 +194,21 @@ def run_requests_from_fasta(spark: SparkSession, proteins: DataFrame, out_dir: s
     return requests_from_peptides(peptides, charges, max_oxidations)
 
 
+def run_phosphosite_requests(evidence: DataFrame, lib: DataFrame, out_path: str, charges: Sequence[int] = (2, 3)) -> DataFrame:
+    """Requests for all phosphosite isomers of the peptides in ``evidence``, with ``observed`` (this form was seen) and
+    ``in_library`` (in any notation). Writes the requests that the library lacks to ``out_path``."""
+    forms = P.phosphosite_isomers(evidence).withColumn("PrecursorCharge", F.explode(F.array(*[F.lit(z) for z in charges])))
+    known = lib.select(notation.to_current(F.col("ModifiedPeptide")).alias("ModifiedPeptide"), "PrecursorCharge").distinct()
+    found = forms.join(known.where("ModifiedPeptide IS NOT NULL").withColumn("_known", F.lit(True)), list(PRECURSOR), "left")
+    requests = saved(found.select(
+        "StrippedPeptide", "ModifiedPeptide", "modification", "PrecursorCharge", "observed",
+        F.coalesce("_known", F.lit(False)).alias("in_library"),
+    ), "isomers")
+    lacking = requests.where("NOT in_library")
+    K.write_precursor_requests(lacking.withColumnsRenamed({"StrippedPeptide": "peptide", "PrecursorCharge": "charge"}), out_path)
+    return requests
+
+
 # ---------------------------------------------------------------------------------------------
 # Virtual and hybrid libraries
 

@@ -17,6 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ionlake.operators import assays as AS
 from ionlake.operators import features as FT
 from ionlake.operators import ions
 from ionlake.operators import library as L
@@ -410,6 +411,34 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
     return J.requests_from_fasta(_proteins(spark, root), (0, 1, 2), 7, 33, (2, 3), 1)
 
 
+def request_phosphosite_isomers(spark: SparkSession, root: str) -> DataFrame:
+    """Prediction requests for every placing of the phosphates of each peptide seen phosphorylated, so that a search can
+    tell the sites apart. Writes those that the library lacks."""
+    return J.run_phosphosite_requests(read_table(spark, root, "phospho_sites"), _library(spark, root), _out(spark, "isomer_requests"))
+
+
+def build_decoy_library(spark: SparkSession, root: str) -> DataFrame:
+    """The library with every peptide reversed, from which a search estimates its error rate. Writes it as a table."""
+    decoys = saved(AS.decoy_library(_library(spark, root)), "decoys")
+    K.write_library(decoys, _out(spark, "decoy_library"))
+    return decoys
+
+
+def select_target_assays(spark: SparkSession, root: str) -> DataFrame:
+    """The six strongest fragments of each target precursor that no precursor measured together with it disturbs."""
+    return AS.select_target_assays(_library(spark, root), _targets(spark, root))
+
+
+def infer_protein_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of proteins that the library's peptides tell apart, without proteins that larger groups explain."""
+    return PR.infer_protein_groups(_library(spark, root), _protein_map(spark, root))
+
+
+def quantify_proteins(spark: SparkSession, root: str) -> DataFrame:
+    """Protein quantities per run that can be compared between runs, from the ratios of shared precursors."""
+    return PR.quantify_proteins(R.filter_report(_report(spark, root), 0.9))
+
+
 def merge_protein_groups(spark: SparkSession, root: str) -> DataFrame:
     """Per peptide, the union of protein accessions seen in the library and in the search report."""
     lib = _library(spark, root).select("StrippedPeptide", "ProteinGroups")
