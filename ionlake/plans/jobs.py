@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ionlake.functions import notation
+from ionlake.functions.masses import mz
 from ionlake.functions.order import grouped_medians
 from ionlake.operators import features as FT
 from ionlake.operators import ions
@@ -272,6 +273,35 @@ def run_targeted_hybrid_library(lib: DataFrame, proteins: DataFrame, targets: Da
     return hybrid
 
 
+def run_schedule_targets(lib: DataFrame, proteins: DataFrame, targets: DataFrame, out_path: str, share: float = 0.95) -> DataFrame:
+    """When to measure each precursor of the target proteins: ``rt_start`` to ``rt_end`` around its library retention
+    time, or around a predicted one where the library has none.
+
+    The model learns from nine tenths of the library's peptides and is saved to ``out_path``. The time allowed is
+    that within which ``share`` of the other peptides are predicted.
+    """
+    label = (F.col("RT") - MD.RT_MIN) / (MD.RT_MAX - MD.RT_MIN)
+    known = K.export_rt_dataset(lib).where("RT IS NOT NULL").select(F.col("sequence").alias("seq"), F.col("RT").alias("observed"), label.alias("label"))
+    parts = L.key_split(known.select("seq"), ["seq"], (9, 1), ("train", "test"), 0)
+    known = saved(known.join(parts, "seq"), "scheduled-peptides")
+    model = MD.fit_rt_model(known.where("part = 'train'"), always_order=True)
+    model.save(lib.sparkSession, out_path)
+    test = known.where("part = 'test'")
+    width = S.rt_error_window(test.join(MD.predict_rt(test, [model]), "seq"), share).first()["window"]
+
+    wanted = requests_from_fasta(proteins.join(targets.select("accession").distinct(), "accession", "left_semi"))
+    wanted = wanted.where(F.col("StrippedPeptide").rlike(f"^[{FT.ALPHABET}]+$"))
+    predicted = MD.predict_rt(wanted, [model], "rt_sequence").select(F.col("seq").alias("rt_sequence"), F.col("predicted").alias("predicted_rt"))
+    rows = wanted.join(predicted, "rt_sequence").join(ions.peptide_masses(wanted).select("ModifiedPeptide", "_M"), "ModifiedPeptide").join(
+        L.peptide_rt(lib).withColumnRenamed("iRT", "library_rt"), "ModifiedPeptide", "left"
+    )
+    middle = F.coalesce("library_rt", "predicted_rt")
+    return rows.select(
+        *PRECURSOR, mz(F.col("_M"), F.col("PrecursorCharge")).alias("PrecursorMz"), "library_rt", "predicted_rt",
+        (middle - F.lit(width) / 2).alias("rt_start"), (middle + F.lit(width) / 2).alias("rt_end"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Reports
 

@@ -25,6 +25,7 @@ from ionlake.operators import models as MD
 from ionlake.operators import peptides as P
 from ionlake.operators import proteins as PR
 from ionlake.operators import reports as R
+from ionlake.operators import search as SE
 from ionlake.operators import similarity as S
 from ionlake.plans import jobs as J
 from ionlake.session import new_work_path, read_table, saved, table_path, table_state
@@ -429,6 +430,28 @@ def select_target_assays(spark: SparkSession, root: str) -> DataFrame:
     return AS.select_target_assays(_library(spark, root), _targets(spark, root))
 
 
+def _spectra(spark: SparkSession, root: str) -> DataFrame:
+    return T.read_spectra(read_table(spark, root, "peak_lines"), read_table(spark, root, "ms2_lines"))
+
+
+def schedule_targets(spark: SparkSession, root: str) -> DataFrame:
+    """When to measure each precursor of the target proteins, around its library or predicted retention time. Saves the model."""
+    return J.run_schedule_targets(_library(spark, root), _proteins(spark, root), _targets(spark, root), _out(spark, "schedule_model"))
+
+
+def identify_spectra(spark: SparkSession, root: str) -> DataFrame:
+    """The library precursor that each measured scan shows, with a q-value from reversed peptides."""
+    lib = _library(spark, root)
+    return SE.identify_spectra(_spectra(spark, root), lib, AS.decoy_library(lib))
+
+
+def build_library_from_runs(spark: SparkSession, root: str) -> DataFrame:
+    """A library of the identified runs, on the retention-time scale of the present one. Writes it as a table."""
+    rows = saved(SE.library_from_runs(_psms(spark, root), _spectra(spark, root), _library(spark, root)), "library-from-runs")
+    K.write_library(rows, _out(spark, "library_from_runs"))
+    return rows
+
+
 def infer_protein_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of proteins that the library's peptides tell apart, without proteins that larger groups explain."""
     return PR.infer_protein_groups(_library(spark, root), _protein_map(spark, root))

@@ -10,6 +10,8 @@ grouped by that position, so every step is a parallel aggregation or join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -258,6 +260,42 @@ def read_peak_lists(lines: DataFrame) -> DataFrame:
     return read_mgf_peaks(lines.where(~ms2)).unionByName(read_ms2_peaks(lines.where(ms2)))
 
 
+def _header(pattern: str) -> Column:
+    """What the pattern finds in the last of a spectrum's lines that match it."""
+    found = F.regexp_extract("line", pattern, 1)
+    return F.max(F.when(found != "", F.struct("line_no", found.alias("text"))))["text"]
+
+
+def read_spectra(mgf: DataFrame, ms2: DataFrame) -> DataFrame:
+    """One row per measured scan of MGF and MS2 line tables: ``raw_name, scan, precursor_mz, charge``, ``rt``
+    in seconds and ``peaks``, an array of ``mz, intensity``. Of a scan's blocks the last counts, an MS2 block
+    before an MGF one. Blocks without a scan number are left out."""
+    fields = F.split(_trim_all(F.col("line")), r"\s+")
+    peak = F.struct(fields.getItem(0).try_cast("double").alias("mz"), fields.getItem(1).try_cast("double").alias("intensity"))
+    peaks = F.filter(F.collect_list(F.when(F.col("line").rlike(r"^\s*[0-9]"), peak)),
+                     lambda p: p["mz"].isNotNull() & p["intensity"].isNotNull())
+    blocks = block_lines(mgf).groupBy("file_name", "block").agg(
+        notation.spec_scan(_header(r"^TITLE=(.*\S)")).alias("scan"),
+        _header(r"^PEPMASS=\s*([0-9.eE+-]+)").try_cast("double").alias("precursor_mz"),
+        _header(r"^CHARGE=\s*(\d+)").try_cast("int").alias("charge"),
+        _header(r"^RTINSECONDS=\s*([0-9.eE+-]+)").try_cast("double").alias("rt"),
+        peaks.alias("peaks"), F.lit(0).alias("source"),
+    )
+    opened = ms2.withColumn("_s", F.when(F.col("line").startswith("S"), F.col("line_no")))
+    records = carry_forward(opened, "line_no", "_s", "block", partition_cols=["file_name"]).where("block IS NOT NULL")
+    records = records.groupBy("file_name", "block").agg(
+        _header(r"^S\s+(\d+)").try_cast("int").alias("scan"),
+        _header(r"^S\s+\S+\s+\S+\s+([0-9.eE+-]+)").try_cast("double").alias("precursor_mz"),
+        _header(r"^Z\s+(\d+)").try_cast("int").alias("charge"),
+        (_header(r"^I\s+RTime\s+([0-9.eE+-]+)").try_cast("double") * 60).alias("rt"),
+        peaks.alias("peaks"), F.lit(1).alias("source"),
+    )
+    found = blocks.unionByName(records).where("scan IS NOT NULL").withColumn("raw_name", raw_name(F.col("file_name")))
+    values = ["precursor_mz", "charge", "rt", "peaks"]
+    last = found.groupBy("raw_name", "scan").agg(F.max_by(F.struct(*values), F.struct("source", "block")).alias("_r"))
+    return last.select("raw_name", "scan", *[F.col(f"_r.{c}").alias(c) for c in values])
+
+
 # ---------------------------------------------------------------------------------------------
 # RT tables
 
@@ -325,8 +363,9 @@ def identified_psms(psms: DataFrame) -> DataFrame:
     return rows.withColumn("psm", F.xxhash64(*rows.columns))
 
 
-def read_labeled_spectra(df: DataFrame) -> DataFrame:
-    """One row per labeled fragment peak of the eight packed ion columns.
+def read_labeled_spectra(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per labeled fragment peak of the eight packed ion columns. With further columns to ``keep``,
+    ``entry_no`` gives the order of the entries of a cell.
 
     An ion cell holds ``name,intensity;`` entries such as ``b2+1,250.5;`` or ``b5-NH3+1,12.3;``.
     The loss type comes from the column. Identical input rows give repeated output rows.
@@ -335,12 +374,12 @@ def read_labeled_spectra(df: DataFrame) -> DataFrame:
         *[F.struct(F.lit(t).alias("t"), F.lit(loss).alias("loss"), F.col(c).alias("cell")) for c, t, loss in ION_COLUMNS]
     )
     exploded = df.select(
-        "spec", "file_name", "peptide", "modinfo",
+        "spec", "file_name", "peptide", "modinfo", *keep,
         psm_charge(F.col("charge"), F.col("spec")).alias("charge"),
         F.inline(cells),
     ).select(
-        "spec", "file_name", "peptide", "modinfo", "charge", "t", "loss",
-        F.explode(F.split(F.coalesce(F.col("cell"), F.lit("")), ";")).alias("entry"),
+        "spec", "file_name", "peptide", "modinfo", "charge", "t", "loss", *keep,
+        F.posexplode(F.split(F.coalesce(F.col("cell"), F.lit("")), ";")).alias("entry_no", "entry"),
     )
     entry = _trim_all(F.col("entry"))
     name = F.substring_index(entry, ",", 1)
@@ -351,6 +390,7 @@ def read_labeled_spectra(df: DataFrame) -> DataFrame:
         F.regexp_extract(name, r"\+(\d+)$", 1).try_cast("int").alias("FragmentCharge"),
         F.col("loss").alias("FragmentLossType"),
         F.substring_index(entry, ",", -1).try_cast("double").alias("intensity"),
+        *([*keep, "entry_no"] if keep else []),
     )
 
 
