@@ -329,8 +329,11 @@ def match_peaks(ions: DataFrame, peaks: DataFrame, ppm: float = PPM, bin_width:
 
     ``ions``: ``psm, spec, ion_type, number, charge, theoretical_mz``; ``peaks``: normalised
     ``raw_name, scan, mz, intensity``. Every m/z bin the tolerance window touches is probed. With
-    ``dalton`` the tolerance is that absolute distance instead.
+    ``dalton`` the tolerance is that absolute distance instead, and bins are at least as wide as its window, so
+    that an ion probes two or three of them at any tolerance.
     """
+    if dalton is not None:
+        bin_width = max(bin_width, 2.0 * dalton)
     tol = F.col("theoretical_mz") * F.lit(ppm * 1e-6) if dalton is None else F.lit(float(dalton))
     key = ["psm", "spec", "ion_type", "number", "charge"]
     probes = ions.select(

@@ -401,19 +401,16 @@ def merge_hybrid_library(main: DataFrame, second: DataFrame, drop: Sequence[str]
     return out.drop(*drop) if drop else out
 
 
-def merge_protein_groups(*pairs: DataFrame) -> DataFrame:
+def merge_protein_groups(*pairs: DataFrame, keep_order: bool = False) -> DataFrame:
     """Per peptide, the union of ';'-separated accessions over several ``(peptide, groups)``
-    tables, sorted ascending and joined by ';'."""
+    tables, joined by ';' in ascending order. With ``keep_order``, accessions of an earlier table stand before
+    those of a later one, and within a table they go by their place in a group."""
     u = None
-    for p in pairs:
-        p2 = p.toDF("peptide", "groups")
+    for i, p in enumerate(pairs):
+        p2 = p.toDF("peptide", "groups").where(F.col("groups").isNotNull()).distinct().withColumn("_table", F.lit(i))
         u = p2 if u is None else u.unionByName(p2)
-    accs = (
-        u.where(F.col("groups").isNotNull()).distinct()
-        .select("peptide", F.explode(F.split("groups", ";")).alias("acc"))
-        .where(F.length("acc") > 0)
-        .distinct()
-    )
-    return accs.groupBy("peptide").agg(F.array_sort(F.collect_list("acc")).alias("_a")).select(
-        "peptide", F.array_join("_a", ";").alias("protein_groups"), F.size("_a").cast("int").alias("n_proteins")
-    )
+    accs = u.select("peptide", "_table", F.posexplode(F.split("groups", ";")).alias("_place", "acc")).where(F.length("acc") > 0)
+    first = F.min(F.struct("_table", "_place")) if keep_order else F.lit(0)
+    accs = accs.groupBy("peptide", "acc").agg(first.alias("_first"))
+    merged = accs.groupBy("peptide").agg(F.array_sort(F.collect_list(F.struct("_first", "acc")))["acc"].alias("_a"))
+    return merged.select("peptide", F.array_join("_a", ";").alias("protein_groups"), F.size("_a").cast("int").alias("n_proteins"))

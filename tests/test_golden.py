@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ionlake.functions import notation
+from ionlake.operators import features as FT
 from ionlake.operators import ions, peptides as P, library as L, similarity as S, reports as R
 
 PEP = "LGRPSLSSEVGVIICDISNPASLDEMAK"
@@ -122,6 +123,13 @@ def test_merge_protein_groups_example(spark):
     b = spark.createDataFrame([("PEP", "Q2;Q3"), ("PEP", None)], "p string, g string")
     r = L.merge_protein_groups(a, b).first()
     assert (r.protein_groups, r.n_proteins) == ("Q1;Q2;Q3", 3)
+    assert L.merge_protein_groups(b, a, keep_order=True).first().protein_groups == "Q2;Q3;Q1"
+
+
+def test_symbols_outside_the_vocabulary_get_the_next_ids(spark):
+    rt = spark.createDataFrame([("C1Y", 48.0), ("ZAB", -80.0), ("", 176.0), ("AAAAAA", 0.0), (None, 0.0)], "seq string, observed double")
+    got = {r.seq: (r.tokens, r.label) for r in FT.encode_rt_sequences(rt, max_len=5).collect()}
+    assert got == {"C1Y": ([0, 0, 6, 1, 24], 0.5), "ZAB": ([0, 0, 26, 5, 25], 0.0), "": ([0] * 5, 1.0)}
 
 
 def test_dense_scores_of_identical_and_constant_spectra(spark):
