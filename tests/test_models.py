@@ -56,3 +56,30 @@ def test_targets_scaled_and_sparse_psms_dropped(spark, sf001):
     mx = t.select("spec", F.explode("y").alias("v")).groupBy("spec").agg(F.max("v").alias("m"))
     assert mx.where("m != 1.0").count() == 0
     assert t.select("spec").distinct().count() < eligible.select("spec").distinct().count()
+
+
+def test_site_features_equal_direct_counts(spark):
+    peptides = ["AC", "PEPTIDEK", "MAAAAGGGR", "WXYÄK", "K", ""]
+    psms = spark.createDataFrame([(p, p, "1,Oxidation[M];" if p[:1] == "M" else "", 2) for p in peptides],
+                                 "spec string, peptide string, modinfo string, charge int")
+    catalog = spark.createDataFrame([("Oxidation[M]", {"O": 1, "Na": 2})], "name string, composition map<string,int>")
+    got = {(r.spec, r.site): (r.x, r.mod_x) for r in FT.featurize_sites(psms, catalog).collect()}
+    expected = {}
+    for p in peptides:
+        for s in range(1, len(p)):
+            parts = (p[s - 1], p[s], p[: s - 1], p[s + 1 :])
+            x = [part.count(a) for part in parts for a in FT.ALPHABET] + [int(s == 1), int(s == len(p) - 1)]
+            expected[p, s] = (x, [0, 0, 0, 1, 0, 0, 2, 0] + [0] * 8 if p[0] == "M" and s == 1 else [0] * 16)
+    assert got == expected
+
+
+def test_site_rows_of_a_small_table_use_all_tasks(spark):
+    psms = spark.createDataFrame([(f"r.{i}", "PEPTIDEK", "", 2) for i in range(64)],
+                                 "spec string, peptide string, modinfo string, charge int").coalesce(1)
+    catalog = spark.createDataFrame([], "name string, composition map<string,int>")
+    rows = FT.featurize_sites(psms.distinct(), catalog).groupBy(F.spark_partition_id()).count().collect()
+    assert len(rows) >= spark.sparkContext.defaultParallelism
+
+
+def test_training_tasks_do_not_grow_with_small_tables(spark):
+    assert [MD.training_parts(n, 12) for n in (0, 5000, 30_000, 3_000_000, 18_000_000)] == [1, 1, 7, 12, 72]
