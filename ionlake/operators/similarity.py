@@ -12,8 +12,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from ionlake.functions.order import grouped_medians, magnitude_bucket, weighted_offsets
 from ionlake.operators.library import FRAGMENT_KEY, last_fragments
@@ -123,40 +126,45 @@ def _dot(a: Column, b: Column) -> Column:
     return _arr_sum(F.zip_with(a, b, lambda x, y: x * y))
 
 
-def avg_ranks(a: Column) -> Column:
+def _arrays(column: pa.Array) -> list[np.ndarray | None]:
+    return [v.values.to_numpy(zero_copy_only=False) if v.is_valid else None for v in column]
+
+
+@F.arrow_udf(ArrayType(DoubleType()))
+def avg_ranks(a: pa.Array) -> pa.Array:
     """Average ranks (1-based, ties share their mean rank) of an array of doubles."""
-    return F.transform(
-        a,
-        lambda v: F.size(F.filter(a, lambda u: u < v)).cast("double")
-        + (F.size(F.filter(a, lambda u: u == v)).cast("double") + F.lit(1.0)) / F.lit(2.0),
-    )
+    def ranks(v: np.ndarray) -> np.ndarray:
+        _, at, n = np.unique(v, return_inverse=True, return_counts=True)
+        return (np.cumsum(n) - (n - 1) / 2)[at]
 
+    return pa.array([None if v is None else ranks(v) for v in _arrays(a)], pa.list_(pa.float64()))
 
-def array_kendall(x: Column, y: Column) -> Column:
-    """Kendall tau-b of two equal-length arrays; NULL when either side is constant.
 
-    For each index the concordance with all later indexes is one ``zip_with`` over the array
-    tails, so no pair rows are materialised; arrays are bounded ion grids."""
-    n = F.size(x)
+@F.arrow_udf(ArrayType(DoubleType()))
+def centred(a: pa.Array) -> pa.Array:
+    """The values of an array less their mean."""
+    return pa.array([None if v is None else v - v.sum() / max(len(v), 1) for v in _arrays(a)], pa.list_(pa.float64()))
 
-    def tail_sum(i: Column) -> Column:
-        xi, yi = F.element_at(x, i), F.element_at(y, i)
-        signs = F.zip_with(F.slice(x, i + 1, n), F.slice(y, i + 1, n), lambda a, b: F.signum(xi - a) * F.signum(yi - b))
-        return F.aggregate(signs, F.lit(0.0), lambda acc, v: acc + v)
 
-    s = F.aggregate(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), F.lit(0.0),
-                    lambda acc, i: acc + F.when(i < n, tail_sum(i)).otherwise(F.lit(0.0)))
+@F.arrow_udf(DoubleType())
+def array_kendall(x: pa.Array, y: pa.Array) -> pa.Array:
+    """Kendall tau-b of two equal-length arrays; NULL when either side is constant.
 
-    def tie_pairs(a: Column) -> Column:
-        return F.aggregate(
-            F.array_distinct(a), F.lit(0.0),
-            lambda acc, v: acc + (lambda t: t * (t - 1) / 2.0)(F.size(F.filter(a, lambda u: u == v)).cast("double")),
-        )
+    The signs of the differences to some hundred values at a time are compared at once; arrays are bounded
+    ion grids."""
+    def tau(a: np.ndarray, b: np.ndarray) -> float | None:
+        ranks = [np.unique(v, return_inverse=True)[1] for v in (a, b)]
+        both, untied = 0.0, [0, 0]
+        for i in range(0, len(a), 256):
+            s, t = (np.sign(r[i : i + 256, None] - r).ravel() for r in ranks)
+            both += float(s @ t)
+            untied = [untied[0] + np.count_nonzero(s), untied[1] + np.count_nonzero(t)]
+        if not all(untied):
+            return None
+        return float("nan") if np.isnan(a).any() or np.isnan(b).any() else both / (float(untied[0]) * float(untied[1])) ** 0.5
 
-    n0 = (n * (n - 1) / 2).cast("double")
-    n1 = tie_pairs(x)
-    n2 = tie_pairs(y)
-    return F.when((n0 - n1 > 0) & (n0 - n2 > 0), s / F.sqrt((n0 - n1) * (n0 - n2)))
+    pairs = zip(_arrays(x), _arrays(y))
+    return pa.array([None if a is None or b is None else tau(a, b) for a, b in pairs], pa.float64())
 
 
 def ion_grid(length: Column, charge: Column) -> Column:
@@ -180,28 +188,15 @@ def _noloss_map(df: DataFrame, value: str, name: str) -> DataFrame:
 def with_dense_scores(df: DataFrame, x: Column, y: Column, keep: Sequence[str]) -> DataFrame:
     """Add the five dense scores of two aligned intensity arrays to ``keep``.
 
-    The arrays and their derived arrays are materialised in successive projections, so each
-    higher-order expression is evaluated once per row instead of once per reference.
+    Ranks, deviations and Kendall's tau come from whole arrays at a time: an expression for each value would
+    go through the array again for every one of them.
     """
     keep = list(keep)
-    a = df.select(*keep, x.alias("_x"), y.alias("_y"))
-    b = a.select(
-        *keep, "_x", "_y",
-        avg_ranks(F.col("_x")).alias("_rx"), avg_ranks(F.col("_y")).alias("_ry"),
-        F.size("_x").cast("double").alias("_n"),
-    )
-    c = b.select(
-        *keep, "_x", "_y", "_rx", "_ry", "_n",
-        (_arr_sum(F.col("_x")) / F.col("_n")).alias("_mx"), (_arr_sum(F.col("_y")) / F.col("_n")).alias("_my"),
-        (_arr_sum(F.col("_rx")) / F.col("_n")).alias("_mrx"), (_arr_sum(F.col("_ry")) / F.col("_n")).alias("_mry"),
-    )
-    d = c.select(
+    d = df.select(*keep, x.alias("_x"), y.alias("_y")).select(
         *keep, "_x", "_y",
-        F.transform("_x", lambda v: v - F.col("_mx")).alias("_dx"),
-        F.transform("_y", lambda v: v - F.col("_my")).alias("_dy"),
-        F.transform("_rx", lambda v: v - F.col("_mrx")).alias("_drx"),
-        F.transform("_ry", lambda v: v - F.col("_mry")).alias("_dry"),
-        array_kendall(F.col("_x"), F.col("_y")).alias("kendall"),
+        centred("_x").alias("_dx"), centred("_y").alias("_dy"),
+        centred(avg_ranks("_x")).alias("_drx"), centred(avg_ranks("_y")).alias("_dry"),
+        array_kendall("_x", "_y").alias("kendall"),
     )
     e = d.select(
         *keep, "kendall",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,3 +198,16 @@ def test_report_consensus_on_small_rows(spark):
                                                                   .withColumn("pg_qvalue", F.lit(0.0))).collect()}
     assert (cons["_A_.2"].n_runs, cons["_A_.2"].median_quantity) == (3, 20.0)
     assert (cons["_B_.2"].n_runs, cons["_B_.2"].median_quantity) == (1, None)
+
+
+def test_dense_scores_of_a_long_grid_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    x, y = (rng.integers(0, 9, 1500) / 8 for _ in "xy")
+    df = spark.createDataFrame([(1, x.tolist(), y.tolist()), (2, [1.0], [1.0])], "k int, x array<double>, y array<double>")
+    got = {r.k: r for r in S.with_dense_scores(df, F.col("x"), F.col("y"), ["k"]).collect()}
+    ranks = [_brute_avg_ranks(v.tolist()) for v in (x, y)]
+    assert got[1].pearson == pytest.approx(np.corrcoef(x, y)[0, 1])
+    assert got[1].spearman == pytest.approx(np.corrcoef(*ranks)[0, 1])
+    signs = [np.sign(v[:, None] - v) for v in (x, y)]
+    assert got[1].kendall == pytest.approx((signs[0] * signs[1]).sum() / np.sqrt(np.prod([np.abs(s).sum() for s in signs])))
+    assert (got[2].pearson, got[2].spearman, got[2].kendall) == (None, None, None)
