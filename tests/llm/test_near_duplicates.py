@@ -68,3 +68,21 @@ def test_one_document_of_each_group_stays(make_docs):
 
 def test_empty_table(make_docs):
     assert nd.near_duplicates(make_docs([])).collect() == []
+
+
+def joins(df):
+    """The joins of a plan when Spark itself takes no table for small."""
+    conf, name = df.sparkSession.conf, "spark.sql.autoBroadcastJoinThreshold"
+    before = conf.get(name)
+    conf.set(name, "-1")
+    try:
+        return re.findall(r"\w+Join\b", df.select("*")._jdf.queryExecution().executedPlan().toString())
+    finally:
+        conf.set(name, before)
+
+
+def test_few_pairs_are_taken_to_the_texts(make_docs, spark):
+    docs = make_docs([(1, "a b c d e f"), (2, "a b c d e f g"), (3, "x")])
+    found = nd.compared(spark.createDataFrame([(1, 2), (1, 3)], "a long, b long"), docs, 5, 80)
+    assert sorted(joins(found)) == ["BroadcastHashJoin", "SortMergeJoin"]
+    assert {(r.a, r.b): (r.n_a, r.n_b, r.common) for r in found.collect()} == {(1, 2): (2, 3, 2), (1, 3): (2, 1, 0)}
