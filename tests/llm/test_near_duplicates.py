@@ -86,3 +86,8 @@ def test_few_pairs_are_taken_to_the_texts(make_docs, spark):
     found = nd.compared(spark.createDataFrame([(1, 2), (1, 3)], "a long, b long"), docs, 5, 80)
     assert sorted(joins(found)) == ["BroadcastHashJoin", "SortMergeJoin"]
     assert {(r.a, r.b): (r.n_a, r.n_b, r.common) for r in found.collect()} == {(1, 2): (2, 3, 2), (1, 3): (2, 1, 0)}
+
+
+def test_few_copies_are_dropped_without_moving_texts(make_docs):
+    docs = make_docs([(1, "a b c d e f"), (2, "a b c d e f"), (3, "x")])
+    assert joins(nd.one_of_each_group(docs)) == ["BroadcastHashJoin"]
