@@ -26,7 +26,7 @@ from ionlake.operators import models as MD
 from ionlake.operators import peptides as P
 from ionlake.operators import similarity as S
 from ionlake.sinks import formats as K
-from ionlake.session import saved, table_state
+from ionlake.session import saved, sorting_parts, table_state
 from ionlake.sources.library import MAIN_NAMES, PRECURSOR
 from ionlake.sources.text import identified_psms
 
@@ -64,10 +64,12 @@ def write_once(spark: SparkSession, path: str, parameters: dict, writer: Callabl
 
 
 def filter_library(lib: DataFrame, min_len: int = 7, coverage: float | None = 0.95, max_len: int | None = None,
-                   charges: Sequence[int] | None = (1, 2, 3, 4, 5), min_noloss: int | None = 6) -> DataFrame:
+                   charges: Sequence[int] | None = (1, 2, 3, 4, 5), min_noloss: int | None = 6,
+                   partitions: int | None = None) -> DataFrame:
     """The quality-filtered library in one lazy plan: length cut-off (a fixed ``max_len`` or the
     least length covering ``coverage`` of the distinct peptides), charges, and precursors with
-    at least ``min_noloss`` noloss rows over the whole library."""
+    at least ``min_noloss`` noloss rows over the whole library. ``partitions`` deals a large library over
+    more tasks, see :func:`ionlake.session.sorting_parts`."""
     out = lib
     if coverage is not None and max_len is None:
         out = L.filter_length_coverage(out, coverage, min_len).drop("max_len")
@@ -75,7 +77,7 @@ def filter_library(lib: DataFrame, min_len: int = 7, coverage: float | None = 0.
     else:
         out = L.filter_length_charge(out, min_len, max_len, charges)
     if min_noloss is not None:
-        out = L.filter_min_peaks(out, min_noloss, counted=lib)
+        out = L.filter_min_peaks(out, min_noloss, counted=lib, partitions=partitions)
     return out.select(*lib.columns)
 
 
@@ -88,8 +90,9 @@ def run_filter_library(spark: SparkSession, lib: DataFrame, out_path: str, min_l
     if coverage is not None and max_len is None:
         row = L.length_cutoff(lib, coverage, min_len).first()
         cut = row["max_len"] if row else None
-    kept = filter_library(lib, min_len, None if cut is not None else coverage, cut, charges, min_noloss)
-    K.write_library(kept, out_path)
+    parts = sorting_parts(lib)
+    kept = filter_library(lib, min_len, None if cut is not None else coverage, cut, charges, min_noloss, parts)
+    K.write_library(kept, out_path, parts)
     return cut
 
 

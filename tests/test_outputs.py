@@ -79,3 +79,22 @@ def test_queries_write_what_they_return(spark, sf0001, monkeypatch, scratch, nam
     monkeypatch.setattr(Q, "_out", lambda _, kind: f"{scratch}/{kind}")
     rows = getattr(Q, name)(spark, sf0001).count()
     assert read(spark, f"{scratch}/{folder}").count() == rows
+
+
+def test_large_libraries_are_dealt_over_more_tasks(spark, sf001, scratch, monkeypatch):
+    lib = Q._library(spark, sf001)
+    monkeypatch.setattr("ionlake.session.SORTED_ROWS", lib.count() // 20)
+    J.run_filter_library(spark, lib, f"{scratch}/a")
+    files = [f for f in os.listdir(f"{scratch}/a") if f.endswith(".csv")]
+    assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert read(spark, f"{scratch}/a").count() == J.filter_library(lib).count()
+
+
+def test_large_libraries_are_joined_in_more_tasks(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = J.filter_library(Q._library(spark, sf001), partitions=19)
+        assert kept.rdd.getNumPartitions() == 19
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
