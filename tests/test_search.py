@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from math import sqrt
 from statistics import median
 
@@ -107,6 +108,13 @@ def test_library_from_runs_equals_brute_force(spark, sf0001):
     assert all(r.PrecursorMz and r.FragmentMz for r in plain)
 
 
+def test_ions_are_shuffled_while_packed(spark, sf0001):
+    psms = spark.read.parquet(os.path.join(sf0001, "labeled_spectra.parquet"))
+    out = SE.library_from_runs(psms, Q._spectra(spark, sf0001), Q.read_library(spark, sf0001))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(psm#\w+, \d+\)", plan) and not re.search(r"hashpartitioning\(psm#\w+, \w+#", plan)
+
+
 def test_schedule_covers_every_target_precursor(spark, sf0001, scratch):
     lib, proteins, targets = Q.read_library(spark, sf0001), Q.read_fasta(spark, sf0001), Q.read_targets(spark, sf0001)
     out = J.run_schedule_targets(lib, proteins, targets.union(targets), os.path.join(scratch, "model"))
