@@ -8,6 +8,7 @@ from math import sqrt
 from statistics import median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +131,31 @@ def test_schedule_covers_every_target_precursor(spark, sf0001, scratch):
         assert (r.rt_start + r.rt_end) / 2 == pytest.approx(r.predicted_rt if r.library_rt is None else r.library_rt)
     both = [(r.library_rt, r.predicted_rt) for r in rows if r.library_rt is not None]
     assert np.corrcoef(*zip(*both))[0, 1] > 0.5
+
+
+def test_best_match_of_a_scan_equals_all_comparisons():
+    rng = np.random.default_rng(5)
+    pick = lambda n: [{"mz": float(m), "intensity": float(i)} for m, i in zip(np.round(300 + rng.random(n) / 10, 3), rng.integers(0, 4, n))]
+    total = lambda spectrum: float(sum(p["intensity"] for p in spectrum))
+    known = [{"decoy": bool(i % 2), "ModifiedPeptide": f"_P{i // 3}_", "PrecursorCharge": 2, "PrecursorMz": 500 + 0.004 * i, "fragments": pick(i % 5)}
+             for i in range(40)]
+    scans = [{"raw_name": "r", "scan": i, "_mz": 500 + 0.01 * i, "peaks": pick(i)} for i in range(16)]
+    expected = {}
+    for s in scans:
+        found = []
+        for k in known:
+            score = 0.0
+            for f in k["fragments"]:
+                near = [(abs(p["mz"] - f["mz"]), p["mz"], p["intensity"]) for p in s["peaks"] if abs(p["mz"] - f["mz"]) <= f["mz"] * 20e-6]
+                score += sqrt(f["intensity"] * min(near)[2]) if near else 0.0
+            if score > 0 and abs(k["PrecursorMz"] - s["_mz"]) <= s["_mz"] * 20e-6:
+                found.append((-score / sqrt(total(k["fragments"]) * total(s["peaks"])), k["decoy"], k["ModifiedPeptide"]))
+        if found:
+            expected[s["scan"]] = min(found)
+    spectrum = pa.list_(pa.struct({"mz": pa.float64(), "intensity": pa.float64()}))
+    tables = []
+    for rows, c in ((scans, "peaks"), (known, "fragments")):
+        t = pa.Table.from_pylist([{**r, "total": total(r[c])} for r in rows])
+        tables.append(t.set_column(t.column_names.index(c), c, pa.array([r[c] for r in rows], spectrum)))
+    got = {r["scan"]: (-r["score"], r["decoy"], r["ModifiedPeptide"]) for r in SE.best_matches(*tables, 20.0).to_pylist()}
+    assert len(expected) > 8 and got == expected
