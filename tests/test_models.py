@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ionlake.operators import features as FT, models as MD
 from ionlake.plans import queries as Q
+from ionlake.sinks import formats as K
 
 
 def test_rt_model_beats_constant_and_survives_save(spark, sf001, scratch):
@@ -83,3 +84,11 @@ def test_site_rows_of_a_small_table_use_all_tasks(spark):
 
 def test_training_tasks_do_not_grow_with_small_tables(spark):
     assert [MD.training_parts(n, 12) for n in (0, 5000, 30_000, 3_000_000, 18_000_000)] == [1, 1, 7, 12, 72]
+
+
+def test_peptides_are_converted_after_grouping(spark):
+    lib = spark.createDataFrame([(i, "_AM[Oxidation (M)]K_", 2, "AMK", 1.5) for i in range(9)],
+                                "row_no long, ModifiedPeptide string, PrecursorCharge int, StrippedPeptide string, iRT double")
+    for rows in (K.export_rt_dataset(lib).where("RT IS NOT NULL AND length(sequence) < 66"), K.export_precursor_requests(lib)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert rows.count() == 1 and "Filter" not in plan[plan.rindex("Aggregate"):]
