@@ -86,6 +86,11 @@ def test_training_tasks_do_not_grow_with_small_tables(spark):
     assert [MD.training_parts(n, 12) for n in (0, 5000, 30_000, 3_000_000, 18_000_000)] == [1, 1, 7, 12, 72]
 
 
+def test_spectra_become_targets_without_a_join(spark, sf0001):
+    plan = FT.intensity_targets(Q._psms(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_peptides_are_converted_after_grouping(spark):
     lib = spark.createDataFrame([(i, "_AM[Oxidation (M)]K_", 2, "AMK", 1.5) for i in range(9)],
                                 "row_no long, ModifiedPeptide string, PrecursorCharge int, StrippedPeptide string, iRT double")
