@@ -86,6 +86,10 @@ def test_training_tasks_do_not_grow_with_small_tables(spark):
     assert [MD.training_parts(n, 12) for n in (0, 5000, 30_000, 3_000_000, 18_000_000)] == [1, 1, 7, 12, 72]
 
 
+def test_slots_of_ordinary_tables_are_fitted_together(spark):
+    assert [MD.slots_at_once(n, 8) for n in (0, 300_000, 3_000_000, 18_000_000)] == [8, 8, 2, 1]
+
+
 def test_spectra_become_targets_without_a_join(spark, sf0001):
     plan = FT.intensity_targets(Q._psms(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
