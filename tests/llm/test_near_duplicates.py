@@ -58,6 +58,19 @@ def test_groups_match_a_comparison_of_all_pairs(make_docs, monkeypatch, seed, bu
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_groups(rows)
 
 
+def test_copies_that_are_grouped_already_are_not_compared_with_each_other(make_docs, monkeypatch):
+    rng = random.Random(5)
+    page, notice = ([f"{c}{k}" for k in range(n)] for c, n in (("p", 100), ("n", 40)))
+    rows = [(i, " ".join(edited(rng, page + notice * (i % 2), 1))) for i in range(120)]
+    kept, save = {}, nd.saved
+    monkeypatch.setattr(nd, "saved", lambda df, kind: kept.setdefault(kind, []).append(save(df, kind)) or kept[kind][-1])
+    found = nd.near_duplicates(make_docs(rows)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_groups(rows)
+    assert {r["component_id"] for r in found} == {0, 1}
+    assert len({r["b"] for r in kept["near-stars"][0].collect()}) > 100
+    assert kept["near-rest"][0].count() < len(rows)
+
+
 def test_one_document_of_each_group_stays(make_docs):
     rows = [(3, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, None), (4, None), (5, "x")]
     docs = make_docs(rows).selectExpr("*", "0 AS near_copy", "1 AS component_id")
